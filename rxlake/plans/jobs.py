@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from rxlake.operators import curate, growth, scoring
+from rxlake.operators import activity, curate, growth, registry, scoring, targeting
 from rxlake.plans.context import JobContext
 
 # ---------------------------------------------------------------- curation
@@ -168,3 +168,164 @@ def score_preview_top12(spark: SparkSession, source_dir: str,
     """The twelve best-scoring rows of the physician score, numbered."""
     ctx = JobContext.of(spark, source_dir, lake_root)
     return scoring.score_preview(scoring.physician_score(*ctx.curated()), 12)
+
+
+# ---------------------------------------------------------------- activity marts
+
+
+def monthly_activity(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Monthly activity per specialty over all years, facts never multiplied."""
+    return activity.monthly_activity(*JobContext.of(spark, source_dir, lake_root).curated())
+
+
+def approx_monthly_activity(spark: SparkSession, source_dir: str,
+                            lake_root: str | None = None) -> DataFrame:
+    """Monthly activity per specialty with a sketch-based physician count."""
+    return activity.monthly_activity(*JobContext.of(spark, source_dir, lake_root).curated(),
+                                     approximate=True)
+
+
+def last_activity_per_physician(spark: SparkSession, source_dir: str,
+                                lake_root: str | None = None) -> DataFrame:
+    """Latest visit and prescription dates and counts per registered physician."""
+    return activity.last_activity_per_physician(*JobContext.of(spark, source_dir, lake_root).curated())
+
+
+def physician_monthly_summary(spark: SparkSession, source_dir: str,
+                              lake_root: str | None = None) -> DataFrame:
+    """Physician-month fact mart of visits and prescriptions, registered or not."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return activity.physician_month_facts(ctx.visits(), ctx.prescriptions())
+
+
+def prescription_share_by_class(spark: SparkSession, source_dir: str,
+                                lake_root: str | None = None) -> DataFrame:
+    """Monthly volume per product class and its share of the month."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return activity.prescription_share_by_class(ctx.prescriptions())
+
+
+def specialty_class_mix(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """2023 volume per specialty and product class with the class's share in the specialty."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return activity.specialty_class_mix(ctx.registry(), ctx.prescriptions(), 2023)
+
+
+def visit_coverage_by_specialty(spark: SparkSession, source_dir: str,
+                                lake_root: str | None = None) -> DataFrame:
+    """Share of registered physicians per specialty visited in 2023."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return activity.visit_coverage_by_specialty(ctx.registry(), ctx.visits(), 2023)
+
+
+def physician_rolling_volume(spark: SparkSession, source_dir: str,
+                             lake_root: str | None = None) -> DataFrame:
+    """Monthly and trailing twelve-month prescription volume per physician."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return activity.physician_rolling_volume(ctx.prescriptions())
+
+
+def visit_effectiveness_by_tenant(spark: SparkSession, source_dir: str,
+                                  lake_root: str | None = None) -> DataFrame:
+    """Attempted and effective visits per tenant and month from the raw log."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return activity.visit_effectiveness_by_tenant(ctx.raw("field_visits"))
+
+
+def visit_arrival_lag(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Late-arriving effective visits per tenant."""
+    return activity.visit_arrival_lag(JobContext.of(spark, source_dir, lake_root).visits(), 30)
+
+
+def visit_resend_conflicts(spark: SparkSession, source_dir: str,
+                           lake_root: str | None = None) -> DataFrame:
+    """Visit ids landed more than once and whether their flags disagree."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return activity.visit_resend_conflicts(ctx.raw("field_visits"))
+
+
+def approx_volume_quantiles(spark: SparkSession, source_dir: str,
+                            lake_root: str | None = None) -> DataFrame:
+    """Approximate 2023 volume percentiles per product class."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return activity.approx_volume_quantiles(ctx.prescriptions(), 2023)
+
+
+def orphan_prescriptions(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Prescribers with no registry record."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return activity.orphan_prescriptions(ctx.registry(), ctx.prescriptions())
+
+
+def key_match_report(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Fact rows that miss the registry by key format, exactly and after normalisation."""
+    return activity.key_match_report(*JobContext.of(spark, source_dir, lake_root).curated())
+
+
+# ---------------------------------------------------------------- registry quality
+
+
+def physician_golden_record(spark: SparkSession, source_dir: str,
+                            lake_root: str | None = None) -> DataFrame:
+    """One registry record per physician into ``curated/registry_golden``."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return ctx.lake.replace(registry.golden_record(ctx.registry()), "curated", "registry_golden")
+
+
+def registry_duplicates(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Physician keys held by several registry rows."""
+    return registry.registry_duplicates(JobContext.of(spark, source_dir, lake_root).registry())
+
+
+def registry_completeness_by_tenant(spark: SparkSession, source_dir: str,
+                                    lake_root: str | None = None) -> DataFrame:
+    """Fill rate of registry fields per tenant."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return registry.registry_completeness_by_tenant(ctx.raw("physician_registry"))
+
+
+def tenant_overlap(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Physicians shared by each pair of tenants."""
+    return registry.tenant_overlap(JobContext.of(spark, source_dir, lake_root).registry())
+
+
+# ---------------------------------------------------------------- targeting
+
+
+def unvisited_physicians(spark: SparkSession, source_dir: str,
+                         lake_root: str | None = None) -> DataFrame:
+    """Registered physicians never visited, with 12-month prescription activity."""
+    return targeting.unvisited_physicians(*JobContext.of(spark, source_dir, lake_root).curated(),
+                                          as_of="2023-08-24")
+
+
+def visit_recommendations(spark: SparkSession, source_dir: str,
+                          lake_root: str | None = None) -> DataFrame:
+    """Top 20 unvisited physicians per state by 12-month volume."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    unvisited = targeting.unvisited_physicians(*ctx.curated(), as_of="2023-08-24")
+    return targeting.visit_recommendations(unvisited, registry.golden_record(ctx.registry()), 20)
+
+
+def prescriber_deciles(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Decile of 2023 volume within the specialty per physician."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return targeting.prescriber_deciles(registry.golden_record(ctx.registry()),
+                                        ctx.prescriptions(), 2023)
+
+
+def _profiled(golden: DataFrame, keys: DataFrame, profiles: DataFrame) -> DataFrame:
+    return (keys.join(golden.select("physician_id", "state"), "physician_id")
+            .join(profiles, "physician_id"))
+
+
+def similar_physicians(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Five most similar unvisited physicians of the same state per visited physician."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    reg, visits, rx = ctx.curated()
+    golden = registry.golden_record(reg)
+    profiles = targeting.class_profiles(rx, "2023-08-24")
+    visited = visits.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
+    unvisited = targeting.unvisited_physicians(reg, visits, rx, "2023-08-24").select("physician_id")
+    return targeting.similar_physicians(_profiled(golden, visited, profiles),
+                                        _profiled(golden, unvisited, profiles), k=5)
