@@ -6,11 +6,15 @@ _COLS = ("physician_id, reg_no, reg_state, name, sex, specialty, specialty_2, wo
          "street_no, address_extra, postal_code, district, city, state, prof_id, specialty_desc, "
          "registered_on, category_code, category, tenant")
 
+# Remaining ties between different records go to the greatest record, column by column.
+_TIE_BREAK = ", ".join(f"{c.strip()} DESC NULLS LAST" for c in _COLS.split(","))
+
 PHYSICIAN_GOLDEN_RECORD_SQL = CURATED_CTES + f"""
 SELECT {_COLS}, records FROM (
   SELECT *, count(*) OVER (PARTITION BY physician_id) AS records,
          row_number() OVER (PARTITION BY physician_id
-                            ORDER BY {strict_date_sql("registered_on")} DESC NULLS LAST, prof_id ASC) AS rn
+                            ORDER BY {strict_date_sql("registered_on")} DESC NULLS LAST, prof_id ASC,
+                                     {_TIE_BREAK}) AS rn
   FROM registry WHERE physician_id IS NOT NULL)
 WHERE rn = 1
 """

@@ -13,7 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from rxlake.operators import activity, curate, growth, registry, scoring, targeting
+from rxlake.operators import (
+    activity,
+    catalogue,
+    curate,
+    growth,
+    registry,
+    runlog,
+    scoring,
+    targeting,
+)
 from rxlake.plans.context import JobContext
 
 # ---------------------------------------------------------------- curation
@@ -329,3 +338,199 @@ def similar_physicians(spark: SparkSession, source_dir: str, lake_root: str | No
     unvisited = targeting.unvisited_physicians(reg, visits, rx, "2023-08-24").select("physician_id")
     return targeting.similar_physicians(_profiled(golden, visited, profiles),
                                         _profiled(golden, unvisited, profiles), k=5)
+
+
+# ---------------------------------------------------------------- catalogue
+
+
+def ingest_items(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Land the item table with parsed forms into ``raw/items``."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return ctx.lake.replace(catalogue.land_items(ctx.raw("item_catalog")), "raw", "items")
+
+
+def ingest_item_types(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Land the type table with parsed moves into ``raw/item_types``."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return ctx.lake.replace(catalogue.land_item_types(ctx.raw("item_type_moves")), "raw", "item_types")
+
+
+def land_items_text(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Copy the item table as it is, JSON kept as text, into ``raw/items_text``."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return ctx.lake.replace(ctx.raw("item_catalog"), "raw", "items_text")
+
+
+def land_item_documents(spark: SparkSession, source_dir: str,
+                        lake_root: str | None = None) -> DataFrame:
+    """Copy the document collection, nesting kept, into ``raw/item_documents``."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return ctx.lake.replace(ctx.raw("item_documents"), "raw", "item_documents")
+
+
+def _items(ctx: JobContext) -> DataFrame:
+    return catalogue.land_items(ctx.raw("item_catalog"))
+
+
+def item_forms(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """One row per item and form into ``curated/item_forms``."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return ctx.lake.replace(catalogue.item_forms(_items(ctx)), "curated", "item_forms")
+
+
+def item_moves(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """One row per item and move of its type into ``curated/item_moves``."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    moves = catalogue.item_moves(_items(ctx), catalogue.land_item_types(ctx.raw("item_type_moves")))
+    return ctx.lake.replace(moves, "curated", "item_moves")
+
+
+def _moves(ctx: JobContext) -> DataFrame:
+    return catalogue.item_moves(_items(ctx), catalogue.land_item_types(ctx.raw("item_type_moves")))
+
+
+def weight_class_counts(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Named item-form rows per weight class into ``marts/weight_class_counts``."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return ctx.lake.replace(catalogue.weight_class_counts(catalogue.item_forms(_items(ctx))),
+                            "marts", "weight_class_counts")
+
+
+def moves_per_item(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Distinct moves per item name into ``marts/moves_per_item``."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return ctx.lake.replace(catalogue.moves_per_item(_moves(ctx)), "marts", "moves_per_item")
+
+
+def moves_per_type(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Distinct moves per item type into ``marts/moves_per_type``."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return ctx.lake.replace(catalogue.moves_per_type(_moves(ctx)), "marts", "moves_per_type")
+
+
+def type_profile(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Weight and height profile per type over item-form rows into ``marts/type_profile``."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    written = ctx.lake.replace(catalogue.type_profile(catalogue.item_forms(_items(ctx))),
+                               "marts", "type_profile")
+    return written.orderBy(F.col("n_items").desc(), F.col("item_type").asc_nulls_last())
+
+
+def type_profile_per_item(spark: SparkSession, source_dir: str,
+                          lake_root: str | None = None) -> DataFrame:
+    """Weight and height profile per type, each item counted once."""
+    return catalogue.type_profile(_items(JobContext.of(spark, source_dir, lake_root)))
+
+
+def weight_class_counts_per_item(spark: SparkSession, source_dir: str,
+                                 lake_root: str | None = None) -> DataFrame:
+    """Named items per weight class, each item counted once."""
+    return catalogue.weight_class_counts(_items(JobContext.of(spark, source_dir, lake_root)))
+
+
+CATALOG_SCHEMA = StructType([StructField("table_name", StringType()),
+                             StructField("row_count", LongType())])
+
+
+def catalog_refresh(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Catalogue run: land items and types, build forms and moves, then the four reports.
+
+    Later steps read the tables the earlier steps wrote, so each report starts
+    from the stored snapshot; rerunning replaces every table with the same rows.
+    """
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    lake = ctx.lake
+    items = lake.replace(catalogue.land_items(ctx.raw("item_catalog")), "raw", "items")
+    types = lake.replace(catalogue.land_item_types(ctx.raw("item_type_moves")), "raw", "item_types")
+    forms = lake.replace(catalogue.item_forms(items), "curated", "item_forms")
+    moves = lake.replace(catalogue.item_moves(items, types), "curated", "item_moves")
+    written = {
+        "ingest_items": items,
+        "ingest_item_types": types,
+        "item_forms": forms,
+        "item_moves": moves,
+        "weight_class_counts": lake.replace(catalogue.weight_class_counts(forms), "marts",
+                                            "weight_class_counts"),
+        "moves_per_item": lake.replace(catalogue.moves_per_item(moves), "marts", "moves_per_item"),
+        "moves_per_type": lake.replace(catalogue.moves_per_type(moves), "marts", "moves_per_type"),
+        "type_profile": lake.replace(catalogue.type_profile(forms), "marts", "type_profile"),
+    }
+    rows = [(name, df.count()) for name, df in written.items()]
+    return spark.createDataFrame(rows, CATALOG_SCHEMA)
+
+
+def item_documents_current(spark: SparkSession, source_dir: str,
+                           lake_root: str | None = None) -> DataFrame:
+    """Latest revision per item into ``curated/item_documents_current``."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return ctx.lake.replace(catalogue.current_documents(ctx.raw("item_documents")),
+                            "curated", "item_documents_current")
+
+
+def document_forms(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """One row per landed document and form."""
+    return catalogue.document_forms(JobContext.of(spark, source_dir, lake_root).raw("item_documents"))
+
+
+def document_type_counts(spark: SparkSession, source_dir: str,
+                         lake_root: str | None = None) -> DataFrame:
+    """Items and mean hit points per type of the current documents."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return catalogue.document_type_counts(catalogue.current_documents(ctx.raw("item_documents")))
+
+
+def catalog_reconciliation(spark: SparkSession, source_dir: str,
+                           lake_root: str | None = None) -> DataFrame:
+    """Relational against document catalogue, item by item."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return catalogue.catalog_reconciliation(
+        ctx.raw("item_catalog"), catalogue.current_documents(ctx.raw("item_documents")))
+
+
+# ---------------------------------------------------------------- run logs
+
+# The calendar the daily checks cover, and the workflow whose tasks gate the reports.
+STATUS_START, STATUS_END = "2023-01-01", "2023-12-31"
+CURATION_WORKFLOW = "curation_daily"
+CURATION_TASKS = ["curate_registry", "curate_visits", "curate_prescriptions"]
+
+
+def daily_task_status(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Blocked, ready or waiting per workflow task and day of 2023."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return runlog.daily_status(ctx.raw("task_runs"), ["dag_id", "task_id"], STATUS_START, STATUS_END)
+
+
+def daily_dag_status(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Blocked, ready or waiting per workflow and day of 2023."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return runlog.daily_status(ctx.raw("dag_runs"), ["dag_id"], STATUS_START, STATUS_END)
+
+
+def run_duration_stats(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Run counts and durations per workflow task."""
+    return runlog.run_duration_stats(JobContext.of(spark, source_dir, lake_root).raw("task_runs"))
+
+
+GATED_SCHEMA = StructType([StructField("report", StringType()), StructField("gate", StringType()),
+                           StructField("row_count", LongType())])
+
+
+def gated_report_refresh(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+                         day: str = "2023-08-24") -> DataFrame:
+    """Daily report run: rebuild the share reports and the score only when curation is ready.
+
+    The gate is one row computed in Spark; only that value reaches the driver.
+    When it is not ready nothing is written and the old reports stay.
+    """
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    status = runlog.daily_status(ctx.raw("task_runs").where(F.col("dag_id") == CURATION_WORKFLOW),
+                                 ["dag_id", "task_id"], day, day)
+    state = runlog.gate(status, {"dag_id": CURATION_WORKFLOW}, CURATION_TASKS, day).first()["gate"]
+    reports = [("yoy_by_specialty", yoy_by_specialty), ("yoy_by_state", yoy_by_state),
+               ("physician_score", physician_score)]
+    rows = []
+    for name, job in reports:
+        count = job(spark, source_dir, ctx.lake.root).count() if state == "ready" else None
+        rows.append((name, state, count))
+    return spark.createDataFrame(rows, GATED_SCHEMA)
