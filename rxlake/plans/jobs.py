@@ -11,19 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from rxlake.operators import (
     activity,
     catalogue,
     curate,
     growth,
+    metadata,
     registry,
     runlog,
     scoring,
+    segments,
     targeting,
 )
-from rxlake.plans.context import JobContext
+from rxlake.plans.context import RAW_TABLES, JobContext
 
 # ---------------------------------------------------------------- curation
 
@@ -534,3 +536,97 @@ def gated_report_refresh(spark: SparkSession, source_dir: str, lake_root: str |
         count = job(spark, source_dir, ctx.lake.root).count() if state == "ready" else None
         rows.append((name, state, count))
     return spark.createDataFrame(rows, GATED_SCHEMA)
+
+
+# ---------------------------------------------------------------- metadata and SQL
+
+
+def schema_report(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Column names and types of every raw table, as stored."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return metadata.schema_report(spark, {name: ctx.raw(name) for name in RAW_TABLES})
+
+
+# Default ad-hoc question: how rows flow from the raw zone through curation into a report.
+ZONE_CENSUS_SQL = """
+SELECT 'raw' AS zone, 'rx_records' AS table_name, count(*) AS row_count,
+       sum(volume) AS volume FROM raw_rx_records
+UNION ALL
+SELECT 'curated', 'prescriptions', count(*), sum(volume) FROM curated_prescriptions
+UNION ALL
+SELECT 'curated', 'prescriptions_2023', count(*), sum(volume) FROM curated_prescriptions WHERE year = 2023
+UNION ALL
+SELECT 'marts', 'yoy_by_specialty_aligned', count(*), sum(volume_cur) FROM marts_yoy_by_specialty_aligned
+"""
+
+
+def zone_views(ctx: JobContext) -> dict[str, DataFrame]:
+    """Every zone table under a SQL name: ``raw_<table>``, ``curated_<table>``, ``marts_<table>``."""
+    reg, visits, rx = ctx.curated()
+    views = {f"raw_{name}": ctx.raw(name) for name in RAW_TABLES}
+    views.update({
+        "curated_registry": reg,
+        "curated_visits": visits,
+        "curated_prescriptions": rx,
+        "curated_registry_golden": registry.golden_record(reg),
+        "marts_yoy_by_specialty": growth.yoy_share(reg, visits, rx, "specialty"),
+        "marts_yoy_by_state": growth.yoy_share(reg, visits, rx, "state"),
+        "marts_yoy_by_specialty_aligned": growth.yoy_share(
+            reg, visits, rx, "specialty", options=growth.ShareOptions(align_periods=True)),
+        "marts_physician_score": scoring.physician_score(reg, visits, rx),
+    })
+    return views
+
+
+def sql_over_zones(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+                   sql: str = ZONE_CENSUS_SQL) -> DataFrame:
+    """Answer SQL over raw, curated and report tables registered by name."""
+    return metadata.sql_over_zones(spark, zone_views(JobContext.of(spark, source_dir, lake_root)), sql)
+
+
+# ---------------------------------------------------------------- segments and models
+
+
+def physician_clusters(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+                       k: int = 8) -> DataFrame:
+    """Segments of registered physicians by 12-month prescription mix, with visit status."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    reg, visits, rx = ctx.curated()
+    registered = reg.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
+    per_class = targeting.class_volumes(rx, "2023-08-24").join(registered, "physician_id", "left_semi")
+    visited = (visits.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
+               .withColumn("visited", F.lit(True)))
+    return (segments.physician_segments(per_class, k=k)
+            .join(visited, "physician_id", "left")
+            .select("physician_id", "segment", "volume_12m", "top_class",
+                    F.coalesce("visited", F.lit(False)).alias("visited")))
+
+
+MODEL_REPORT_SCHEMA = StructType([
+    StructField("model", StringType()), StructField("accuracy", DoubleType()),
+    StructField("baseline_accuracy", DoubleType()), StructField("training_rows", LongType()),
+    StructField("holdout_rows", LongType()),
+])
+
+
+def unvisited_category_model(spark: SparkSession, source_dir: str,
+                             lake_root: str | None = None) -> DataFrame:
+    """Predict the category of never-visited physicians; trained on visited ones.
+
+    Writes ``marts/unvisited_category_predictions`` and the held-out accuracy
+    beside the majority baseline to ``marts/unvisited_category_model_report``.
+    """
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    reg, visits, rx = ctx.curated()
+    golden = registry.golden_record(reg).select("physician_id", "category", "specialty", "state")
+    feats, _ = segments.mix_features(targeting.class_volumes(rx, "2023-08-24"))
+    visited = visits.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
+    unvisited = targeting.unvisited_physicians(reg, visits, rx, "2023-08-24").select("physician_id")
+    labelled = (golden.where(F.col("category").isNotNull())
+                .join(visited, "physician_id", "left_semi").join(feats, "physician_id"))
+    unlabelled = golden.join(unvisited, "physician_id", "left_semi").join(feats, "physician_id")
+    predictions, report = segments.category_model(labelled, unlabelled)
+    ctx.lake.replace(spark.createDataFrame(
+        [(report.model, report.accuracy, report.baseline_accuracy, report.training_rows,
+          report.holdout_rows)], MODEL_REPORT_SCHEMA), "marts", "unvisited_category_model_report")
+    return ctx.lake.replace(predictions, "marts", "unvisited_category_predictions")
