@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from rxlake.functions.columns import lenient_date, normalised_key, ratio, strict_date
 from rxlake.operators.curate import EFFECTIVE_FLAG
 
-ONE = F.lit(1)
-
 
 def physician_month_facts(visits: DataFrame, prescriptions: DataFrame) -> DataFrame:
     """One row per (physician_id, year, month) with visits or prescriptions.
@@ -26,9 +24,9 @@ def physician_month_facts(visits: DataFrame, prescriptions: DataFrame) -> DataFr
     keys = ["physician_id", "year", "month"]
     present = F.col("physician_id").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull()
     vis = visits.where(present).groupBy(*keys).agg(
-        F.count(ONE).alias("visits"), F.count("visit_id").alias("visits_with_id"))
+        F.count(F.lit(1)).alias("visits"), F.count("visit_id").alias("visits_with_id"))
     rx = prescriptions.where(present).groupBy(*keys).agg(
-        F.count(ONE).alias("rx_rows"), F.sum("volume").alias("volume"))
+        F.count(F.lit(1)).alias("rx_rows"), F.sum("volume").alias("volume"))
     return vis.join(rx, keys, "full").select(
         *keys,
         F.coalesce("visits", F.lit(0)).cast("long").alias("visits"),
@@ -58,7 +56,7 @@ def monthly_activity(registry: DataFrame, visits: DataFrame, prescriptions: Data
     if approximate:
         physicians = F.approx_count_distinct("physician_id", rsd).cast("long").alias("physicians_approx")
     else:
-        physicians = F.count(ONE).alias("physicians")
+        physicians = F.count(F.lit(1)).alias("physicians")
     return joined.groupBy("specialty", "year", "month").agg(
         physicians,
         F.sum("visits_with_id").cast("long").alias("visits"),
@@ -72,9 +70,9 @@ def last_activity_per_physician(registry: DataFrame, visits: DataFrame,
     """Per registered physician: latest visit and prescription dates and row counts."""
     keys = registry.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
     vis = visits.groupBy("physician_id").agg(F.max("visit_date").alias("last_visit_date"),
-                                             F.count(ONE).alias("visits"))
+                                             F.count(F.lit(1)).alias("visits"))
     rx = prescriptions.groupBy("physician_id").agg(F.max("rx_date").alias("last_rx_date"),
-                                                   F.count(ONE).alias("rx_rows"))
+                                                   F.count(F.lit(1)).alias("rx_rows"))
     return keys.join(vis, "physician_id", "left").join(rx, "physician_id", "left").select(
         "physician_id", "last_visit_date", "last_rx_date",
         F.coalesce("visits", F.lit(0)).cast("long").alias("visits"),
@@ -103,10 +101,10 @@ def specialty_class_mix(registry: DataFrame, prescriptions: DataFrame, year: int
 def visit_coverage_by_specialty(registry: DataFrame, visits: DataFrame, year: int = 2023) -> DataFrame:
     """Per specialty: registered physicians, those visited in ``year`` and the coverage rate."""
     visited = (visits.where((F.col("year") == year) & F.col("physician_id").isNotNull())
-               .select("physician_id").distinct().withColumn("visited", ONE))
+               .select("physician_id").distinct().withColumn("visited", F.lit(1)))
     return (specialty_pairs(registry).join(visited, "physician_id", "left")
             .groupBy("specialty")
-            .agg(F.count(ONE).alias("registered"), F.count("visited").alias("visited"))
+            .agg(F.count(F.lit(1)).alias("registered"), F.count("visited").alias("visited"))
             .withColumn("coverage", ratio("visited", "registered")))
 
 
@@ -126,7 +124,7 @@ def visit_effectiveness_by_tenant(raw_visits: DataFrame) -> DataFrame:
     whole = lenient_date("visited_at")
     return (raw_visits
             .groupBy("tenant", F.year(whole).alias("year"), F.month(whole).alias("month"))
-            .agg(F.count(ONE).alias("attempted"),
+            .agg(F.count(F.lit(1)).alias("attempted"),
                  F.count_if(F.col("effective") == EFFECTIVE_FLAG).alias("effective"))
             .withColumn("rate", ratio("effective", "attempted")))
 
@@ -135,7 +133,7 @@ def visit_arrival_lag(visits: DataFrame, late_after_days: int = 30) -> DataFrame
     """Per tenant: curated visits, those entered more than ``late_after_days`` late, longest lag."""
     lag = F.datediff(strict_date("recorded_on"), F.col("visit_date"))
     return (visits.withColumn("lag", lag).groupBy("tenant")
-            .agg(F.count(ONE).alias("visits"),
+            .agg(F.count(F.lit(1)).alias("visits"),
                  F.count_if(F.col("lag") > late_after_days).alias("late"),
                  F.max("lag").cast("int").alias("max_lag_days")))
 
@@ -144,7 +142,7 @@ def visit_resend_conflicts(raw_visits: DataFrame) -> DataFrame:
     """Visit ids landed more than once, with how many flags the copies carry."""
     return (raw_visits.where(F.col("visit_id").isNotNull())
             .groupBy("visit_id")
-            .agg(F.count(ONE).alias("row_count"),
+            .agg(F.count(F.lit(1)).alias("row_count"),
                  F.count_distinct("effective").alias("flags"),
                  F.max(F.coalesce(F.col("effective") == EFFECTIVE_FLAG, F.lit(False))).alias("any_effective"),
                  F.max("recorded_on").alias("last_recorded_on"))
@@ -160,7 +158,7 @@ def approx_volume_quantiles(prescriptions: DataFrame, year: int = 2023,
     """
     q = F.percentile_approx("volume", [0.5, 0.9, 0.99], accuracy)
     return (prescriptions.where(F.col("year") == year)
-            .groupBy("product_class").agg(F.count(ONE).alias("n"), q.alias("q"))
+            .groupBy("product_class").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("product_class", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
 
@@ -169,7 +167,7 @@ def orphan_prescriptions(registry: DataFrame, prescriptions: DataFrame) -> DataF
     """Prescribers with no registry record: rows, volume and first and last dates."""
     keys = registry.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
     per_key = prescriptions.groupBy("physician_id").agg(
-        F.count(ONE).alias("rx_rows"), F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("rx_rows"), F.sum("volume").alias("volume"),
         F.min("rx_date").alias("first_rx_date"), F.max("rx_date").alias("last_rx_date"))
     return per_key.join(keys, "physician_id", "left_anti")
 
@@ -177,13 +175,13 @@ def orphan_prescriptions(registry: DataFrame, prescriptions: DataFrame) -> DataF
 def key_match_report(registry: DataFrame, visits: DataFrame, prescriptions: DataFrame) -> DataFrame:
     """Per fact source: rows, rows that reach the registry exactly and after key normalisation."""
     exact_keys = (registry.where(F.col("physician_id").isNotNull())
-                  .select("physician_id").distinct().withColumn("exact_hit", ONE))
+                  .select("physician_id").distinct().withColumn("exact_hit", F.lit(1)))
     norm_keys = (registry.where(F.col("physician_id").isNotNull())
                  .select(normalised_key("physician_id").alias("nkey")).distinct()
-                 .withColumn("norm_hit", ONE))
+                 .withColumn("norm_hit", F.lit(1)))
 
     def one(source: str, facts: DataFrame) -> DataFrame:
-        per_key = facts.groupBy("physician_id").agg(F.count(ONE).alias("n"))
+        per_key = facts.groupBy("physician_id").agg(F.count(F.lit(1)).alias("n"))
         matched = (per_key.join(exact_keys, "physician_id", "left")
                    .withColumn("nkey", normalised_key("physician_id"))
                    .join(norm_keys, "nkey", "left"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from rxlake.functions.columns import parse_records, weight_class
 
-ONE = F.lit(1)
 ITEM_COLUMNS = ["item_id", "item_name", "experience", "height", "weight", "item_type"]
 
 
@@ -105,9 +104,9 @@ def document_type_counts(current: DataFrame) -> DataFrame:
 def catalog_reconciliation(items: DataFrame, current: DataFrame) -> DataFrame:
     """Item by item: present on each side, and whether name, height and weight agree."""
     c = items.select("item_id", "item_name", F.col("height").alias("c_height"),
-                     F.col("weight").alias("c_weight"), ONE.alias("in_c"))
+                     F.col("weight").alias("c_weight"), F.lit(1).alias("in_c"))
     d = current.select("item_id", "name", F.col("height").alias("d_height"),
-                       F.col("weight").alias("d_weight"), ONE.alias("in_d"))
+                       F.col("weight").alias("d_weight"), F.lit(1).alias("in_d"))
     return c.join(d, "item_id", "full").select(
         "item_id",
         F.col("in_c").isNotNull().alias("in_catalog"),

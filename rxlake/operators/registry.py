@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from rxlake.functions.columns import ratio, strict_date
 from rxlake.operators.curate import REGISTRY_COLUMNS
 
-ONE = F.lit(1)
-
 # Registry fields whose fill rate is reported per tenant.
 COMPLETENESS_FIELDS = ["name", "specialty", "street", "street_no", "district", "city", "state",
                        "postal_code", "registered_on"]
@@ -34,17 +32,17 @@ def golden_record(registry: DataFrame) -> DataFrame:
     )
     return (registry.where(F.col("physician_id").isNotNull())
             .groupBy("physician_id")
-            .agg(F.max(preference).alias("best"), F.count(ONE).alias("records"))
+            .agg(F.max(preference).alias("best"), F.count(F.lit(1)).alias("records"))
             .select(*[F.col(f"best.record.{c}").alias(c) for c in REGISTRY_COLUMNS], "records"))
 
 
 def registry_duplicates(registry: DataFrame) -> DataFrame:
     """Keys held by two or more rows, with distinct records, exact repeats, tenants, specialties."""
     distinct_rows = (registry.where(F.col("physician_id").isNotNull())
-                     .groupBy(*REGISTRY_COLUMNS).agg(F.count(ONE).alias("copies")))
+                     .groupBy(*REGISTRY_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
     return (distinct_rows.groupBy("physician_id")
             .agg(F.sum("copies").alias("row_count"),
-                 F.count(ONE).alias("distinct_rows"),
+                 F.count(F.lit(1)).alias("distinct_rows"),
                  F.count_distinct("tenant").alias("tenants"),
                  F.count_distinct("specialty").alias("specialties"))
             .where(F.col("row_count") >= 2)
@@ -57,7 +55,7 @@ def registry_completeness_by_tenant(raw_registry: DataFrame,
                                     fields: list[str] = COMPLETENESS_FIELDS) -> DataFrame:
     """Per tenant and field: rows, rows with the field filled and the filled fraction."""
     counts = raw_registry.groupBy("tenant").agg(
-        F.count(ONE).alias("row_count"), *[F.count(c).alias(c) for c in fields])
+        F.count(F.lit(1)).alias("row_count"), *[F.count(c).alias(c) for c in fields])
     stacked = counts.unpivot(["tenant", "row_count"], fields, "column_name", "present")
     return stacked.select("tenant", "column_name", "row_count",
                           F.col("present").cast("long").alias("present"),
@@ -75,7 +73,7 @@ def tenant_overlap(registry: DataFrame) -> DataFrame:
             .groupBy("physician_id")
             .agg(F.array_sort(F.collect_set("tenant")).alias("tenants"))
             .where(F.size("tenants") >= 2)
-            .groupBy("tenants").agg(F.count(ONE).alias("physicians")))
+            .groupBy("tenants").agg(F.count(F.lit(1)).alias("physicians")))
     pairs = (sets.select("physicians", F.posexplode("tenants").alias("i", "tenant_a"), "tenants")
              .select("physicians", "tenant_a",
                      F.explode(F.slice("tenants", F.col("i") + 2, F.size("tenants"))).alias("tenant_b")))
