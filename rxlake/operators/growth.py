@@ -14,9 +14,11 @@ option that can be switched off.
 Scale: the combinations are never materialised. Each fact table is first
 reduced per physician (and month), which also collapses hot physicians inside
 the map-side partial aggregation, and the counts are multiplied back:
-``visits = sum(r * vi * p)`` and ``volume = sum(r * v * s)``. The compared
-frames hold one row per dimension and month, so the full join and the
-share windows work on a few hundred rows whatever the input size.
+``visits = sum(r * vi * p)`` and ``volume = sum(r * v * s)``. Both years come
+from one aggregation and are paired by a second one on dimension and month
+(no self join), so every fact table is read once; the paired frame holds one
+row per dimension and month, so the share windows see a few hundred rows
+whatever the input size.
 """
 
 from __future__ import annotations
@@ -102,16 +104,6 @@ def _aligned_groups(registry: DataFrame, visits: DataFrame, prescriptions: DataF
     )
 
 
-def _side(groups: DataFrame, year: int, suffix: str) -> DataFrame:
-    return groups.where(F.col("year") == year).select(
-        F.col("dim").alias(f"dim_{suffix}"),
-        F.col("month").alias(f"month_{suffix}"),
-        F.col("physicians").alias(f"physicians_{suffix}"),
-        F.col("visits").alias(f"visits_{suffix}"),
-        F.col("volume").alias(f"volume_{suffix}"),
-    )
-
-
 def _rounded(c: Column, decimals: int | None) -> Column:
     return c if decimals is None else F.round(c, decimals)
 
@@ -126,18 +118,30 @@ def yoy_share(registry: DataFrame, visits: DataFrame, prescriptions: DataFrame,
     """
     build = _aligned_groups if options.align_periods else _combined_groups
     groups = build(registry, visits, prescriptions, dimension, [current_year, prior_year])
-    cur = _side(groups, current_year, "cur")
-    prior = _side(groups, prior_year, "prior")
-
-    dim_eq = (F.col("dim_cur").eqNullSafe(F.col("dim_prior")) if options.null_safe
-              else F.col("dim_cur") == F.col("dim_prior"))
-    joined = cur.join(prior, dim_eq & (F.col("month_cur") == F.col("month_prior")), "full")
 
+    # Pair the two years in one aggregation instead of a self full join, so
+    # the facts are read once. Rows pair on equal dimension and month; unless
+    # keys are NULL-safe, a NULL dimension pairs with nothing, so each year's
+    # NULL-dimension rows stay apart.
+    is_cur = F.col("year") == current_year
+    is_prior = F.col("year") == prior_year
+    apart = F.lit(None) if options.null_safe else F.when(F.col("dim").isNull(), F.col("year"))
+
+    def pick(c: str, cond: Column) -> Column:
+        return F.max(F.when(cond, F.col(c)))
+
+    paired = groups.groupBy("dim", "month", apart.alias("_apart")).agg(
+        F.max(is_cur).alias("_has_cur"), F.max(is_prior).alias("_has_prior"),
+        *[pick(c, is_cur).alias(f"{c}_cur") for c in ("physicians", "visits", "volume")],
+        *[pick(c, is_prior).alias(f"{c}_prior") for c in ("physicians", "visits", "volume")],
+    )
+    month_cur = F.when(F.col("_has_cur"), F.col("month"))
+    month_prior = F.when(F.col("_has_prior"), F.col("month"))
+    joined = paired.withColumns({"month_cur": month_cur, "month_prior": month_prior})
     if options.keep_prior_keys:
-        dim_out = F.coalesce("dim_cur", "dim_prior")
-        month_out = F.coalesce("month_cur", "month_prior")
+        dim_out, month_out = F.col("dim"), F.col("month")
     else:
-        dim_out, month_out = F.col("dim_cur"), F.col("month_cur")
+        dim_out, month_out = F.when(F.col("_has_cur"), F.col("dim")), F.col("month_cur")
     joined = joined.withColumns({"dimension": dim_out, "month": month_out})
 
     if options.own_year_totals:

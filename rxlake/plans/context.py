@@ -32,16 +32,24 @@ class JobContext:
     def raw(self, name: str) -> DataFrame:
         return read_source_table(self.spark, self.source_dir, name)
 
-    # Curated inputs, built lazily from the raw tables. The curation is narrow,
-    # so it fuses into each consumer's scan stage instead of costing a pass.
+    # Curated inputs. When the lake holds a committed curated table it is
+    # read from there: visits and prescriptions are partitioned by year and
+    # month, so period filters prune whole folders. Otherwise the curation is
+    # applied to the raw table on the fly; it is narrow, so it fuses into the
+    # consumer's scan stage instead of costing a pass.
+    def _curated(self, table: str, inline: DataFrame) -> DataFrame:
+        if self.lake.committed("curated", table):
+            return self.lake.read("curated", table, inline.schema)
+        return inline
+
     def registry(self) -> DataFrame:
-        return curate.curate_registry(self.raw("physician_registry"))
+        return self._curated("registry", curate.curate_registry(self.raw("physician_registry")))
 
     def visits(self) -> DataFrame:
-        return curate.curate_visits(self.raw("field_visits"))
+        return self._curated("visits", curate.curate_visits(self.raw("field_visits")))
 
     def prescriptions(self) -> DataFrame:
-        return curate.curate_prescriptions(self.raw("rx_records"))
+        return self._curated("prescriptions", curate.curate_prescriptions(self.raw("rx_records")))
 
     def curated(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.registry(), self.visits(), self.prescriptions()

@@ -29,24 +29,30 @@ from rxlake.plans.context import RAW_TABLES, JobContext
 
 # ---------------------------------------------------------------- curation
 
+# Fact tables are stored by period, so reports that filter years read only those folders.
+CURATED_PARTITIONS = ("year", "month")
+
 
 def curate_registry(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Curate the raw registry into ``curated/registry``."""
     ctx = JobContext.of(spark, source_dir, lake_root)
-    return ctx.lake.replace(ctx.registry(), "curated", "registry")
+    return ctx.lake.replace(curate.curate_registry(ctx.raw("physician_registry")),
+                            "curated", "registry")
 
 
 def curate_visits(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Curate raw visits into ``curated/visits``."""
+    """Curate raw visits into ``curated/visits``, partitioned by year and month."""
     ctx = JobContext.of(spark, source_dir, lake_root)
-    return ctx.lake.replace(ctx.visits(), "curated", "visits")
+    return ctx.lake.replace(curate.curate_visits(ctx.raw("field_visits")), "curated", "visits",
+                            partition_by=CURATED_PARTITIONS)
 
 
 def curate_prescriptions(spark: SparkSession, source_dir: str,
                          lake_root: str | None = None) -> DataFrame:
-    """Curate raw prescription rows into ``curated/prescriptions``."""
+    """Curate raw prescription rows into ``curated/prescriptions``, partitioned by year and month."""
     ctx = JobContext.of(spark, source_dir, lake_root)
-    return ctx.lake.replace(ctx.prescriptions(), "curated", "prescriptions")
+    return ctx.lake.replace(curate.curate_prescriptions(ctx.raw("rx_records")), "curated",
+                            "prescriptions", partition_by=CURATED_PARTITIONS)
 
 
 def quarantine_visits(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ import posixpath
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 ZONES = ("raw", "curated", "marts")
 
@@ -51,21 +52,41 @@ class Lake:
             raise ValueError(f"unknown zone {zone!r}; expected one of {ZONES}")
         return _join(self.root, zone, table)
 
-    def read(self, zone: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(zone, table))
+    def read(self, zone: str, table: str, schema: StructType | None = None) -> DataFrame:
+        """Read a table; with ``schema``, columns come back in that order and type."""
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.parquet(self.path(zone, table))
+        return df.select(*schema.fieldNames()) if schema is not None else df
+
+    def committed(self, zone: str, table: str) -> bool:
+        """Whether the table's last write finished (its commit marker exists)."""
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(_join(self.path(zone, table), "_SUCCESS"))
+        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(marker))
 
     def replace(self, df: DataFrame, zone: str, table: str,
                 partition_by: Iterable[str] | None = None) -> DataFrame:
         """Replace the table whole with ``df`` and return the table as written.
 
-        The returned frame reads the written files, so later steps start from
-        the stored snapshot instead of recomputing ``df``'s lineage.
+        With ``partition_by`` the rows are first rebalanced on those columns:
+        adaptive execution sizes the write tasks, splitting a large partition
+        value over several files and merging small ones, so the table gets
+        neither one huge file per value nor a file per value and task.
+        The returned frame reads the written files (same columns, order and
+        types as ``df``), so later steps start from the stored snapshot
+        instead of recomputing ``df``'s lineage.
         """
+        cols = list(partition_by or [])
+        if cols:
+            df = df.hint("rebalance", *cols)
         writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+        if cols:
+            writer = writer.partitionBy(*cols)
         writer.parquet(self.path(zone, table))
-        return self.read(zone, table)
+        return self.read(zone, table, df.schema)
 
     def checkpoint_location(self, name: str) -> str:
         """Folder for a streaming query's offsets and state."""
