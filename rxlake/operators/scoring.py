@@ -96,8 +96,18 @@ def physician_score(registry: DataFrame, visits: DataFrame, prescriptions: DataF
                     as_of: str = "2023-08-24", weights: ScoreWeights = ScoreWeights(),
                     options: ScoreOptions = ScoreOptions()) -> DataFrame:
     """Score physicians over curated tables; highest ``total_score`` first."""
+    base = score_base(registry, visits, prescriptions, options.include_inactive)
+    return score_records(base, as_of, weights, options)
+
+
+def score_records(base: DataFrame, as_of: str = "2023-08-24", weights: ScoreWeights = ScoreWeights(),
+                  options: ScoreOptions = ScoreOptions()) -> DataFrame:
+    """Score the base records of :func:`score_base`.
+
+    ``base`` is consumed several times (the maxima and the per-key recency
+    join), so callers working at scale should pass a materialised base.
+    """
     o, w = options, weights
-    base = score_base(registry, visits, prescriptions, o.include_inactive)
     as_of_date = F.lit(as_of).cast("date")
     ages = {
         "rx_age": F.datediff(as_of_date, F.col("last_rx_date")),

@@ -53,3 +53,14 @@ class JobContext:
 
     def curated(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.registry(), self.visits(), self.prescriptions()
+
+    def reuse(self, df: DataFrame) -> DataFrame:
+        """Materialise ``df`` once for several consumers and cut its lineage.
+
+        Uses a reliable checkpoint in the session's checkpoint directory (a
+        shared folder on a cluster), so a lost executor does not recompute the
+        inputs. Without a checkpoint directory the plan is returned as it is.
+        """
+        if self.spark.sparkContext.getCheckpointDir():
+            return df.checkpoint(eager=True)
+        return df

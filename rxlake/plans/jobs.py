@@ -156,7 +156,8 @@ def yoy_by_state_corrected(spark: SparkSession, source_dir: str,
 def _score(spark: SparkSession, source_dir: str, lake_root: str | None, table: str,
            options: scoring.ScoreOptions) -> DataFrame:
     ctx = JobContext.of(spark, source_dir, lake_root)
-    scores = scoring.physician_score(*ctx.curated(), as_of="2023-08-24", options=options)
+    base = ctx.reuse(scoring.score_base(*ctx.curated(), include_inactive=options.include_inactive))
+    scores = scoring.score_records(base, as_of="2023-08-24", options=options)
     written = ctx.lake.replace(scores, "marts", table)
     return written.orderBy(F.col("total_score").desc_nulls_last(),
                            F.col("physician_id").asc_nulls_last(), F.col("tenant").asc_nulls_last())
@@ -184,7 +185,8 @@ def score_preview_top12(spark: SparkSession, source_dir: str,
                         lake_root: str | None = None) -> DataFrame:
     """The twelve best-scoring rows of the physician score, numbered."""
     ctx = JobContext.of(spark, source_dir, lake_root)
-    return scoring.score_preview(scoring.physician_score(*ctx.curated()), 12)
+    base = ctx.reuse(scoring.score_base(*ctx.curated()))
+    return scoring.score_preview(scoring.score_records(base), 12)
 
 
 # ---------------------------------------------------------------- activity marts
