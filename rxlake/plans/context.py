@@ -54,6 +54,12 @@ class JobContext:
     def curated(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.registry(), self.visits(), self.prescriptions()
 
+    def checkpointer(self):
+        """``DataFrame.checkpoint`` when the session has a checkpoint directory, else None."""
+        if self.spark.sparkContext.getCheckpointDir():
+            return lambda df: df.checkpoint(eager=True)
+        return None
+
     def reuse(self, df: DataFrame) -> DataFrame:
         """Materialise ``df`` once for several consumers and cut its lineage.
 

@@ -330,7 +330,7 @@ def prescriber_deciles(spark: SparkSession, source_dir: str, lake_root: str | No
     """Decile of 2023 volume within the specialty per physician."""
     ctx = JobContext.of(spark, source_dir, lake_root)
     return targeting.prescriber_deciles(registry.golden_record(ctx.registry()),
-                                        ctx.prescriptions(), 2023)
+                                        ctx.prescriptions(), 2023, materialize=ctx.checkpointer())
 
 
 def _profiled(golden: DataFrame, keys: DataFrame, profiles: DataFrame) -> DataFrame:

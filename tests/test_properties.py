@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 
 from rxlake.operators import catalogue, growth
-from rxlake.operators.curate import PRESCRIPTION_COLUMNS, REGISTRY_COLUMNS, VISIT_COLUMNS
+from rxlake.operators.curate import REGISTRY_COLUMNS
 from rxlake.operators.ranking import rank_within_groups
 
 SETTINGS = settings(max_examples=6, deadline=None,
@@ -55,7 +55,8 @@ def test_pre_aggregated_report_equals_direct_join(spark, reg, vis, rx):
 def test_distributed_rank_equals_window_rank(spark, rows):
     df = spark.createDataFrame(rows, "g string, v int, id string")
     order = [F.col("v").desc(), F.col("id").asc()]
-    got = rank_within_groups(df, ["g"], order, partitions=4)
+    got = rank_within_groups(df, ["g"], order, partitions=4,
+                             materialize=lambda d: d.checkpoint(eager=True))
     expected = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))) \
                  .withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy("g")))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
