@@ -18,22 +18,25 @@ COMPLETENESS_FIELDS = ["name", "specialty", "street", "street_no", "district", "
                        "postal_code", "registered_on"]
 
 
-def golden_record(registry: DataFrame) -> DataFrame:
+def golden_record(registry: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One record per physician key: the latest strictly parsed registration wins.
 
     Records without a parsable registration date come last; ties go to the
     smallest ``prof_id``, then to the record itself (repeats are identical).
-    Adds ``records``, the key's row count.
+    Adds ``records``, the key's row count. ``columns`` limits the output to
+    ``physician_id`` plus those columns, so the scan reads only what is used.
     """
+    keep = REGISTRY_COLUMNS if columns is None else ["physician_id", *columns]
+    carried = REGISTRY_COLUMNS if columns is None else list(dict.fromkeys(keep))
     preference = F.struct(
         strict_date("registered_on").alias("registered"),
         (-F.col("prof_id")).alias("neg_prof_id"),
-        F.struct(*REGISTRY_COLUMNS).alias("record"),
+        F.struct(*carried).alias("record"),
     )
     return (registry.where(F.col("physician_id").isNotNull())
             .groupBy("physician_id")
             .agg(F.max(preference).alias("best"), F.count(F.lit(1)).alias("records"))
-            .select(*[F.col(f"best.record.{c}").alias(c) for c in REGISTRY_COLUMNS], "records"))
+            .select(*[F.col(f"best.record.{c}").alias(c) for c in keep], "records"))
 
 
 def registry_duplicates(registry: DataFrame) -> DataFrame:

@@ -323,13 +323,13 @@ def visit_recommendations(spark: SparkSession, source_dir: str,
     """Top 20 unvisited physicians per state by 12-month volume."""
     ctx = JobContext.of(spark, source_dir, lake_root)
     unvisited = targeting.unvisited_physicians(*ctx.curated(), as_of="2023-08-24")
-    return targeting.visit_recommendations(unvisited, registry.golden_record(ctx.registry()), 20)
+    return targeting.visit_recommendations(unvisited, registry.golden_record(ctx.registry(), ["state"]), 20)
 
 
 def prescriber_deciles(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Decile of 2023 volume within the specialty per physician."""
     ctx = JobContext.of(spark, source_dir, lake_root)
-    return targeting.prescriber_deciles(registry.golden_record(ctx.registry()),
+    return targeting.prescriber_deciles(registry.golden_record(ctx.registry(), ["specialty"]),
                                         ctx.prescriptions(), 2023, materialize=ctx.checkpointer())
 
 
@@ -342,12 +342,14 @@ def similar_physicians(spark: SparkSession, source_dir: str, lake_root: str | No
     """Five most similar unvisited physicians of the same state per visited physician."""
     ctx = JobContext.of(spark, source_dir, lake_root)
     reg, visits, rx = ctx.curated()
-    golden = registry.golden_record(reg)
+    golden = registry.golden_record(reg, ["state"])
     profiles = targeting.class_profiles(rx, "2023-08-24")
     visited = visits.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
     unvisited = targeting.unvisited_physicians(reg, visits, rx, "2023-08-24").select("physician_id")
-    return targeting.similar_physicians(_profiled(golden, visited, profiles),
-                                        _profiled(golden, unvisited, profiles), k=5)
+    # Each side is read several times by the blocking step; build it once.
+    sources = ctx.reuse(_profiled(golden, visited, profiles))
+    candidates = ctx.reuse(_profiled(golden, unvisited, profiles))
+    return targeting.similar_physicians(sources, candidates, k=5)
 
 
 # ---------------------------------------------------------------- catalogue
@@ -601,7 +603,8 @@ def physician_clusters(spark: SparkSession, source_dir: str, lake_root: str | No
     ctx = JobContext.of(spark, source_dir, lake_root)
     reg, visits, rx = ctx.curated()
     registered = reg.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
-    per_class = targeting.class_volumes(rx, "2023-08-24").join(registered, "physician_id", "left_semi")
+    per_class = ctx.reuse(targeting.class_volumes(rx, "2023-08-24")
+                          .join(registered, "physician_id", "left_semi"))
     visited = (visits.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
                .withColumn("visited", F.lit(True)))
     return (segments.physician_segments(per_class, k=k)
@@ -626,8 +629,9 @@ def unvisited_category_model(spark: SparkSession, source_dir: str,
     """
     ctx = JobContext.of(spark, source_dir, lake_root)
     reg, visits, rx = ctx.curated()
-    golden = registry.golden_record(reg).select("physician_id", "category", "specialty", "state")
-    feats, _ = segments.mix_features(targeting.class_volumes(rx, "2023-08-24"))
+    golden = ctx.reuse(registry.golden_record(reg, ["category", "specialty", "state"]))
+    feats, _ = segments.mix_features(ctx.reuse(targeting.class_volumes(rx, "2023-08-24")))
+    feats = ctx.reuse(feats)
     visited = visits.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
     unvisited = targeting.unvisited_physicians(reg, visits, rx, "2023-08-24").select("physician_id")
     labelled = (golden.where(F.col("category").isNotNull())
