@@ -22,10 +22,19 @@ def read_collection(spark: SparkSession, connection_uri: str, database: str, col
     return reader.load()
 
 
+# Timestamps in JSON exports carry microseconds; Spark's default JSON pattern keeps milliseconds.
+MICROSECOND_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
 def read_export(spark: SparkSession, path: str, fmt: str = "json",
-                schema: StructType | None = None) -> DataFrame:
-    """Read an export of a collection: JSON lines or Parquet files."""
-    reader = spark.read.format(fmt)
+                schema: StructType | None = None, **options: str) -> DataFrame:
+    """Read an export of a collection: JSON lines or Parquet files.
+
+    JSON timestamps are read with microseconds unless ``options`` say otherwise.
+    """
+    if fmt == "json":
+        options = {"timestampNTZFormat": MICROSECOND_TIMESTAMPS, **options}
+    reader = spark.read.format(fmt).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
