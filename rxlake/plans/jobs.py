@@ -597,20 +597,33 @@ def sql_over_zones(spark: SparkSession, source_dir: str, lake_root: str | None =
 # ---------------------------------------------------------------- segments and models
 
 
-def physician_clusters(spark: SparkSession, source_dir: str, lake_root: str | None = None,
-                       k: int = 8) -> DataFrame:
-    """Segments of registered physicians by 12-month prescription mix, with visit status."""
-    ctx = JobContext.of(spark, source_dir, lake_root)
+def _segments(ctx: JobContext, k: int) -> tuple[DataFrame, DataFrame]:
     reg, visits, rx = ctx.curated()
     registered = reg.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
     per_class = ctx.reuse(targeting.class_volumes(rx, "2023-08-24")
                           .join(registered, "physician_id", "left_semi"))
     visited = (visits.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
                .withColumn("visited", F.lit(True)))
-    return (segments.physician_segments(per_class, k=k)
+    segs = (segments.physician_segments(per_class, k=k)
             .join(visited, "physician_id", "left")
             .select("physician_id", "segment", "volume_12m", "top_class",
                     F.coalesce("visited", F.lit(False)).alias("visited")))
+    return segs, per_class
+
+
+def physician_clusters(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+                       k: int = 8) -> DataFrame:
+    """Segments of registered physicians by 12-month prescription mix, with visit status."""
+    return _segments(JobContext.of(spark, source_dir, lake_root), k)[0]
+
+
+def segment_profile(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+                    k: int = 8) -> DataFrame:
+    """Size, visited share, mean volume and leading classes of each physician segment."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    segs, per_class = _segments(ctx, k)
+    segs = ctx.reuse(segs)
+    return segments.segment_profile(segs, per_class)
 
 
 MODEL_REPORT_SCHEMA = StructType([

@@ -70,3 +70,13 @@ def test_segments_cover_each_profiled_physician_once(spark, lake_root):
     assert len(rows) == len({r["physician_id"] for r in rows})
     assert {r["segment"] for r in rows} <= set(range(4))
     assert all(r["volume_12m"] > 0 for r in rows)
+
+
+def test_segment_profile_accounts_for_every_physician(spark, lake_root):
+    src = data_dir("odd")
+    profile = jobs.segment_profile(spark, src, lake_root, k=4).collect()
+    clusters = jobs.physician_clusters(spark, src, lake_root, k=4)
+    assert sum(r["physicians"] for r in profile) == clusters.count()
+    for r in profile:
+        assert 0.0 <= r["visited_share"] <= 1.0
+        assert 1 <= len(r["top_classes"]) <= 3
