@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from rxlake.operators import curate
 from rxlake.sources.lake import Lake, default_lake_root, read_source_table
 
+log = logging.getLogger("rxlake")
+
+
+def report_schema(name: str, df: DataFrame) -> None:
+    """Log a written table's columns and types, as every job reports them."""
+    log.info("%s schema: %s", name, df.schema.simpleString())
+
+
+def report_preview(name: str, df: DataFrame, n: int = 12) -> None:
+    """Log the first ``n`` rows of an ordered result (a bounded top-n action)."""
+    rows = df.limit(n).collect()
+    log.info("%s preview:\n%s", name, "\n".join(str(tuple(r)) for r in rows))
+
+
 # Raw tables a source folder delivers, by the name landing systems give them.
 RAW_TABLES = (
     "physician_registry", "field_visits", "rx_records", "item_catalog",

@@ -25,7 +25,9 @@ from rxlake.operators import (
     segments,
     targeting,
 )
-from rxlake.plans.context import RAW_TABLES, JobContext
+from rxlake.plans.context import RAW_TABLES, JobContext, report_preview, report_schema
+from rxlake.sources.documents import read_collection
+from rxlake.sources.relational import JdbcTable
 
 # ---------------------------------------------------------------- curation
 
@@ -36,8 +38,10 @@ CURATED_PARTITIONS = ("year", "month")
 def curate_registry(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Curate the raw registry into ``curated/registry``."""
     ctx = JobContext.of(spark, source_dir, lake_root)
-    return ctx.lake.replace(curate.curate_registry(ctx.raw("physician_registry")),
-                            "curated", "registry")
+    written = ctx.lake.replace(curate.curate_registry(ctx.raw("physician_registry")),
+                               "curated", "registry")
+    report_schema("curate_registry", written)
+    return written
 
 
 def curate_visits(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -106,8 +110,10 @@ def _share_report(spark: SparkSession, source_dir: str, lake_root: str | None, d
     report = growth.yoy_share(*ctx.curated(), dimension=dimension, current_year=2023,
                               prior_year=2022, options=options)
     written = ctx.lake.replace(report, "marts", table)
-    return written.orderBy(F.col("physicians_cur").desc(), F.col("dimension").asc_nulls_last(),
-                           F.col("month").asc_nulls_last())
+    ordered = written.orderBy(F.col("physicians_cur").desc(), F.col("dimension").asc_nulls_last(),
+                              F.col("month").asc_nulls_last())
+    report_preview(table, ordered)
+    return ordered
 
 
 def yoy_by_specialty(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -159,8 +165,10 @@ def _score(spark: SparkSession, source_dir: str, lake_root: str | None, table: s
     base = ctx.reuse(scoring.score_base(*ctx.curated(), include_inactive=options.include_inactive))
     scores = scoring.score_records(base, as_of="2023-08-24", options=options)
     written = ctx.lake.replace(scores, "marts", table)
-    return written.orderBy(F.col("total_score").desc_nulls_last(),
-                           F.col("physician_id").asc_nulls_last(), F.col("tenant").asc_nulls_last())
+    ordered = written.orderBy(F.col("total_score").desc_nulls_last(),
+                              F.col("physician_id").asc_nulls_last(), F.col("tenant").asc_nulls_last())
+    report_preview(table, ordered)
+    return ordered
 
 
 def physician_score(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -358,7 +366,31 @@ def similar_physicians(spark: SparkSession, source_dir: str, lake_root: str | No
 def ingest_items(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Land the item table with parsed forms into ``raw/items``."""
     ctx = JobContext.of(spark, source_dir, lake_root)
-    return ctx.lake.replace(catalogue.land_items(ctx.raw("item_catalog")), "raw", "items")
+    written = ctx.lake.replace(catalogue.land_items(ctx.raw("item_catalog")), "raw", "items")
+    report_schema("ingest_items", written)
+    return written
+
+
+def ingest_items_from_store(spark: SparkSession, table: JdbcTable, lake_root: str) -> DataFrame:
+    """Land the item table read over JDBC (whole, optionally in ranges) into ``raw/items``."""
+    ctx = JobContext.of(spark, lake_root, lake_root)
+    written = ctx.lake.replace(catalogue.land_items(table.read(spark)), "raw", "items")
+    report_schema("ingest_items", written)
+    return written
+
+
+def ingest_item_types_from_store(spark: SparkSession, table: JdbcTable, lake_root: str) -> DataFrame:
+    """Land the type table read over JDBC into ``raw/item_types``."""
+    ctx = JobContext.of(spark, lake_root, lake_root)
+    return ctx.lake.replace(catalogue.land_item_types(table.read(spark)), "raw", "item_types")
+
+
+def land_item_documents_from_store(spark: SparkSession, connection_uri: str, database: str,
+                                   collection: str, lake_root: str) -> DataFrame:
+    """Copy a document collection, nesting kept, into ``raw/item_documents``."""
+    ctx = JobContext.of(spark, lake_root, lake_root)
+    docs = read_collection(spark, connection_uri, database, collection)
+    return ctx.lake.replace(docs, "raw", "item_documents")
 
 
 def ingest_item_types(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
