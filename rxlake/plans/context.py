@@ -69,9 +69,16 @@ class JobContext:
     def curated(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.registry(), self.visits(), self.prescriptions()
 
+    def checkpoint_dir(self) -> str | None:
+        """The session's checkpoint directory, if one is configured."""
+        try:
+            return self.spark.sparkContext.getCheckpointDir()
+        except Exception:
+            return self.spark.conf.get("spark.checkpoint.dir", None)
+
     def checkpointer(self):
         """``DataFrame.checkpoint`` when the session has a checkpoint directory, else None."""
-        if self.spark.sparkContext.getCheckpointDir():
+        if self.checkpoint_dir():
             return lambda df: df.checkpoint(eager=True)
         return None
 
@@ -82,6 +89,6 @@ class JobContext:
         shared folder on a cluster), so a lost executor does not recompute the
         inputs. Without a checkpoint directory the plan is returned as it is.
         """
-        if self.spark.sparkContext.getCheckpointDir():
+        if self.checkpoint_dir():
             return df.checkpoint(eager=True)
         return df

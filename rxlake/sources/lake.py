@@ -61,11 +61,17 @@ class Lake:
         return df.select(*schema.fieldNames()) if schema is not None else df
 
     def committed(self, zone: str, table: str) -> bool:
-        """Whether the table's last write finished (its commit marker exists)."""
-        jvm = self.spark.sparkContext._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(_join(self.path(zone, table), "_SUCCESS"))
-        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(marker))
+        """Whether the table's last write finished (its commit marker exists).
+
+        Sessions without a local JVM gateway (remote clients) report False, so
+        callers fall back to computing the table's contents themselves.
+        """
+        try:
+            sc = self.spark.sparkContext
+            marker = sc._jvm.org.apache.hadoop.fs.Path(_join(self.path(zone, table), "_SUCCESS"))
+            return bool(marker.getFileSystem(sc._jsc.hadoopConfiguration()).exists(marker))
+        except Exception:
+            return False
 
     def replace(self, df: DataFrame, zone: str, table: str,
                 partition_by: Iterable[str] | None = None) -> DataFrame:
