@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.operators import activity, runlog
+from rxlake.operators import activity
 from rxlake.plans.context import JobContext
 from rxlake.streaming import jobs as sj
 from rxlake.streaming import schemas
@@ -73,14 +73,20 @@ def stream_daily_task_status(spark: SparkSession, source_dir: str,
 
 def stream_item_documents_upsert(spark: SparkSession, source_dir: str,
                                  lake_root: str | None = None) -> DataFrame:
-    """Merge document revisions as they stream in; the result is the current catalogue."""
+    """Merge document revisions as they stream in; the result is the current catalogue.
+
+    Each micro-batch stores its winning revisions per item in a changelog
+    (idempotent on replay); after the stream has caught up, the merged target
+    ``curated/item_documents_merged`` is rewritten from the changelog, which it
+    never reads itself.
+    """
     ctx = JobContext.of(spark, source_dir, lake_root)
     changelog = ChangelogTable(ctx.lake.path("curated", "item_documents_changes"))
     docs = sj.landing_stream(spark, source_dir, "item_documents*.parquet", schemas.ITEM_DOCUMENTS)
     _run(sj.upsert_changes(docs, changelog,
                            ctx.lake.checkpoint_location("stream_item_documents_upsert"),
                            output_mode="append", prepare=sj.reduce_documents))
-    return sj.current_documents(spark, changelog)
+    return ctx.lake.replace(sj.current_documents(spark, changelog), "curated", "item_documents_merged")
 
 
 def stream_daily_visits_watermarked(spark: SparkSession, source_dir: str,

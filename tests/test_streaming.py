@@ -6,7 +6,6 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from rxlake.operators import curate
 from rxlake.streaming import jobs as sj
