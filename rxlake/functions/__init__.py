@@ -11,6 +11,7 @@ from rxlake.functions.columns import (
     ratio,
     strict_date,
     weight_class,
+    year_text_filter,
 )
 
 __all__ = [
@@ -24,4 +25,5 @@ __all__ = [
     "ratio",
     "strict_date",
     "weight_class",
+    "year_text_filter",
 ]

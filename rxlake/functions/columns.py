@@ -46,6 +46,24 @@ def lenient_date(c: str | Column) -> Column:
     return _col(c).try_cast("date")
 
 
+def year_text_filter(c: str | Column, first_year: int, last_year: int) -> Column:
+    """A predicate on raw date text that keeps every row whose :func:`lenient_date` year
+    (of the whole text or of its first ten characters) lies in ``first_year..last_year``.
+
+    It only compares the text as a string, so it is pushed into Parquet scans
+    and can skip row groups by their min/max statistics. Besides texts that
+    start with one of those years, it keeps anything a date cast could still
+    read as one: text starting below '1' (spaces, signs, leading zeros) or at
+    or above DEL (control and non-ASCII characters the cast trims).
+    """
+    text = _col(c)
+    return (
+        (text < F.lit("1"))
+        | ((text >= F.lit(str(first_year))) & (text < F.lit(str(last_year + 1))))
+        | (text >= F.lit("\x7f"))
+    )
+
+
 def strict_date(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
     """Text to a date with an exact pattern; anything else, time parts included, is NULL."""
     return F.try_to_date(_col(c), fmt)

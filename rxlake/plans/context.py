@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxlake.functions.columns import year_text_filter
 from rxlake.operators import curate
 from rxlake.sources.lake import Lake, default_lake_root, read_source_table
 
@@ -60,11 +61,20 @@ class JobContext:
     def registry(self) -> DataFrame:
         return self._curated("registry", curate.curate_registry(self.raw("physician_registry")))
 
-    def visits(self) -> DataFrame:
-        return self._curated("visits", curate.curate_visits(self.raw("field_visits")))
-
-    def prescriptions(self) -> DataFrame:
-        return self._curated("prescriptions", curate.curate_prescriptions(self.raw("rx_records")))
+    # ``years`` (first, last) tells which periods the caller will keep; when
+    # curating on the fly, the raw text is pre-filtered with a pushable string
+    # range that keeps every row of those years (the caller still filters).
+    def visits(self, years: tuple[int, int] | None = None) -> DataFrame:
+        raw = self.raw("field_visits")
+        if years:
+            raw = raw.where(year_text_filter("visited_at", *years))
+        return self._curated("visits", curate.curate_visits(raw))
+
+    def prescriptions(self, years: tuple[int, int] | None = None) -> DataFrame:
+        raw = self.raw("rx_records")
+        if years:
+            raw = raw.where(year_text_filter("prescribed_at", *years))
+        return self._curated("prescriptions", curate.curate_prescriptions(raw))
 
     def curated(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.registry(), self.visits(), self.prescriptions()

@@ -107,8 +107,11 @@ def refresh_curated_zone(spark: SparkSession, source_dir: str,
 def _share_report(spark: SparkSession, source_dir: str, lake_root: str | None, dimension: str,
                   table: str, options: growth.ShareOptions) -> DataFrame:
     ctx = JobContext.of(spark, source_dir, lake_root)
-    report = growth.yoy_share(*ctx.curated(), dimension=dimension, current_year=2023,
-                              prior_year=2022, options=options)
+    years = (2022, 2023)
+    visits = ctx.visits(years if options.align_periods else None)
+    report = growth.yoy_share(ctx.registry(), visits, ctx.prescriptions(years),
+                              dimension=dimension, current_year=2023, prior_year=2022,
+                              options=options)
     written = ctx.lake.replace(report, "marts", table)
     ordered = written.orderBy(F.col("physicians_cur").desc(), F.col("dimension").asc_nulls_last(),
                               F.col("month").asc_nulls_last())
@@ -235,14 +238,14 @@ def prescription_share_by_class(spark: SparkSession, source_dir: str,
 def specialty_class_mix(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """2023 volume per specialty and product class with the class's share in the specialty."""
     ctx = JobContext.of(spark, source_dir, lake_root)
-    return activity.specialty_class_mix(ctx.registry(), ctx.prescriptions(), 2023)
+    return activity.specialty_class_mix(ctx.registry(), ctx.prescriptions((2023, 2023)), 2023)
 
 
 def visit_coverage_by_specialty(spark: SparkSession, source_dir: str,
                                 lake_root: str | None = None) -> DataFrame:
     """Share of registered physicians per specialty visited in 2023."""
     ctx = JobContext.of(spark, source_dir, lake_root)
-    return activity.visit_coverage_by_specialty(ctx.registry(), ctx.visits(), 2023)
+    return activity.visit_coverage_by_specialty(ctx.registry(), ctx.visits((2023, 2023)), 2023)
 
 
 def physician_rolling_volume(spark: SparkSession, source_dir: str,
@@ -275,7 +278,7 @@ def approx_volume_quantiles(spark: SparkSession, source_dir: str,
                             lake_root: str | None = None) -> DataFrame:
     """Approximate 2023 volume percentiles per product class."""
     ctx = JobContext.of(spark, source_dir, lake_root)
-    return activity.approx_volume_quantiles(ctx.prescriptions(), 2023)
+    return activity.approx_volume_quantiles(ctx.prescriptions((2023, 2023)), 2023)
 
 
 def orphan_prescriptions(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -318,19 +321,28 @@ def tenant_overlap(spark: SparkSession, source_dir: str, lake_root: str | None =
 
 # ---------------------------------------------------------------- targeting
 
+# The day targeting looks back from; its 12-month window spans two calendar years.
+AS_OF = "2023-08-24"
+
+
+def _recent(ctx: JobContext) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Curated inputs for jobs that use prescriptions of the 12 months before ``AS_OF`` only."""
+    first = int(AS_OF[:4]) - 1
+    return ctx.registry(), ctx.visits(), ctx.prescriptions((first, first + 1))
+
 
 def unvisited_physicians(spark: SparkSession, source_dir: str,
                          lake_root: str | None = None) -> DataFrame:
     """Registered physicians never visited, with 12-month prescription activity."""
-    return targeting.unvisited_physicians(*JobContext.of(spark, source_dir, lake_root).curated(),
-                                          as_of="2023-08-24")
+    return targeting.unvisited_physicians(*_recent(JobContext.of(spark, source_dir, lake_root)),
+                                          as_of=AS_OF)
 
 
 def visit_recommendations(spark: SparkSession, source_dir: str,
                           lake_root: str | None = None) -> DataFrame:
     """Top 20 unvisited physicians per state by 12-month volume."""
     ctx = JobContext.of(spark, source_dir, lake_root)
-    unvisited = targeting.unvisited_physicians(*ctx.curated(), as_of="2023-08-24")
+    unvisited = targeting.unvisited_physicians(*_recent(ctx), as_of=AS_OF)
     return targeting.visit_recommendations(unvisited, registry.golden_record(ctx.registry(), ["state"]), 20)
 
 
@@ -338,7 +350,8 @@ def prescriber_deciles(spark: SparkSession, source_dir: str, lake_root: str | No
     """Decile of 2023 volume within the specialty per physician."""
     ctx = JobContext.of(spark, source_dir, lake_root)
     return targeting.prescriber_deciles(registry.golden_record(ctx.registry(), ["specialty"]),
-                                        ctx.prescriptions(), 2023, materialize=ctx.checkpointer())
+                                        ctx.prescriptions((2023, 2023)), 2023,
+                                        materialize=ctx.checkpointer())
 
 
 def _profiled(golden: DataFrame, keys: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -349,11 +362,11 @@ def _profiled(golden: DataFrame, keys: DataFrame, profiles: DataFrame) -> DataFr
 def similar_physicians(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Five most similar unvisited physicians of the same state per visited physician."""
     ctx = JobContext.of(spark, source_dir, lake_root)
-    reg, visits, rx = ctx.curated()
+    reg, visits, rx = _recent(ctx)
     golden = registry.golden_record(reg, ["state"])
-    profiles = targeting.class_profiles(rx, "2023-08-24")
+    profiles = targeting.class_profiles(rx, AS_OF)
     visited = visits.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
-    unvisited = targeting.unvisited_physicians(reg, visits, rx, "2023-08-24").select("physician_id")
+    unvisited = targeting.unvisited_physicians(reg, visits, rx, AS_OF).select("physician_id")
     # Each side is read several times by the blocking step; build it once.
     sources = ctx.reuse(_profiled(golden, visited, profiles))
     candidates = ctx.reuse(_profiled(golden, unvisited, profiles))
@@ -536,6 +549,7 @@ def catalog_reconciliation(spark: SparkSession, source_dir: str,
 # The calendar the daily checks cover, and the workflow whose tasks gate the reports.
 STATUS_START, STATUS_END = "2023-01-01", "2023-12-31"
 CURATION_WORKFLOW = "curation_daily"
+GATE_DAY = "2023-08-24"
 CURATION_TASKS = ["curate_registry", "curate_visits", "curate_prescriptions"]
 
 
@@ -561,7 +575,7 @@ GATED_SCHEMA = StructType([StructField("report", StringType()), StructField("gat
 
 
 def gated_report_refresh(spark: SparkSession, source_dir: str, lake_root: str | None = None,
-                         day: str = "2023-08-24") -> DataFrame:
+                         day: str = GATE_DAY) -> DataFrame:
     """Daily report run: rebuild the share reports and the score only when curation is ready.
 
     The gate is one row computed in Spark; only that value reaches the driver.
@@ -630,9 +644,9 @@ def sql_over_zones(spark: SparkSession, source_dir: str, lake_root: str | None =
 
 
 def _segments(ctx: JobContext, k: int) -> tuple[DataFrame, DataFrame]:
-    reg, visits, rx = ctx.curated()
+    reg, visits, rx = _recent(ctx)
     registered = reg.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
-    per_class = ctx.reuse(targeting.class_volumes(rx, "2023-08-24")
+    per_class = ctx.reuse(targeting.class_volumes(rx, AS_OF)
                           .join(registered, "physician_id", "left_semi"))
     visited = (visits.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
                .withColumn("visited", F.lit(True)))
@@ -673,12 +687,12 @@ def unvisited_category_model(spark: SparkSession, source_dir: str,
     beside the majority baseline to ``marts/unvisited_category_model_report``.
     """
     ctx = JobContext.of(spark, source_dir, lake_root)
-    reg, visits, rx = ctx.curated()
+    reg, visits, rx = _recent(ctx)
     golden = ctx.reuse(registry.golden_record(reg, ["category", "specialty", "state"]))
-    feats, _ = segments.mix_features(ctx.reuse(targeting.class_volumes(rx, "2023-08-24")))
+    feats, _ = segments.mix_features(ctx.reuse(targeting.class_volumes(rx, AS_OF)))
     feats = ctx.reuse(feats)
     visited = visits.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
-    unvisited = targeting.unvisited_physicians(reg, visits, rx, "2023-08-24").select("physician_id")
+    unvisited = targeting.unvisited_physicians(reg, visits, rx, AS_OF).select("physician_id")
     labelled = (golden.where(F.col("category").isNotNull())
                 .join(visited, "physician_id", "left_semi").join(feats, "physician_id"))
     unlabelled = golden.join(unvisited, "physician_id", "left_semi").join(feats, "physician_id")

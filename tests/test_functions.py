@@ -70,3 +70,28 @@ def test_normalised_key(spark):
 
 def test_weight_class_boundaries(spark):
     assert one_col(spark, [999, 1000, None], weight_class, "int") == ["leve", "pesado", "pesado"]
+
+
+def test_year_text_filter_keeps_every_text_of_those_years(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from rxlake.functions.columns import year_text_filter
+
+    pieces = st.sampled_from(["2021", "2022", "2023", "2024", "02022", "+2023", " ", "\t", "\u2003",
+                              "\x7f", "-", "-1", "-01", "-12", "-31", "T", " 10:00", "x", "/", "1999"])
+    texts = st.lists(pieces, min_size=1, max_size=5).map("".join)
+
+    @settings(max_examples=1, deadline=None)
+    @given(st.lists(texts, min_size=50, max_size=200))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "t string")
+        whole = lenient_date("t")
+        head = lenient_date(F.substring("t", 1, 10))
+        wanted = (F.year(whole).between(2022, 2023) | F.year(head).between(2022, 2023))
+        missed = df.where(wanted & ~year_text_filter("t", 2022, 2023)).collect()
+        assert missed == []
+
+    check()
+    df = spark.createDataFrame([("1999-01-01",), ("2022-05-01",), ("x",), ("2024-01-01",)], "t string")
+    assert [r[0] for r in df.where(year_text_filter("t", 2022, 2023)).collect()] == ["2022-05-01"]

@@ -46,3 +46,9 @@ def test_look_alikes_score_blocks_in_arrow_batches(spark):
 def test_recommendations_limit_each_state_before_the_shuffle(spark):
     plan = plan_of(jobs.visit_recommendations(spark, data_dir("odd")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_year_bounded_jobs_push_a_text_range_into_the_raw_scan(spark, lake_root):
+    ctx = JobContext.of(spark, data_dir("odd"), lake_root)
+    plan = plan_of(ctx.prescriptions((2022, 2023)))
+    assert "LessThan(prescribed_at,1)" in plan and "GreaterThanOrEqual(prescribed_at,2022)" in plan
