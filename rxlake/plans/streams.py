@@ -4,6 +4,8 @@ Each job reads the source folder as a landing folder (files named like the
 raw table), keeps its checkpoint under the lake's ``_checkpoints`` folder and
 runs with an available-now trigger: everything landed so far is processed,
 then the query stops. Run again later and it resumes from its checkpoint.
+``max_files_per_trigger`` bounds the files per micro-batch when a large
+backlog has landed.
 """
 
 from __future__ import annotations
@@ -22,33 +24,39 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
-def stream_curate_visits(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def stream_curate_visits(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Append curated visits to ``curated/visits_stream`` as raw visit files land."""
     ctx = JobContext.of(spark, source_dir, lake_root)
     target = ctx.lake.path("curated", "visits_stream")
-    raw = sj.landing_stream(spark, source_dir, "field_visits*.parquet", schemas.RAW_VISITS)
+    raw = sj.landing_stream(spark, source_dir, "field_visits*.parquet", schemas.RAW_VISITS,
+                            max_files_per_trigger)
     _run(sj.append_curated(sj.curate_visits_stream(raw), target,
                            ctx.lake.checkpoint_location("stream_curate_visits")))
     return spark.read.parquet(target)
 
 
 def stream_curate_prescriptions(spark: SparkSession, source_dir: str,
-                                lake_root: str | None = None) -> DataFrame:
+                                lake_root: str | None = None,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Append curated prescription rows to ``curated/prescriptions_stream`` as files land."""
     ctx = JobContext.of(spark, source_dir, lake_root)
     target = ctx.lake.path("curated", "prescriptions_stream")
-    raw = sj.landing_stream(spark, source_dir, "rx_records*.parquet", schemas.RAW_PRESCRIPTIONS)
+    raw = sj.landing_stream(spark, source_dir, "rx_records*.parquet", schemas.RAW_PRESCRIPTIONS,
+                            max_files_per_trigger)
     _run(sj.append_curated(sj.curate_prescriptions_stream(raw), target,
                            ctx.lake.checkpoint_location("stream_curate_prescriptions")))
     return spark.read.parquet(target)
 
 
 def stream_monthly_volume_by_specialty(spark: SparkSession, source_dir: str,
-                                       lake_root: str | None = None) -> DataFrame:
+                                       lake_root: str | None = None,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Running monthly volume per specialty, published per batch into a changelog table."""
     ctx = JobContext.of(spark, source_dir, lake_root)
     changelog = ChangelogTable(ctx.lake.path("marts", "monthly_volume_by_specialty_changes"))
-    raw = sj.landing_stream(spark, source_dir, "rx_records*.parquet", schemas.RAW_PRESCRIPTIONS)
+    raw = sj.landing_stream(spark, source_dir, "rx_records*.parquet", schemas.RAW_PRESCRIPTIONS,
+                            max_files_per_trigger)
     totals = sj.monthly_volume_by_specialty(sj.curate_prescriptions_stream(raw),
                                             activity.specialty_pairs(ctx.registry()))
     _run(sj.upsert_changes(totals, changelog,
@@ -58,11 +66,13 @@ def stream_monthly_volume_by_specialty(spark: SparkSession, source_dir: str,
 
 
 def stream_daily_task_status(spark: SparkSession, source_dir: str,
-                             lake_root: str | None = None) -> DataFrame:
+                             lake_root: str | None = None,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Running status per workflow task and day, published per batch into a changelog table."""
     ctx = JobContext.of(spark, source_dir, lake_root)
     changelog = ChangelogTable(ctx.lake.path("marts", "daily_task_status_changes"))
-    runs = sj.landing_stream(spark, source_dir, "task_runs*.parquet", schemas.TASK_RUNS)
+    runs = sj.landing_stream(spark, source_dir, "task_runs*.parquet", schemas.TASK_RUNS,
+                            max_files_per_trigger)
     _run(sj.upsert_changes(sj.daily_task_counts(runs), changelog,
                            ctx.lake.checkpoint_location("stream_daily_task_status")))
     latest = changelog.latest(spark, ["dag_id", "task_id", "day"])
@@ -72,7 +82,8 @@ def stream_daily_task_status(spark: SparkSession, source_dir: str,
 
 
 def stream_item_documents_upsert(spark: SparkSession, source_dir: str,
-                                 lake_root: str | None = None) -> DataFrame:
+                                 lake_root: str | None = None,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge document revisions as they stream in; the result is the current catalogue.
 
     Each micro-batch stores its winning revisions per item in a changelog
@@ -82,7 +93,8 @@ def stream_item_documents_upsert(spark: SparkSession, source_dir: str,
     """
     ctx = JobContext.of(spark, source_dir, lake_root)
     changelog = ChangelogTable(ctx.lake.path("curated", "item_documents_changes"))
-    docs = sj.landing_stream(spark, source_dir, "item_documents*.parquet", schemas.ITEM_DOCUMENTS)
+    docs = sj.landing_stream(spark, source_dir, "item_documents*.parquet", schemas.ITEM_DOCUMENTS,
+                            max_files_per_trigger)
     _run(sj.upsert_changes(docs, changelog,
                            ctx.lake.checkpoint_location("stream_item_documents_upsert"),
                            output_mode="append", prepare=sj.reduce_documents))
@@ -90,11 +102,13 @@ def stream_item_documents_upsert(spark: SparkSession, source_dir: str,
 
 
 def stream_daily_visits_watermarked(spark: SparkSession, source_dir: str,
-                                    lake_root: str | None = None) -> DataFrame:
+                                    lake_root: str | None = None,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Effective visits per tenant and day in event time, days closed after three days."""
     ctx = JobContext.of(spark, source_dir, lake_root)
     target = ctx.lake.path("marts", "daily_visits_watermarked")
-    raw = sj.landing_stream(spark, source_dir, "field_visits*.parquet", schemas.RAW_VISITS)
+    raw = sj.landing_stream(spark, source_dir, "field_visits*.parquet", schemas.RAW_VISITS,
+                            max_files_per_trigger)
     daily = sj.daily_visits_watermarked(sj.curate_visits_stream(raw), "3 days")
     _run(sj.append_curated(daily, target, ctx.lake.checkpoint_location("stream_daily_visits_watermarked")))
     return spark.read.parquet(target)
