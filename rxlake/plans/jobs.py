@@ -27,6 +27,7 @@ from rxlake.operators import (
 )
 from rxlake.plans.context import RAW_TABLES, JobContext, report_preview, report_schema
 from rxlake.sources.documents import read_collection
+from rxlake.sources.lake import Lake
 from rxlake.sources.relational import JdbcTable
 
 # ---------------------------------------------------------------- curation
@@ -386,24 +387,22 @@ def ingest_items(spark: SparkSession, source_dir: str, lake_root: str | None = N
 
 def ingest_items_from_store(spark: SparkSession, table: JdbcTable, lake_root: str) -> DataFrame:
     """Land the item table read over JDBC (whole, optionally in ranges) into ``raw/items``."""
-    ctx = JobContext.of(spark, lake_root, lake_root)
-    written = ctx.lake.replace(catalogue.land_items(table.read(spark)), "raw", "items")
+    written = Lake(spark, lake_root).replace(catalogue.land_items(table.read(spark)), "raw", "items")
     report_schema("ingest_items", written)
     return written
 
 
 def ingest_item_types_from_store(spark: SparkSession, table: JdbcTable, lake_root: str) -> DataFrame:
     """Land the type table read over JDBC into ``raw/item_types``."""
-    ctx = JobContext.of(spark, lake_root, lake_root)
-    return ctx.lake.replace(catalogue.land_item_types(table.read(spark)), "raw", "item_types")
+    return Lake(spark, lake_root).replace(catalogue.land_item_types(table.read(spark)), "raw",
+                                          "item_types")
 
 
 def land_item_documents_from_store(spark: SparkSession, connection_uri: str, database: str,
                                    collection: str, lake_root: str) -> DataFrame:
     """Copy a document collection, nesting kept, into ``raw/item_documents``."""
-    ctx = JobContext.of(spark, lake_root, lake_root)
     docs = read_collection(spark, connection_uri, database, collection)
-    return ctx.lake.replace(docs, "raw", "item_documents")
+    return Lake(spark, lake_root).replace(docs, "raw", "item_documents")
 
 
 def ingest_item_types(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -438,8 +437,7 @@ def item_forms(spark: SparkSession, source_dir: str, lake_root: str | None = Non
 def item_moves(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """One row per item and move of its type into ``curated/item_moves``."""
     ctx = JobContext.of(spark, source_dir, lake_root)
-    moves = catalogue.item_moves(_items(ctx), catalogue.land_item_types(ctx.raw("item_type_moves")))
-    return ctx.lake.replace(moves, "curated", "item_moves")
+    return ctx.lake.replace(_moves(ctx), "curated", "item_moves")
 
 
 def _moves(ctx: JobContext) -> DataFrame:
