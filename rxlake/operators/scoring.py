@@ -15,8 +15,7 @@ physician with k records yields k * k rows mixing each other's recency.
 
 Scale: each fact table is reduced to one latest date per physician before the
 join (a maximum ignores repetition), the three maxima come from one global
-aggregate that is a single row (a cross join with one broadcast row), and
-nothing is collected to the driver.
+aggregate used as a scalar subquery, and nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -115,12 +114,13 @@ def score_records(base: DataFrame, as_of: str = "2023-08-24", weights: ScoreWeig
         "visit_age": F.datediff(as_of_date, F.col("last_visit_date")),
     }
     base = base.withColumns(ages)
-    # One row of maxima; a global aggregate whose result size is fixed.
-    maxima = base.agg(*[F.max(c).alias(f"max_{c}") for c in ages])
-    scored = base.crossJoin(F.broadcast(maxima))
+    # The three maxima come from one scalar subquery over the base: a global
+    # aggregate computed once and used as a constant, with no join.
+    maxima = base.select(F.struct(*[F.max(c).alias(c) for c in ages])).scalar()
+    scored = base
 
     def recency(age: str, weight: int) -> F.Column:
-        share = ratio(age, f"max_{age}")
+        share = ratio(age, maxima.getField(age))
         if o.recent_is_better:
             share = F.lit(1.0) - share
         value = share * weight

@@ -30,11 +30,12 @@ def test_share_report_reads_only_the_columns_it_needs(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_score_has_no_python_and_broadcasts_only_the_maxima(spark):
+def test_score_has_no_python_and_no_cross_join(spark):
     ctx = JobContext.of(spark, data_dir("odd"))
     plan = plan_of(scoring.physician_score(*ctx.curated()))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "BroadcastNestedLoopJoin" in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "Subquery" in plan
 
 
 def test_look_alikes_score_blocks_in_arrow_batches(spark):
