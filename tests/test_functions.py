@@ -1,4 +1,4 @@
-"""Column expressions on hand-picked edge cases."""
+"""Column expressions on hand-picked edge cases; the keys and texts are made up for the test."""
 
 import datetime as dt
 

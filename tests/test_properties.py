@@ -1,4 +1,4 @@
-"""Properties on generated data: shortcuts equal their brute-force definitions."""
+"""Properties on generated data (made up for the test): shortcuts equal their brute-force definitions."""
 
 import pyspark.sql.functions as F
 from hypothesis import HealthCheck, given, settings
