@@ -195,10 +195,16 @@ def physician_score_corrected(spark: SparkSession, source_dir: str,
 
 def score_preview_top12(spark: SparkSession, source_dir: str,
                         lake_root: str | None = None) -> DataFrame:
-    """The twelve best-scoring rows of the physician score, numbered."""
+    """The twelve best-scoring rows of the physician score, numbered.
+
+    Reads the stored score when its last write committed; otherwise scores first.
+    """
     ctx = JobContext.of(spark, source_dir, lake_root)
-    base = ctx.reuse(scoring.score_base(*ctx.curated()))
-    return scoring.score_preview(scoring.score_records(base), 12)
+    if ctx.lake.committed("marts", "physician_score"):
+        scores = ctx.lake.read("marts", "physician_score")
+    else:
+        scores = scoring.score_records(ctx.reuse(scoring.score_base(*ctx.curated())))
+    return scoring.score_preview(scores, 12)
 
 
 # ---------------------------------------------------------------- activity marts
