@@ -17,7 +17,7 @@ from rxlake.operators import activity
 from rxlake.plans.context import JobContext
 from rxlake.streaming import jobs as sj
 from rxlake.streaming import schemas
-from rxlake.streaming.changelog import ChangelogTable
+from rxlake.streaming.changelog import ChangelogTable, latest_per_key
 
 
 def _run(query) -> None:
@@ -61,8 +61,9 @@ def stream_monthly_volume_by_specialty(spark: SparkSession, source_dir: str,
                                             activity.specialty_pairs(ctx.registry()))
     _run(sj.upsert_changes(totals, changelog,
                            ctx.lake.checkpoint_location("stream_monthly_volume_by_specialty")))
-    return changelog.latest(spark, ["specialty", "year", "month"]).select(
-        "specialty", "year", "month", "rx_rows", "volume")
+    keys = ["specialty", "year", "month"]
+    changelog.compact(spark, latest_per_key(keys))
+    return changelog.latest(spark, keys).select(*keys, "rx_rows", "volume")
 
 
 def stream_daily_task_status(spark: SparkSession, source_dir: str,
@@ -75,7 +76,9 @@ def stream_daily_task_status(spark: SparkSession, source_dir: str,
                             max_files_per_trigger)
     _run(sj.upsert_changes(sj.daily_task_counts(runs), changelog,
                            ctx.lake.checkpoint_location("stream_daily_task_status")))
-    latest = changelog.latest(spark, ["dag_id", "task_id", "day"])
+    keys = ["dag_id", "task_id", "day"]
+    changelog.compact(spark, latest_per_key(keys))
+    latest = changelog.latest(spark, keys)
     return latest.select("dag_id", "task_id", "day", "n_allowed", "n_blocking").withColumn(
         "status", F.when(F.col("n_blocking") > 0, "blocked")
         .when(F.col("n_allowed") >= 1, "ready").otherwise("waiting"))
@@ -98,6 +101,7 @@ def stream_item_documents_upsert(spark: SparkSession, source_dir: str,
     _run(sj.upsert_changes(docs, changelog,
                            ctx.lake.checkpoint_location("stream_item_documents_upsert"),
                            output_mode="append", prepare=sj.reduce_documents))
+    changelog.compact(spark, sj.merge_documents)
     return ctx.lake.replace(sj.current_documents(spark, changelog), "curated", "item_documents_merged")
 
 

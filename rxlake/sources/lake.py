@@ -23,6 +23,35 @@ def _join(root: str, *parts: str) -> str:
     return posixpath.join(root.rstrip("/"), *parts)
 
 
+def _fs(spark: SparkSession, path: str):
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(sc._jsc.hadoopConfiguration())
+
+
+def committed_path(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds a finished write (its commit marker exists).
+
+    Sessions without a local JVM gateway (remote clients) report False.
+    """
+    try:
+        marker, fs = _fs(spark, _join(path, "_SUCCESS"))
+        return bool(fs.exists(marker))
+    except Exception:
+        return False
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when it does not exist)."""
+    try:
+        folder, fs = _fs(spark, path)
+        if not fs.exists(folder):
+            return []
+        return [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
+    except Exception:
+        return []
+
+
 def read_source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read ``<source_dir>/<name>.parquet``, the layout landing systems deliver."""
     return spark.read.parquet(_join(source_dir, f"{name}.parquet"))
@@ -66,12 +95,7 @@ class Lake:
         Sessions without a local JVM gateway (remote clients) report False, so
         callers fall back to computing the table's contents themselves.
         """
-        try:
-            sc = self.spark.sparkContext
-            marker = sc._jvm.org.apache.hadoop.fs.Path(_join(self.path(zone, table), "_SUCCESS"))
-            return bool(marker.getFileSystem(sc._jsc.hadoopConfiguration()).exists(marker))
-        except Exception:
-            return False
+        return committed_path(self.spark, self.path(zone, table))
 
     def replace(self, df: DataFrame, zone: str, table: str,
                 partition_by: Iterable[str] | None = None) -> DataFrame:

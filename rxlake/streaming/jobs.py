@@ -81,9 +81,14 @@ def reduce_documents(batch: DataFrame) -> DataFrame:
     return catalogue.current_documents(batch)
 
 
+def merge_documents(rows: DataFrame) -> DataFrame:
+    """Merge rule for document changelogs: the winning revision per item."""
+    return catalogue.current_documents(rows.drop("batch_id"))
+
+
 def current_documents(spark: SparkSession, changelog: ChangelogTable) -> DataFrame:
     """The merged catalogue: the winning revision per item over all stored batches."""
-    return catalogue.current_documents(changelog.read(spark).drop("batch_id"))
+    return changelog.current(spark, merge_documents)
 
 
 def daily_visits_watermarked(visits: DataFrame, lateness: str = "3 days") -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from rxlake.operators import curate
 from rxlake.streaming import jobs as sj
 from rxlake.streaming import schemas
-from rxlake.streaming.changelog import ChangelogTable
+from rxlake.streaming.changelog import ChangelogTable, latest_per_key
 from tests.compare import data_dir
 
 
@@ -41,7 +41,7 @@ def test_curated_stream_resumes_without_loss_or_repeats(spark):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_changelog_replay_is_idempotent(spark):
+def test_changelog_replay_is_idempotent_and_compacts(spark):
     table = ChangelogTable(os.path.join(tempfile.mkdtemp(prefix="changelog-"), "t"))
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     table.write(first, 0)
@@ -52,6 +52,16 @@ def test_changelog_replay_is_idempotent(spark):
     assert got == {"a": 5, "b": 2}
     assert table.read(spark).count() == 3
 
+    assert table.compact(spark, latest_per_key(["k"])) == 1
+    assert table.newest_snapshot(spark) == 1 and table.read(spark).count() == 2
+    table.write(spark.createDataFrame([("b", 7), ("c", 1)], "k string, v int"), 2)
+    got = {r["k"]: r["v"] for r in table.latest(spark, ["k"]).collect()}
+    assert got == {"a": 5, "b": 7, "c": 1}
+    assert table.compact(spark, latest_per_key(["k"])) == 2
+    assert table.compact(spark, latest_per_key(["k"])) == 2  # nothing new: no new snapshot
+    assert {r["k"]: r["v"] for r in table.latest(spark, ["k"]).collect()} == got
+    assert table.read(spark).count() == 3
+
 
 def test_document_upsert_ignores_stale_revisions_and_replays(spark):
     work = tempfile.mkdtemp(prefix="docs-")
