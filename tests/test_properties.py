@@ -88,3 +88,25 @@ def test_corrected_shares_sum_to_100(spark, rx):
     report = growth.yoy_share(registry, visits, prescriptions, "specialty", options=growth.CORRECTED)
     for r in report.groupBy("month").agg(F.sum("share_cur").alias("s")).collect():
         assert r["s"] is None or abs(r["s"] - 100.0) < 1e-9
+
+
+def test_results_do_not_depend_on_partitioning(spark, lake_root):
+    from rxlake.plans import jobs
+    from tests.compare import data_dir, spark_rows
+
+    src = data_dir("odd")
+    chosen = [jobs.yoy_by_specialty, jobs.physician_score_per_record, jobs.prescriber_deciles,
+              jobs.monthly_activity, jobs.tenant_overlap]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([sorted(spark_rows(job(spark, src, lake_root)), key=str) for job in chosen])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for a, b in zip(*results):
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            assert all((u == v) or (isinstance(u, float) and abs(u - v) <= 1e-9 * max(1, abs(u)))
+                       for u, v in zip(x, y))
