@@ -194,3 +194,23 @@ def key_match_report(registry: DataFrame, visits: DataFrame, prescriptions: Data
                    for c in ("row_count", "exact", "normalised")])
 
     return one("visits", visits).unionByName(one("prescriptions", prescriptions))
+
+
+def visit_cadence(visits: DataFrame) -> DataFrame:
+    """Per visited physician: visits, distinct visit days, first and last day, median gap in days.
+
+    Visits are first reduced to distinct (physician, day) pairs, so the per-
+    physician window sorts at most one row per calendar day however many
+    visits a physician receives. The median gap is NULL with fewer than two days.
+    """
+    days = (visits.where(F.col("physician_id").isNotNull() & F.col("visit_date").isNotNull())
+            .groupBy("physician_id", "visit_date").agg(F.count(F.lit(1)).alias("n")))
+    previous = F.lag("visit_date").over(Window.partitionBy("physician_id").orderBy("visit_date"))
+    gaps = days.withColumn("gap", F.datediff(F.col("visit_date"), previous))
+    return gaps.groupBy("physician_id").agg(
+        F.sum("n").cast("long").alias("visits"),
+        F.count(F.lit(1)).alias("visit_days"),
+        F.min("visit_date").alias("first_visit"),
+        F.max("visit_date").alias("last_visit"),
+        F.median("gap").cast("double").alias("median_gap_days"),
+    )

@@ -118,3 +118,14 @@ FROM {table} f"""
 
 KEY_MATCH_REPORT_SQL = CURATED_CTES + _key_match("visits", "visits") + " UNION ALL " + _key_match(
     "prescriptions", "prescriptions")
+
+VISIT_CADENCE_SQL = CURATED_CTES + """,
+d AS (SELECT physician_id, visit_date, count(*) AS n FROM visits
+      WHERE physician_id IS NOT NULL AND visit_date IS NOT NULL GROUP BY ALL),
+g AS (SELECT *, date_diff('day', lag(visit_date) OVER (PARTITION BY physician_id ORDER BY visit_date),
+                          visit_date) AS gap FROM d)
+SELECT physician_id, CAST(sum(n) AS BIGINT) AS visits, count(*) AS visit_days,
+       min(visit_date) AS first_visit, max(visit_date) AS last_visit,
+       CAST(median(gap) AS DOUBLE) AS median_gap_days
+FROM g GROUP BY physician_id
+"""

@@ -294,6 +294,11 @@ def orphan_prescriptions(spark: SparkSession, source_dir: str, lake_root: str |
     return activity.orphan_prescriptions(ctx.registry(), ctx.prescriptions())
 
 
+def visit_cadence(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """How often each visited physician is seen: visit days and the median gap between them."""
+    return activity.visit_cadence(JobContext.of(spark, source_dir, lake_root).visits())
+
+
 def key_match_report(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Fact rows that miss the registry by key format, exactly and after normalisation."""
     return activity.key_match_report(*JobContext.of(spark, source_dir, lake_root).curated())
