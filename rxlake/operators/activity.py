@@ -214,3 +214,21 @@ def visit_cadence(visits: DataFrame) -> DataFrame:
         F.max("visit_date").alias("last_visit"),
         F.median("gap").cast("double").alias("median_gap_days"),
     )
+
+
+def class_share_by_state(registry: DataFrame, prescriptions: DataFrame) -> DataFrame:
+    """Monthly volume per address state and product class, and its share of the state's month.
+
+    A physician registered with several address states counts under each.
+    Prescriptions are reduced per physician, month and class before meeting
+    the (physician, state) pairs.
+    """
+    rx = (prescriptions.where(F.col("physician_id").isNotNull() & F.col("year").isNotNull()
+                              & F.col("month").isNotNull())
+          .groupBy("physician_id", "year", "month", "product_class")
+          .agg(F.sum("volume").alias("volume")))
+    monthly = (specialty_pairs(registry, "state").join(rx, "physician_id")
+               .groupBy("state", "year", "month", "product_class")
+               .agg(F.sum("volume").alias("volume")))
+    state_month = F.sum("volume").over(Window.partitionBy("state", "year", "month"))
+    return monthly.withColumn("share", ratio("volume", state_month) * 100)

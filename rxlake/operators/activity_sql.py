@@ -129,3 +129,12 @@ SELECT physician_id, CAST(sum(n) AS BIGINT) AS visits, count(*) AS visit_days,
        CAST(median(gap) AS DOUBLE) AS median_gap_days
 FROM g GROUP BY physician_id
 """
+
+CLASS_SHARE_BY_STATE_SQL = CURATED_CTES + """
+SELECT pr.state, p.year, p.month, p.product_class, sum(p.volume) AS volume,
+       sum(p.volume) / sum(sum(p.volume)) OVER (PARTITION BY pr.state, p.year, p.month) * 100 AS share
+FROM (SELECT DISTINCT physician_id, state FROM registry WHERE physician_id IS NOT NULL) pr
+JOIN prescriptions p ON pr.physician_id = p.physician_id
+WHERE p.year IS NOT NULL AND p.month IS NOT NULL
+GROUP BY pr.state, p.year, p.month, p.product_class
+"""

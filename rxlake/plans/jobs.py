@@ -242,6 +242,12 @@ def prescription_share_by_class(spark: SparkSession, source_dir: str,
     return activity.prescription_share_by_class(ctx.prescriptions())
 
 
+def class_share_by_state(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Monthly volume per address state and product class with its share of the state's month."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return activity.class_share_by_state(ctx.registry(), ctx.prescriptions())
+
+
 def specialty_class_mix(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """2023 volume per specialty and product class with the class's share in the specialty."""
     ctx = JobContext.of(spark, source_dir, lake_root)

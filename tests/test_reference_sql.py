@@ -43,6 +43,7 @@ CASES = [
     (jobs.physician_monthly_summary, activity_sql.PHYSICIAN_MONTHLY_SUMMARY_SQL),
     (jobs.prescription_share_by_class, activity_sql.PRESCRIPTION_SHARE_BY_CLASS_SQL),
     (jobs.specialty_class_mix, activity_sql.SPECIALTY_CLASS_MIX_SQL),
+    (jobs.class_share_by_state, activity_sql.CLASS_SHARE_BY_STATE_SQL),
     (jobs.visit_coverage_by_specialty, activity_sql.VISIT_COVERAGE_BY_SPECIALTY_SQL),
     (jobs.physician_rolling_volume, activity_sql.PHYSICIAN_ROLLING_VOLUME_SQL),
     (jobs.visit_effectiveness_by_tenant, activity_sql.VISIT_EFFECTIVENESS_BY_TENANT_SQL),
