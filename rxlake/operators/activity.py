@@ -232,3 +232,28 @@ def class_share_by_state(registry: DataFrame, prescriptions: DataFrame) -> DataF
                .agg(F.sum("volume").alias("volume")))
     state_month = F.sum("volume").over(Window.partitionBy("state", "year", "month"))
     return monthly.withColumn("share", ratio("volume", state_month) * 100)
+
+
+def visit_type_impact(visits: DataFrame, prescriptions: DataFrame, days: int = 30) -> DataFrame:
+    """Per visit type: visits, physicians, and prescription volume in the ``days`` after each visit.
+
+    A visit's follow-up volume is its physician's volume with ``rx_date`` in
+    (visit_date, visit_date + days]. The range join is done without pairing
+    visits with prescription rows: visits are reduced to distinct (physician,
+    day, type), expanded to their follow-up days, and equi-joined to daily
+    volumes, so the work per physician is bounded by calendar days.
+    """
+    v = (visits.where(F.col("physician_id").isNotNull() & F.col("visit_date").isNotNull())
+         .groupBy("physician_id", "visit_date", "visit_type").agg(F.count(F.lit(1)).alias("n")))
+    daily = (prescriptions.where(F.col("physician_id").isNotNull() & F.col("rx_date").isNotNull())
+             .groupBy("physician_id", F.col("rx_date").alias("day")).agg(F.sum("volume").alias("vol")))
+    follow = F.sequence(F.date_add("visit_date", 1), F.date_add("visit_date", days))
+    expanded = v.withColumn("day", F.explode(follow))
+    per_visit = (expanded.join(daily, ["physician_id", "day"], "left")
+                 .groupBy("physician_id", "visit_date", "visit_type", "n")
+                 .agg(F.coalesce(F.sum("vol"), F.lit(0.0)).alias("followup")))
+    return (per_visit.groupBy("visit_type")
+            .agg(F.sum("n").cast("long").alias("visits"),
+                 F.count_distinct("physician_id").alias("physicians"),
+                 F.sum(F.col("n") * F.col("followup")).alias("followup_volume"))
+            .withColumn("volume_per_visit", ratio("followup_volume", "visits")))

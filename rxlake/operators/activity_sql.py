@@ -138,3 +138,16 @@ JOIN prescriptions p ON pr.physician_id = p.physician_id
 WHERE p.year IS NOT NULL AND p.month IS NOT NULL
 GROUP BY pr.state, p.year, p.month, p.product_class
 """
+
+VISIT_TYPE_IMPACT_SQL = CURATED_CTES + """,
+v AS (SELECT physician_id, visit_date, visit_type, count(*) AS n FROM visits
+      WHERE physician_id IS NOT NULL AND visit_date IS NOT NULL GROUP BY ALL),
+f AS (SELECT v.*, (SELECT coalesce(sum(p.volume), 0.0) FROM prescriptions p
+                   WHERE p.physician_id = v.physician_id AND p.rx_date > v.visit_date
+                     AND p.rx_date <= v.visit_date + INTERVAL 30 DAY) AS followup
+      FROM v)
+SELECT visit_type, CAST(sum(n) AS BIGINT) AS visits, count(DISTINCT physician_id) AS physicians,
+       CAST(sum(n * followup) AS DOUBLE) AS followup_volume,
+       CAST(sum(n * followup) AS DOUBLE) / sum(n) AS volume_per_visit
+FROM f GROUP BY visit_type
+"""

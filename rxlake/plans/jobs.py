@@ -305,6 +305,12 @@ def visit_cadence(spark: SparkSession, source_dir: str, lake_root: str | None =
     return activity.visit_cadence(JobContext.of(spark, source_dir, lake_root).visits())
 
 
+def visit_type_impact(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Prescription volume in the 30 days after visits, per visit type."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return activity.visit_type_impact(ctx.visits(), ctx.prescriptions(), 30)
+
+
 def key_match_report(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Fact rows that miss the registry by key format, exactly and after normalisation."""
     return activity.key_match_report(*JobContext.of(spark, source_dir, lake_root).curated())

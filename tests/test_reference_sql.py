@@ -50,6 +50,7 @@ CASES = [
     (jobs.visit_arrival_lag, activity_sql.VISIT_ARRIVAL_LAG_SQL),
     (jobs.visit_resend_conflicts, activity_sql.VISIT_RESEND_CONFLICTS_SQL),
     (jobs.visit_cadence, activity_sql.VISIT_CADENCE_SQL),
+    (jobs.visit_type_impact, activity_sql.VISIT_TYPE_IMPACT_SQL),
     (jobs.orphan_prescriptions, activity_sql.ORPHAN_PRESCRIPTIONS_SQL),
     (jobs.key_match_report, activity_sql.KEY_MATCH_REPORT_SQL),
     (jobs.physician_golden_record, registry_sql.PHYSICIAN_GOLDEN_RECORD_SQL),
