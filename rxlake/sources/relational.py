@@ -7,7 +7,7 @@ give ``partition_column`` and its bounds for large tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,3 +64,20 @@ class JdbcTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format("jdbc").options(**self.options()).load()
+
+    def partitioned_by(self, spark: SparkSession, column: str, num_partitions: int) -> "JdbcTable":
+        """The same table read in ``num_partitions`` ranges of ``column``.
+
+        The bounds come from one ``min``/``max`` query that the database
+        answers itself; only those two numbers reach the driver. Rows outside
+        the bounds are still read (the first and last ranges are open).
+        """
+        probe = replace(self, table=f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi "
+                                    f"FROM {self.table}) bounds",
+                        partition_column=None, lower_bound=None, upper_bound=None,
+                        num_partitions=None)
+        row = probe.read(spark).first()
+        if row is None or row["lo"] is None:
+            return self
+        return replace(self, partition_column=column, lower_bound=int(row["lo"]),
+                       upper_bound=int(row["hi"]) + 1, num_partitions=num_partitions)

@@ -51,3 +51,13 @@ def test_lake_replace_keeps_column_order_with_partitions(spark, lake_root):
     assert lake.committed("curated", "t") and not lake.committed("curated", "missing")
     written2 = lake.replace(df.limit(1), "curated", "t", partition_by=["year", "month"])
     assert written2.count() == 1
+
+
+def test_bounds_probe_is_a_subquery_of_the_table():
+    from dataclasses import replace as dc_replace
+
+    # Made-up connection settings for the test.
+    table = JdbcTable("jdbc:postgresql://db.example:5432/catalog", "public.items")
+    probe = dc_replace(table, table="(SELECT MIN(item_id) AS lo, MAX(item_id) AS hi FROM public.items) bounds")
+    assert probe.options()["dbtable"].startswith("(SELECT MIN(item_id)")
+    assert "partitionColumn" not in probe.options()
