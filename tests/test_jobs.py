@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from rxlake.plans import jobs
-from rxlake.plans.context import RAW_TABLES
+from rxlake.plans.context import RAW_TABLES, JobContext
 from rxlake.sources.lake import Lake
 from tests.compare import data_dir
 
@@ -80,3 +80,31 @@ def test_schema_report_spells_nested_types(spark):
 def test_sql_over_zones_reaches_every_zone(spark):
     got = {r["zone"] for r in jobs.sql_over_zones(spark, data_dir("odd")).collect()}
     assert got == {"raw", "curated", "marts"}
+
+
+def test_zone_census_matches_direct_counts(spark, lake_root):
+    from pyspark.sql import functions as F
+
+    from rxlake.operators import growth
+    src = data_dir("odd")
+    got = {r["table_name"]: (r["row_count"], r["volume"])
+           for r in jobs.sql_over_zones(spark, src, lake_root).collect()}
+    ctx = JobContext.of(spark, src, lake_root)
+    raw = ctx.raw("rx_records").agg(F.count(F.lit(1)), F.sum("volume")).first()
+    cur = ctx.prescriptions().agg(F.count(F.lit(1)), F.sum("volume")).first()
+    y23 = ctx.prescriptions().where("year = 2023").agg(F.count(F.lit(1)), F.sum("volume")).first()
+    marts = growth.yoy_share(*ctx.curated(), "specialty", options=growth.ShareOptions(align_periods=True))
+    mrow = marts.agg(F.count(F.lit(1)), F.sum("volume_cur")).first()
+    for name, (n, v) in [("rx_records", raw), ("prescriptions", cur), ("prescriptions_2023", y23),
+                         ("yoy_by_specialty_aligned", mrow)]:
+        assert got[name][0] == n and abs(got[name][1] - v) <= 1e-6 * max(1.0, abs(v))
+
+
+def test_schema_report_is_the_stored_schema(spark):
+    rows = jobs.schema_report(spark, data_dir("odd")).collect()
+    ctx = JobContext.of(spark, data_dir("odd"))
+    for table in RAW_TABLES:
+        stored = ctx.raw(table).schema
+        mine = sorted((r["position"], r["column_name"], r["data_type"]) for r in rows
+                      if r["table_name"] == table)
+        assert mine == [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(stored.fields, 1)]
