@@ -93,3 +93,16 @@ CASES = [
 def test_matches_reference_sql_on_odd_rows(spark, lake_root, job, sql):
     source = data_dir("odd")
     assert_same(job(spark, source, lake_root), source, sql)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.prescriber_deciles, targeting_sql.PRESCRIBER_DECILES_SQL),
+    (jobs.physician_score, scoring_sql.PHYSICIAN_SCORE_SQL),
+    (jobs.similar_physicians, targeting_sql.SIMILAR_PHYSICIANS_SQL),
+], ids=["prescriber_deciles", "physician_score", "similar_physicians"])
+def test_same_rows_without_a_checkpoint_directory(spark, lake_root, monkeypatch, job, sql):
+    from rxlake.plans.context import JobContext
+
+    monkeypatch.setattr(JobContext, "checkpoint_dir", lambda self: None)
+    source = data_dir("odd")
+    assert_same(job(spark, source, lake_root), source, sql)
