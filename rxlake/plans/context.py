@@ -20,9 +20,13 @@ def report_schema(name: str, df: DataFrame) -> None:
 
 
 def report_preview(name: str, df: DataFrame, n: int = 12) -> None:
-    """Log the first ``n`` rows of an ordered result (a bounded top-n action)."""
-    rows = df.limit(n).collect()
-    log.info("%s preview:\n%s", name, "\n".join(str(tuple(r)) for r in rows))
+    """Log the first ``n`` rows of an ordered result (a bounded top-n action).
+
+    The rows are fetched only when INFO logging is on, where they are seen.
+    """
+    if log.isEnabledFor(logging.INFO):
+        rows = df.limit(n).collect()
+        log.info("%s preview:\n%s", name, "\n".join(str(tuple(r)) for r in rows))
 
 
 # Raw tables a source folder delivers, by the name landing systems give them.

@@ -108,3 +108,12 @@ def test_schema_report_is_the_stored_schema(spark):
         mine = sorted((r["position"], r["column_name"], r["data_type"]) for r in rows
                       if r["table_name"] == table)
         assert mine == [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(stored.fields, 1)]
+
+
+def test_reports_log_a_twelve_row_preview(spark, lake_root, caplog):
+    import logging
+
+    with caplog.at_level(logging.INFO, logger="rxlake"):
+        jobs.yoy_by_state(spark, data_dir("odd"), lake_root)
+    previews = [r.getMessage() for r in caplog.records if "preview" in r.getMessage()]
+    assert previews and len(previews[0].splitlines()) == 13
