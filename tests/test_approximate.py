@@ -80,3 +80,25 @@ def test_segment_profile_accounts_for_every_physician(spark, lake_root):
     for r in profile:
         assert 0.0 <= r["visited_share"] <= 1.0
         assert 1 <= len(r["top_classes"]) <= 3
+
+
+def test_segments_are_tighter_than_the_whole_population(spark, lake_root):
+    from rxlake.operators.segments import mix_features
+    from rxlake.operators.targeting import class_volumes
+
+    src = data_dir("odd")
+    segments = jobs.physician_clusters(spark, src, lake_root, k=4)
+    feats, names = mix_features(class_volumes(JobContext.of(spark, src, lake_root).prescriptions(),
+                                              "2023-08-24"))
+    cols = names + ["log_volume"]
+    rows = feats.join(segments.select("physician_id", "segment"), "physician_id").collect()
+
+    def spread(group):
+        means = [sum(r[c] for r in group) / len(group) for c in cols]
+        return sum(sum((r[c] - m) ** 2 for c, m in zip(cols, means)) for r in group)
+
+    by_segment = {}
+    for r in rows:
+        by_segment.setdefault(r["segment"], []).append(r)
+    within = sum(spread(g) for g in by_segment.values())
+    assert within < spread(rows)
