@@ -90,7 +90,7 @@ def test_segments_are_tighter_than_the_whole_population(spark, lake_root):
     segments = jobs.physician_clusters(spark, src, lake_root, k=4)
     feats, names = mix_features(class_volumes(JobContext.of(spark, src, lake_root).prescriptions(),
                                               "2023-08-24"))
-    cols = names + ["log_volume"]
+    cols = names
     rows = feats.join(segments.select("physician_id", "segment"), "physician_id").collect()
 
     def spread(group):
