@@ -54,11 +54,12 @@ def stream_monthly_volume_by_specialty(spark: SparkSession, source_dir: str,
                                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Running monthly volume per specialty, published per batch into a changelog table."""
     ctx = JobContext.of(spark, source_dir, lake_root)
-    changelog = ChangelogTable(ctx.lake.path("marts", "monthly_volume_by_specialty_changes"))
     raw = sj.landing_stream(spark, source_dir, "rx_records*.parquet", schemas.RAW_PRESCRIPTIONS,
                             max_files_per_trigger)
     totals = sj.monthly_volume_by_specialty(sj.curate_prescriptions_stream(raw),
                                             activity.specialty_pairs(ctx.registry()))
+    changelog = ChangelogTable(ctx.lake.path("marts", "monthly_volume_by_specialty_changes"),
+                               totals.schema)
     _run(sj.upsert_changes(totals, changelog,
                            ctx.lake.checkpoint_location("stream_monthly_volume_by_specialty")))
     keys = ["specialty", "year", "month"]
@@ -71,10 +72,11 @@ def stream_daily_task_status(spark: SparkSession, source_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Running status per workflow task and day, published per batch into a changelog table."""
     ctx = JobContext.of(spark, source_dir, lake_root)
-    changelog = ChangelogTable(ctx.lake.path("marts", "daily_task_status_changes"))
     runs = sj.landing_stream(spark, source_dir, "task_runs*.parquet", schemas.TASK_RUNS,
                             max_files_per_trigger)
-    _run(sj.upsert_changes(sj.daily_task_counts(runs), changelog,
+    counts = sj.daily_task_counts(runs)
+    changelog = ChangelogTable(ctx.lake.path("marts", "daily_task_status_changes"), counts.schema)
+    _run(sj.upsert_changes(counts, changelog,
                            ctx.lake.checkpoint_location("stream_daily_task_status")))
     keys = ["dag_id", "task_id", "day"]
     changelog.compact(spark, latest_per_key(keys))
@@ -95,7 +97,8 @@ def stream_item_documents_upsert(spark: SparkSession, source_dir: str,
     never reads itself.
     """
     ctx = JobContext.of(spark, source_dir, lake_root)
-    changelog = ChangelogTable(ctx.lake.path("curated", "item_documents_changes"))
+    changelog = ChangelogTable(ctx.lake.path("curated", "item_documents_changes"),
+                               schemas.ITEM_DOCUMENTS)
     docs = sj.landing_stream(spark, source_dir, "item_documents*.parquet", schemas.ITEM_DOCUMENTS,
                             max_files_per_trigger)
     _run(sj.upsert_changes(docs, changelog,

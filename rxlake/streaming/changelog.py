@@ -20,6 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rxlake.sources.lake import child_folders, committed_path
 
@@ -38,10 +39,15 @@ def latest_per_key(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
 
 
 class ChangelogTable:
-    """Per-batch change partitions and compacted snapshots under ``path``."""
+    """Per-batch change partitions and compacted snapshots under ``path``.
 
-    def __init__(self, path: str):
+    ``schema`` (the rows' columns, without ``batch_id``) lets an empty
+    changelog, one no batch has written to yet, read as an empty table.
+    """
+
+    def __init__(self, path: str, schema: StructType | None = None):
         self.path = path.rstrip("/")
+        self.schema = schema
         self.changes_path = posixpath.join(self.path, "changes")
         self.snapshots_path = posixpath.join(self.path, "snapshots")
 
@@ -63,9 +69,15 @@ class ChangelogTable:
                 and committed_path(spark, posixpath.join(self.snapshots_path, name))]
         return max(done) if done else None
 
+    def _changes(self, spark: SparkSession) -> DataFrame:
+        if self.schema is not None and not committed_path(spark, self.changes_path):
+            fields = [*self.schema.fields, StructField(BATCH_COLUMN, LongType())]
+            return spark.createDataFrame([], StructType(fields))
+        return spark.read.parquet(self.changes_path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Rows to merge: the newest snapshot (as of its batch) and every later change."""
-        changes = spark.read.parquet(self.changes_path)
+        changes = self._changes(spark)
         upto = self.newest_snapshot(spark)
         if upto is None:
             return changes
@@ -87,7 +99,7 @@ class ChangelogTable:
         A new folder is written each time and nothing is removed, so a stop
         part-way leaves an uncommitted folder that readers ignore.
         """
-        upto = spark.read.parquet(self.changes_path).agg(F.max(BATCH_COLUMN)).first()[0]
+        upto = self._changes(spark).agg(F.max(BATCH_COLUMN)).first()[0]
         if upto is None or upto == self.newest_snapshot(spark):
             return upto
         merged = merge(self.read(spark).where(F.col(BATCH_COLUMN) <= upto))
