@@ -70,7 +70,10 @@ class ChangelogTable:
         return max(done) if done else None
 
     def _changes(self, spark: SparkSession) -> DataFrame:
-        if self.schema is not None and not committed_path(spark, self.changes_path):
+        # Batch folders appear only when a batch's write commits (dynamic
+        # partition overwrite moves them into place), so none means no change yet.
+        written = [n for n in child_folders(spark, self.changes_path) if n.startswith(f"{BATCH_COLUMN}=")]
+        if self.schema is not None and not written:
             fields = [*self.schema.fields, StructField(BATCH_COLUMN, LongType())]
             return spark.createDataFrame([], StructType(fields))
         return spark.read.parquet(self.changes_path)
