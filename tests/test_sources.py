@@ -53,11 +53,18 @@ def test_lake_replace_keeps_column_order_with_partitions(spark, lake_root):
     assert written2.count() == 1
 
 
-def test_bounds_probe_is_a_subquery_of_the_table():
-    from dataclasses import replace as dc_replace
-
-    # Made-up connection settings for the test.
+def test_partitioned_read_takes_its_bounds_from_the_source(spark, monkeypatch):
+    # Made-up connection settings; the database's answer to the bounds query is stubbed.
     table = JdbcTable("jdbc:postgresql://db.example:5432/catalog", "public.items")
-    probe = dc_replace(table, table="(SELECT MIN(item_id) AS lo, MAX(item_id) AS hi FROM public.items) bounds")
-    assert probe.options()["dbtable"].startswith("(SELECT MIN(item_id)")
-    assert "partitionColumn" not in probe.options()
+    asked = []
+
+    def fake_read(self, session):
+        asked.append(self.options()["dbtable"])
+        return session.createDataFrame([(3, 998)], "lo bigint, hi bigint")
+
+    monkeypatch.setattr(JdbcTable, "read", fake_read)
+    ranged = table.partitioned_by(spark, "item_id", 8)
+    assert asked == ["(SELECT MIN(item_id) AS lo, MAX(item_id) AS hi FROM public.items) bounds"]
+    opts = ranged.options()
+    assert (opts["dbtable"], opts["partitionColumn"], opts["lowerBound"], opts["upperBound"],
+            opts["numPartitions"]) == ("public.items", "item_id", "3", "999", "8")
