@@ -17,7 +17,7 @@ from rxlake.llm.common import Scorer, bounded_sample, map_texts, quoted
 SAMPLE_DOCUMENTS = 8_000
 MODEL_WORDS = 60_000
 LONGEST_GRAM = 5
-# Unseen words whose scores a task remembers.
+# Words whose scores a task remembers.
 REMEMBERED = 200_000
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -30,11 +30,12 @@ def _has_letter(word: str) -> bool:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies by language: of whole words, and of n-grams by their length."""
+    """Rows of `table`, with a log frequency per language, of known words and n-grams."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    grams: dict[str, int]
+    table: np.ndarray
 
 
 def grams(word: str, n: int) -> list[str]:
@@ -43,25 +44,26 @@ def grams(word: str, n: int) -> list[str]:
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
 
-def _log_frequencies(keys: list[str], columns: list[int], counts: list[int], n: int):
-    """Smoothed log frequencies per language of each distinct key."""
-    rows = {key: i for i, key in enumerate(dict.fromkeys(keys))}
-    table = np.full((len(rows), n), 0.5)
-    np.add.at(table, ([rows[k] for k in keys], columns), counts)
-    return dict(zip(rows, np.log(table / table.sum(axis=0)).astype(np.float32), strict=True))
-
-
 def build_model(rows: list[tuple[str, str, int]]) -> LanguageModel:
-    """A model from (language, word, count) rows."""
+    """A model from (language, word, count) rows, smoothed within words and each n-gram length."""
     languages = sorted({lang for lang, _, _ in rows})
     column = {lang: i for i, lang in enumerate(languages)}
-    found: dict[str, np.ndarray] = {}
-    for length in range(1, LONGEST_GRAM + 1):
-        flat = [(g, column[lang], n) for lang, word, n in rows for g in grams(word, length)]
-        if flat:
-            found |= _log_frequencies(*map(list, zip(*flat, strict=True)), len(languages))
-    words = [[w for _, w, _ in rows], [column[x] for x, _, _ in rows], [n for _, _, n in rows]]
-    return LanguageModel(languages, _log_frequencies(*words, len(languages)) if rows else {}, found)
+    known: list[dict[str, int]] = [{}, {}]
+    tables = [np.zeros((0, len(languages)), np.float32)]
+    for length in range(LONGEST_GRAM + 1):
+        keys, columns, counts = [], [], []
+        for lang, word, n in rows:
+            parts = grams(word, length) if length else [word]
+            keys += parts
+            columns += [column[lang]] * len(parts)
+            counts += [n] * len(parts)
+        place = {key: i for i, key in enumerate(dict.fromkeys(keys))}
+        table = np.full((len(place), len(languages)), 0.5)
+        np.add.at(table, ([place[k] for k in keys], columns), counts)
+        start = sum(map(len, tables))
+        known[length > 0].update((key, start + i) for key, i in place.items())
+        tables.append(np.log(table / table.sum(axis=0)).astype(np.float32))
+    return LanguageModel(languages, *known, np.concatenate(tables))
 
 
 def fit(
@@ -94,28 +96,32 @@ def fit(
 
 
 class _Scores(dict):
-    """Word scores that are worked out on first use for words the model has not seen."""
+    """Scores of the words met so far; each is worked out on first use."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__(model.words)
-        self.model, self.seen = model, len(model.words)
+        super().__init__()
+        self.model = model
 
     def __missing__(self, word: str) -> np.ndarray:
-        score = unseen_word(word, self.model)
-        if len(self) > self.seen + REMEMBERED:
+        score = word_score(word, self.model)
+        if len(self) >= REMEMBERED:
             self.clear()
-            self.update(self.model.words)
         if len(word) < 64:
             self[word] = score
         return score
 
 
-def unseen_word(word: str, model: LanguageModel) -> np.ndarray:
-    """Mean log frequency of the longest known n-grams; of no weight when none is known."""
+def word_score(word: str, model: LanguageModel) -> np.ndarray:
+    """Log frequency per language of a known word, else the mean over its longest known n-grams.
+
+    A word without any known n-gram has no weight.
+    """
+    if (row := model.words.get(word)) is not None:
+        return model.table[row]
     for n in range(LONGEST_GRAM, 0, -1):
-        known = [model.grams[g] for g in grams(word, n) if g in model.grams]
-        if known:
-            return np.mean(known, axis=0)
+        rows = [model.grams[g] for g in grams(word, n) if g in model.grams]
+        if rows:
+            return model.table[rows].mean(axis=0)
     return np.zeros(len(model.languages), dtype=np.float32)
 
 
