@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.llm import bpe, decontamination, extraction, language, token_counts
+from rxlake.llm import (
+    bpe,
+    decontamination,
+    extraction,
+    fingerprints,
+    language,
+    secrets,
+    token_counts,
+)
 from rxlake.llm.common import remainder
 
 TOKEN_LIMIT = 512
@@ -68,3 +76,36 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = table(spark, source_dir, "pages")
     found = extraction.extract(pages, keep=["page_id", "url"])
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: how many credentials of each plain kind it holds, and where all of them are."""
+    found = secrets.find_secrets(table(spark, source_dir, "documents"))
+    kinds = [
+        F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+        for kind in secrets.BASE_KINDS
+    ]
+    base = F.filter("spans", lambda s: s.kind.isin(*secrets.BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *kinds,
+        sha256(secrets.spans_text(base)).alias("base_sha256"),
+        secrets.spans_text(F.col("spans")).alias("spans"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its fingerprint beside those of its edited text and of the next document."""
+    found = fingerprints.compare_with_edits(table(spark, source_dir, "documents"))
+    text = lambda c: F.array_join(
+        F.transform(fingerprints.hashes(F.col(c)), lambda h: F.lpad(F.hex(h), 8, "0")), ""
+    )
+    return found.select(
+        "doc_id",
+        "n_chars",
+        sha256(F.col("edited")).alias("edited_sha256"),
+        text("fingerprint").alias("fingerprint"),
+        text("edited_fingerprint").alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
