@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -101,6 +102,26 @@ def bounded_sample(df: DataFrame, id_col: str, rows: int) -> DataFrame:
     return df.filter(part < int(1_000_000 * rows / total))
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors share.
+
+    A session without one gets a temporary folder, which only a local master can use.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = context.getConf().get("spark.checkpoint.dir")
+        if not folder and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder, so that later steps reread it."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """A vocabulary file's bytes, from `folder` or the folder named by TOKENIZER_DIR."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()

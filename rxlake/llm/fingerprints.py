@@ -5,6 +5,8 @@ Only DataFrame functions run here.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -95,7 +97,8 @@ def compare_with_edits(
     cuts = ids.agg(F.percentile_approx("id", shares, 100 * slices)).first()[0] if shares else []
     firsts = sorted({least, *cuts}) if count else [0]
 
-    starts = F.lit(firsts)
+    # One constant, however many slices there are.
+    starts = F.from_json(F.lit(json.dumps(firsts)), f"array<{dict(docs.dtypes)['id']}>")
     order = F.coalesce("id", F.lit(firsts[0]))
     # Binary search for the last slice that starts at or before the id.
     steps = [1 << b for b in reversed(range(len(firsts).bit_length()))]

@@ -14,6 +14,7 @@ from rxlake.llm.hashing import word_bounds, word_hashes
 SAMPLE_DOCUMENTS = 6_000
 SAMPLE_CHARS = 20_000
 STEPS = 250
+THRESHOLD = 0.3
 
 _CLASSES = {
     "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",

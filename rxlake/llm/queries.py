@@ -10,9 +10,12 @@ from rxlake.llm import (
     decontamination,
     extraction,
     fingerprints,
+    jaccard,
     language,
+    quality,
     secrets,
     token_counts,
+    toxicity,
 )
 from rxlake.llm.common import remainder
 
@@ -109,3 +112,41 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its number of 4-word shingles and the group of near copies it belongs to."""
+    documents = table(spark, source_dir, "documents")
+    found = jaccard.group_similar(documents, size=4, percent=85)
+    return found.withColumnRenamed("n_ngrams", "n_shingles")
+
+
+def _labelled(spark: SparkSession, source_dir: str, held_out: Column) -> DataFrame:
+    documents = table(spark, source_dir, "documents").select("doc_id", "text")
+    return documents.filter(~held_out).join(table(spark, source_dir, "labels"), "doc_id")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: the probability of good quality; a fifth is never learned from."""
+    held_out = remainder("doc_id", 5) == 0
+    model = quality.fit(_labelled(spark, source_dir, held_out))
+    found = quality.judge(table(spark, source_dir, "documents"), model, keep=["doc_id"])
+    return found.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: the probability that it is toxic; a quarter is never learned from."""
+    held_out = remainder("doc_id", 4) == 2
+    network = toxicity.fit(_labelled(spark, source_dir, held_out))
+    found = toxicity.judge(table(spark, source_dir, "documents"), network, keep=["doc_id"])
+    return found.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
