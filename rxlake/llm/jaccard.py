@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -25,6 +25,9 @@ CELL_NGRAMS = 2_000_000
 # sets the order in which n-grams are tried.
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_CHARS = 20_000
+# Prefixes are longer by this share of the set, so that similar sets have many n-grams in common
+# there and sets that share a short passage only are told apart early.
+SHARED_PERCENT = 5
 # Slots of the filter that tells which texts take part in a cell.
 FILTER_WORDS = 1 << 17
 
@@ -90,9 +93,14 @@ def set_digest(ngrams: np.ndarray) -> int:
     return int(mix(both * np.uint64([1, _STEP])).sum().view(np.int64))
 
 
+def shared_least(n: int | Column) -> int | Column:
+    """N-grams that the prefixes of two similar sets share at least, by the size of the smaller."""
+    return n * SHARED_PERCENT // 100 + 1 if isinstance(n, int) else F.floor(n * SHARED_PERCENT / 100) + 1
+
+
 def prefix_length(n: int, percent: int) -> int:
-    """How many of a set's first n-grams include one of any set similar enough to it."""
-    return n - -(-n * percent // 100) + 1
+    """How many of a set's first n-grams include `shared_least` of any set similar to it."""
+    return min(n, n - -(-n * percent // 100) + shared_least(n))
 
 
 def _summaries(rarity: Rarity, size: int, percent: int):
@@ -184,17 +192,24 @@ def summarise(
     return settle(made)
 
 
-def shared_prefixes(sets: DataFrame) -> DataFrame:
-    """(pivot, digest): sets that share a rare n-gram, under the smallest digest that has it."""
+def shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """(pivot, digest, id, ngrams): sets that share rare n-grams, under the smallest digest of each.
+
+    A set stays only if its prefix shares as many n-grams with others as one similar set requires.
+    """
     entries = sets.select("digest", F.explode("prefix").alias("ngram"))
     same = Window.partitionBy("ngram")
-    return (
+    shared = (
         entries.withColumn("pivot", F.min("digest").over(same))
         .withColumn("other", F.max("digest").over(same))
         .filter("pivot < other")
-        .select("pivot", "digest")
-        .distinct()
     )
+    groups = settle(shared.groupBy("digest", "pivot").agg(F.count("*").alias("shared")))
+    totals = groups.groupBy("digest").agg(F.sum("shared").alias("shared"))
+    smaller = F.ceil(F.col("ngrams") * percent / 100)
+    able = totals.join(sets.select("digest", "id", "ngrams"), "digest")
+    able = able.filter(F.col("shared") >= shared_least(smaller)).drop("shared")
+    return groups.select("digest", "pivot").join(able, "digest")
 
 
 def cells(members: DataFrame) -> DataFrame:
@@ -310,9 +325,8 @@ def group_similar(
     """
     texts = summarise(documents, size, percent, id_col, text_col)
     sets = texts.filter("digest is not null").groupBy("digest")
-    sets = settle(sets.agg(*[F.min(c).alias(c) for c in ("id", "ngrams")], F.first("prefix").alias("prefix")))
-    members = shared_prefixes(sets)
-    members = settle(members.join(sets.select("digest", "id", "ngrams"), "digest"))
+    sets = sets.agg(*[F.min(c).alias(c) for c in ("id", "ngrams")], F.first("prefix").alias("prefix"))
+    members = settle(shared_prefixes(sets, percent))
     wanted = members_filter(members.select("id").distinct())
     found = links(members, sets_of(documents, wanted, size, id_col, text_col), percent)
     roots = components(found)
