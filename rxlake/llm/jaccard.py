@@ -95,7 +95,8 @@ def set_digest(ngrams: np.ndarray) -> int:
 
 def shared_least(n: int | Column) -> int | Column:
     """N-grams that the prefixes of two similar sets share at least, by the size of the smaller."""
-    return n * SHARED_PERCENT // 100 + 1 if isinstance(n, int) else F.floor(n * SHARED_PERCENT / 100) + 1
+    share = n * SHARED_PERCENT
+    return share // 100 + 1 if isinstance(n, int) else F.floor(share / 100) + 1
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -205,11 +206,16 @@ def shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
         .filter("pivot < other")
     )
     groups = settle(shared.groupBy("digest", "pivot").agg(F.count("*").alias("shared")))
-    totals = groups.groupBy("digest").agg(F.sum("shared").alias("shared"))
+    totals = groups.groupBy("digest").agg(
+        F.sum("shared").alias("all"), F.count("*").alias("pivots")
+    )
     smaller = F.ceil(F.col("ngrams") * percent / 100)
     able = totals.join(sets.select("digest", "id", "ngrams"), "digest")
-    able = able.filter(F.col("shared") >= shared_least(smaller)).drop("shared")
-    return groups.select("digest", "pivot").join(able, "digest")
+    able = able.withColumn("least", shared_least(smaller)).filter(F.col("all") >= F.col("least"))
+    # What two similar sets share lies under at most as many pivots as either has, so that one
+    # pivot holds at least an even part of it for both.
+    enough = F.col("shared") * F.col("pivots") >= F.col("least")
+    return groups.join(able, "digest").filter(enough).select("pivot", "digest", "id", "ngrams")
 
 
 def cells(members: DataFrame) -> DataFrame:
