@@ -90,9 +90,11 @@ def parse_records(c: str | Column) -> Column:
 
     Arrays keep their order, a lone object becomes a one-element array, missing
     fields are NULL, extra fields are ignored and scalars become their text;
-    NULL, empty or malformed text gives NULL.
+    NULL, empty or malformed text gives NULL, and so does text after the value.
     """
-    return F.from_json(_col(c), RECORD_LIST)
+    # The parser stops after the first value; inside brackets it has to read on.
+    values = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), "array<string>")
+    return F.when(F.size(values) == 1, F.from_json(_col(c), RECORD_LIST))
 
 
 def weight_class(weight: str | Column = "weight", threshold: int = 1000) -> Column:

@@ -24,14 +24,13 @@ def golden_record(registry: DataFrame, columns: list[str] | None = None) -> Data
     Records without a parsable registration date come last; ties go to the
     smallest ``prof_id``, then to the record itself (repeats are identical).
     Adds ``records``, the key's row count. ``columns`` limits the output to
-    ``physician_id`` plus those columns, so the scan reads only what is used.
+    ``physician_id`` plus those columns; the record chosen is the same for any list.
     """
     keep = REGISTRY_COLUMNS if columns is None else ["physician_id", *columns]
-    carried = REGISTRY_COLUMNS if columns is None else list(dict.fromkeys(keep))
     preference = F.struct(
         strict_date("registered_on").alias("registered"),
         (-F.col("prof_id")).alias("neg_prof_id"),
-        F.struct(*carried).alias("record"),
+        F.struct(*REGISTRY_COLUMNS).alias("record"),
     )
     return (registry.where(F.col("physician_id").isNotNull())
             .groupBy("physician_id")

@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-import logging
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxlake.functions.columns import year_text_filter
 from rxlake.operators import curate
-from rxlake.sources.lake import Lake, default_lake_root, read_source_table
-
-log = logging.getLogger("rxlake")
+from rxlake.sources.lake import Lake, default_lake_root, files_tag, read_source_table
 
 
 def report_schema(name: str, df: DataFrame) -> None:
-    """Log a written table's columns and types, as every job reports them."""
-    log.info("%s schema: %s", name, df.schema.simpleString())
+    """Show a written table's columns and types, as every job reports them."""
+    print(f"{name} schema: {df.schema.simpleString()}", file=sys.stderr)
 
 
 def report_preview(name: str, df: DataFrame, n: int = 12) -> None:
-    """Log the first ``n`` rows of an ordered result (a bounded top-n action).
-
-    The rows are fetched only when INFO logging is on, where they are seen.
-    """
-    if log.isEnabledFor(logging.INFO):
-        rows = df.limit(n).collect()
-        log.info("%s preview:\n%s", name, "\n".join(str(tuple(r)) for r in rows))
+    """Show the first ``n`` rows of an ordered result (a bounded top-n action)."""
+    rows = df.limit(n).collect()
+    print(f"{name} preview:", *(tuple(r) for r in rows), sep="\n", file=sys.stderr)
 
 
 # Raw tables a source folder delivers, by the name landing systems give them.
@@ -52,33 +47,42 @@ class JobContext:
     def raw(self, name: str) -> DataFrame:
         return read_source_table(self.spark, self.source_dir, name)
 
-    # Curated inputs. When the lake holds a committed curated table it is
-    # read from there: visits and prescriptions are partitioned by year and
-    # month, so period filters prune whole folders. Otherwise the curation is
-    # applied to the raw table on the fly; it is narrow, so it fuses into the
-    # consumer's scan stage instead of costing a pass.
-    def _curated(self, table: str, inline: DataFrame) -> DataFrame:
-        if self.lake.committed("curated", table):
-            return self.lake.read("curated", table, inline.schema)
+    def source_tag(self, name: str) -> str:
+        """The tag of a raw table's files as they are now."""
+        return files_tag(self.spark, f"{self.source_dir.rstrip('/')}/{name}.parquet")
+
+    # Curated inputs. A stored curated table is read when it was made from the
+    # raw files as they are now: visits and prescriptions are partitioned by
+    # year and month, so period filters prune whole folders. Otherwise the
+    # curation is applied to the raw table on the fly; it is narrow, so it fuses
+    # into the consumer's scan stage instead of costing a pass. Both ways give
+    # the same rows.
+    def _curated(self, table: str, raw: str, inline: DataFrame) -> DataFrame:
+        if path := self.lake.snapshot("curated", table, self.source_tag(raw)):
+            return self.spark.read.schema(inline.schema).parquet(path).select(*inline.columns)
         return inline
 
     def registry(self) -> DataFrame:
-        return self._curated("registry", curate.curate_registry(self.raw("physician_registry")))
+        inline = curate.curate_registry(self.raw("physician_registry"))
+        return self._curated("registry", "physician_registry", inline)
+
+    # ``years`` (first, last) tells which periods the caller will keep. On the
+    # fly, the raw text is pre-filtered with a pushable string range; a stored
+    # table is read only in the folders of those years and of unknown years (the
+    # caller still filters).
+    def _facts(self, table: str, raw: str, date: str, curated, years) -> DataFrame:
+        rows = self.raw(raw)
+        if not years:
+            return self._curated(table, raw, curated(rows))
+        facts = self._curated(table, raw, curated(rows.where(year_text_filter(date, *years))))
+        return facts.where(F.col("year").isNull() | F.col("year").between(*years))
 
-    # ``years`` (first, last) tells which periods the caller will keep; when
-    # curating on the fly, the raw text is pre-filtered with a pushable string
-    # range that keeps every row of those years (the caller still filters).
     def visits(self, years: tuple[int, int] | None = None) -> DataFrame:
-        raw = self.raw("field_visits")
-        if years:
-            raw = raw.where(year_text_filter("visited_at", *years))
-        return self._curated("visits", curate.curate_visits(raw))
+        return self._facts("visits", "field_visits", "visited_at", curate.curate_visits, years)
 
     def prescriptions(self, years: tuple[int, int] | None = None) -> DataFrame:
-        raw = self.raw("rx_records")
-        if years:
-            raw = raw.where(year_text_filter("prescribed_at", *years))
-        return self._curated("prescriptions", curate.curate_prescriptions(raw))
+        return self._facts("prescriptions", "rx_records", "prescribed_at",
+                           curate.curate_prescriptions, years)
 
     def curated(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.registry(), self.visits(), self.prescriptions()

@@ -39,8 +39,9 @@ CURATED_PARTITIONS = ("year", "month")
 def curate_registry(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Curate the raw registry into ``curated/registry``."""
     ctx = JobContext.of(spark, source_dir, lake_root)
+    tag = ctx.source_tag("physician_registry")
     written = ctx.lake.replace(curate.curate_registry(ctx.raw("physician_registry")),
-                               "curated", "registry")
+                               "curated", "registry", source=tag)
     report_schema("curate_registry", written)
     return written
 
@@ -48,16 +49,19 @@ def curate_registry(spark: SparkSession, source_dir: str, lake_root: str | None
 def curate_visits(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Curate raw visits into ``curated/visits``, partitioned by year and month."""
     ctx = JobContext.of(spark, source_dir, lake_root)
+    tag = ctx.source_tag("field_visits")
     return ctx.lake.replace(curate.curate_visits(ctx.raw("field_visits")), "curated", "visits",
-                            partition_by=CURATED_PARTITIONS)
+                            partition_by=CURATED_PARTITIONS, source=tag)
 
 
 def curate_prescriptions(spark: SparkSession, source_dir: str,
                          lake_root: str | None = None) -> DataFrame:
     """Curate raw prescription rows into ``curated/prescriptions``, partitioned by year and month."""
     ctx = JobContext.of(spark, source_dir, lake_root)
+    tag = ctx.source_tag("rx_records")
     return ctx.lake.replace(curate.curate_prescriptions(ctx.raw("rx_records")), "curated",
-                            "prescriptions", partition_by=CURATED_PARTITIONS)
+                            "prescriptions", partition_by=CURATED_PARTITIONS,
+                            source=tag)
 
 
 def quarantine_visits(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -195,15 +199,9 @@ def physician_score_corrected(spark: SparkSession, source_dir: str,
 
 def score_preview_top12(spark: SparkSession, source_dir: str,
                         lake_root: str | None = None) -> DataFrame:
-    """The twelve best-scoring rows of the physician score, numbered.
-
-    Reads the stored score when its last write committed; otherwise scores first.
-    """
+    """The twelve best-scoring rows of the physician score, numbered."""
     ctx = JobContext.of(spark, source_dir, lake_root)
-    if ctx.lake.committed("marts", "physician_score"):
-        scores = ctx.lake.read("marts", "physician_score")
-    else:
-        scores = scoring.score_records(ctx.reuse(scoring.score_base(*ctx.curated())))
+    scores = scoring.score_records(ctx.reuse(scoring.score_base(*ctx.curated())))
     return scoring.score_preview(scores, 12)
 
 
@@ -638,7 +636,11 @@ SELECT 'marts', 'yoy_by_specialty_aligned', count(*), sum(volume_cur) FROM marts
 
 
 def zone_views(ctx: JobContext) -> dict[str, DataFrame]:
-    """Every zone table under a SQL name: ``raw_<table>``, ``curated_<table>``, ``marts_<table>``."""
+    """Every zone table under a SQL name: ``raw_<table>``, ``curated_<table>``, ``marts_<table>``.
+
+    Tables stored in the lake are read as stored. The core tables and reports
+    are worked out when the lake does not hold them yet.
+    """
     reg, visits, rx = ctx.curated()
     views = {f"raw_{name}": ctx.raw(name) for name in RAW_TABLES}
     views.update({
@@ -652,6 +654,10 @@ def zone_views(ctx: JobContext) -> dict[str, DataFrame]:
             reg, visits, rx, "specialty", options=growth.ShareOptions(align_periods=True)),
         "marts_physician_score": scoring.physician_score(reg, visits, rx),
     })
+    for zone, table in ctx.lake.tables():
+        # The raw and curated tables above are already read as stored, if that is up to date.
+        if zone == "marts" or f"{zone}_{table}" not in views:
+            views[f"{zone}_{table}"] = ctx.lake.read(zone, table)
     return views
 
 

@@ -2,7 +2,8 @@
 
 A table is addressed as ``<root>/<zone>/<table>``; the zones are ``raw`` (landed
 as received), ``curated`` (cleaned) and ``marts`` (reports). Every write
-replaces the whole table, so a rerun after a stop yields the same snapshot.
+makes a new snapshot of the whole table, and readers take the newest finished
+one. Older snapshots stay until an operator removes them.
 Object-store settings (endpoint, keys, path-style access) belong in the
 session's ``spark.hadoop.fs.*`` configuration, supplied by the caller.
 """
@@ -11,12 +12,15 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
-from collections.abc import Iterable, Mapping
+import time
+from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 ZONES = ("raw", "curated", "marts")
+SNAPSHOTS = "snapshots"
 
 
 def _join(root: str, *parts: str) -> str:
@@ -30,26 +34,27 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_path(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder holds a finished write (its commit marker exists).
-
-    Sessions without a local JVM gateway (remote clients) report False.
-    """
-    try:
-        marker, fs = _fs(spark, _join(path, "_SUCCESS"))
-        return bool(fs.exists(marker))
-    except Exception:
-        return False
+    """Whether a table folder holds a finished write (its commit marker exists)."""
+    marker, fs = _fs(spark, _join(path, "_SUCCESS"))
+    return bool(fs.exists(marker))
 
 
 def child_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty when it does not exist)."""
-    try:
-        folder, fs = _fs(spark, path)
-        if not fs.exists(folder):
-            return []
-        return [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
-    except Exception:
+    folder, fs = _fs(spark, path)
+    if not fs.exists(folder):
         return []
+    return [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
+
+
+def files_tag(spark: SparkSession, path: str) -> str:
+    """A short digest of the names, sizes and change times of all files under ``path``."""
+    folder, fs = _fs(spark, path)
+    files, found = fs.listFiles(folder, True), []
+    while files.hasNext():
+        st = files.next()
+        found.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
 
 
 def read_source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -58,12 +63,12 @@ def read_source_table(spark: SparkSession, source_dir: str, name: str) -> DataFr
 
 
 def default_lake_root(spark: SparkSession, source_dir: str) -> str:
-    """A lake folder under the session's warehouse directory, one per source folder.
+    """A lake folder per source folder, under ``spark.rxlake.root`` or the warehouse directory.
 
-    Keeping one lake per source keeps stream checkpoints and tables of
-    different sources apart.
+    On a cluster that folder must be one that all executors share. Keeping one
+    lake per source keeps stream checkpoints and tables of different sources apart.
     """
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    warehouse = spark.conf.get("spark.rxlake.root", None) or spark.conf.get("spark.sql.warehouse.dir")
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
     base = posixpath.basename(source_dir.rstrip("/")) or "source"
     return _join(warehouse, "rxlake", f"{base}-{tag}")
@@ -81,26 +86,43 @@ class Lake:
             raise ValueError(f"unknown zone {zone!r}; expected one of {ZONES}")
         return _join(self.root, zone, table)
 
-    def read(self, zone: str, table: str, schema: StructType | None = None) -> DataFrame:
-        """Read a table; with ``schema``, columns come back in that order and type."""
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(self.path(zone, table))
-        return df.select(*schema.fieldNames()) if schema is not None else df
-
-    def committed(self, zone: str, table: str) -> bool:
-        """Whether the table's last write finished (its commit marker exists).
+    def snapshot(self, zone: str, table: str, source: str | None = None) -> str | None:
+        """Folder of the table's newest finished snapshot, if there is one.
 
-        Sessions without a local JVM gateway (remote clients) report False, so
-        callers fall back to computing the table's contents themselves.
+        With ``source``, only if that snapshot was made from the files of that tag.
         """
-        return committed_path(self.spark, self.path(zone, table))
+        folder = _join(self.path(zone, table), SNAPSHOTS)
+        for name in sorted(child_folders(self.spark, folder), reverse=True):
+            if committed_path(self.spark, _join(folder, name)):
+                fits = source is None or name.split("-")[1] == source
+                return _join(folder, name) if fits else None
+        return None
+
+    def read(self, zone: str, table: str, schema: StructType | None = None,
+             source: str | None = None) -> DataFrame:
+        """Read a table's newest snapshot; with ``schema``, in that order and those types."""
+        path = self.snapshot(zone, table, source)
+        if path is None:
+            raise FileNotFoundError(f"no finished snapshot of {zone}/{table} in {self.root}")
+        return self._load(path, schema)
+
+    def _load(self, path: str, schema: StructType | None) -> DataFrame:
+        if schema is None:
+            return self.spark.read.parquet(path)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+    def committed(self, zone: str, table: str, source: str | None = None) -> bool:
+        """Whether the table has a finished snapshot (of the files of tag ``source``)."""
+        return self.snapshot(zone, table, source) is not None
 
     def replace(self, df: DataFrame, zone: str, table: str,
-                partition_by: Iterable[str] | None = None) -> DataFrame:
+                partition_by: Iterable[str] | None = None, source: str | None = None) -> DataFrame:
         """Replace the table whole with ``df`` and return the table as written.
 
+        The rows go to a snapshot folder of their own, which readers take once
+        it is complete. Jobs that read or replace the table meanwhile are not
+        disturbed, and a write that stops part-way leaves the old table as it
+        was. ``source`` names the files ``df`` was made from (:func:`files_tag`).
         With ``partition_by`` the rows are first rebalanced on those columns:
         adaptive execution sizes the write tasks, splitting a large partition
         value over several files and merging small ones, so the table gets
@@ -112,23 +134,20 @@ class Lake:
         cols = list(partition_by or [])
         if cols:
             df = df.hint("rebalance", *cols)
-        writer = df.write.mode("overwrite")
+        writer = df.write
         if cols:
             writer = writer.partitionBy(*cols)
-        writer.parquet(self.path(zone, table))
-        return self.read(zone, table, df.schema)
+        name = f"{time.time_ns():020d}-{source or 'any'}-{uuid4().hex[:8]}"
+        path = _join(self.path(zone, table), SNAPSHOTS, name)
+        writer.parquet(path)
+        return self._load(path, df.schema)
+
+    def tables(self) -> list[tuple[str, str]]:
+        """(zone, table) of every table that has a finished snapshot."""
+        return [(zone, table) for zone in ZONES
+                for table in child_folders(self.spark, _join(self.root, zone))
+                if self.committed(zone, table)]
 
     def checkpoint_location(self, name: str) -> str:
         """Folder for a streaming query's offsets and state."""
         return _join(self.root, "_checkpoints", name)
-
-    def register(self, tables: Mapping[str, tuple[str, str]]) -> list[str]:
-        """Expose ``{view_name: (zone, table)}`` as temporary views; return the names."""
-        for name, (zone, table) in tables.items():
-            self.read(zone, table).createOrReplaceTempView(name)
-        return list(tables)
-
-
-def preview(df: DataFrame, n: int = 12) -> DataFrame:
-    """The first ``n`` rows of an ordered result, as analysts are shown after each run."""
-    return df.limit(n)

@@ -18,11 +18,14 @@ from rxlake.streaming.changelog import ChangelogTable
 
 def landing_stream(spark: SparkSession, landing_dir: str, file_glob: str, schema: StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of the Parquet files matching ``file_glob`` in ``landing_dir``, as they land."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Rows of the tables matching ``file_glob`` in ``landing_dir``, as they land.
+
+    A table may be a Parquet file or a folder of them; new files are found either way.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{file_glob}")
 
 
 def _start(writer, checkpoint: str, available_now: bool, interval: str | None):

@@ -51,11 +51,12 @@ def test_address_pads_a_missing_street_type(spark):
 
 def test_parse_records_edge_cases(spark):
     values = ['[{"name":"a","url":"u"},{"name":"b"}]', '{"name":"x","url":"y"}', "[]", "oops", "",
-              None, '[{"name":12,"url":true,"extra":1}]', "[null]"]
+              None, '[{"name":12,"url":true,"extra":1}]', "[null]", '[{"name":"a"}] x',
+              '{"name":"a"},{"name":"b"}']
     got = one_col(spark, values, parse_records)
     as_py = [None if v is None else [None if e is None else (e["name"], e["url"]) for e in v] for v in got]
     assert as_py == [[("a", "u"), ("b", None)], [("x", "y")], [], None, None, None,
-                     [("12", "true")], [None]]
+                     [("12", "true")], [None], None, None]
 
 
 def test_presence_count_counts_empty_text_as_present(spark):

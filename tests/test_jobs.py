@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from rxlake.plans import jobs
 from rxlake.plans.context import RAW_TABLES, JobContext
@@ -83,8 +84,6 @@ def test_sql_over_zones_reaches_every_zone(spark):
 
 
 def test_zone_census_matches_direct_counts(spark, lake_root):
-    from pyspark.sql import functions as F
-
     from rxlake.operators import growth
     src = data_dir("odd")
     got = {r["table_name"]: (r["row_count"], r["volume"])
@@ -110,10 +109,32 @@ def test_schema_report_is_the_stored_schema(spark):
         assert mine == [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(stored.fields, 1)]
 
 
-def test_reports_log_a_twelve_row_preview(spark, lake_root, caplog):
-    import logging
-
-    with caplog.at_level(logging.INFO, logger="rxlake"):
-        jobs.yoy_by_state(spark, data_dir("odd"), lake_root)
-    previews = [r.getMessage() for r in caplog.records if "preview" in r.getMessage()]
-    assert previews and len(previews[0].splitlines()) == 13
+def test_reports_show_a_twelve_row_preview(spark, lake_root, capfd):
+    jobs.yoy_by_state(spark, data_dir("odd"), lake_root)
+    shown = capfd.readouterr().err.split("yoy_by_state preview:\n")[1]
+    assert len([line for line in shown.splitlines() if line.startswith("(")]) == 12
+
+
+def test_results_follow_a_changed_source(spark, lake_root, tmp_path):
+    for name in RAW_TABLES:
+        spark.read.parquet(f"{data_dir('odd')}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    source = str(tmp_path)
+    jobs.refresh_curated_zone(spark, source, lake_root)
+    jobs.physician_score(spark, source, lake_root)
+    before = jobs.physician_monthly_summary(spark, source, lake_root).agg(F.sum("rx_rows")).first()[0]
+    top = jobs.score_preview_top12(spark, source, lake_root).collect()
+    more = spark.read.parquet(f"{data_dir('odd')}/rx_records.parquet")
+    more.write.mode("append").parquet(f"{source}/rx_records.parquet")
+    registry = spark.read.parquet(f"{data_dir('odd')}/physician_registry.parquet")
+    keep = registry.where(F.col("prof_id") % 2 == 0)
+    keep.write.mode("overwrite").parquet(f"{source}/physician_registry.parquet")
+    after = jobs.physician_monthly_summary(spark, source, lake_root).agg(F.sum("rx_rows")).first()[0]
+    assert after == 2 * before
+    assert jobs.score_preview_top12(spark, source, lake_root).collect() != top
+
+
+def test_sql_reads_a_table_that_only_the_lake_holds(spark, lake_root):
+    jobs.quarantine_visits(spark, data_dir("odd"), lake_root)
+    got = jobs.sql_over_zones(spark, data_dir("odd"), lake_root,
+                              "SELECT count(*) FROM curated_visits_quarantine").first()[0]
+    assert got == jobs.quarantine_visits(spark, data_dir("odd"), lake_root).count()

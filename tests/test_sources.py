@@ -2,8 +2,10 @@
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxlake.sources.documents import MICROSECOND_TIMESTAMPS, read_export
 from rxlake.sources.lake import Lake
@@ -53,6 +55,26 @@ def test_lake_replace_keeps_column_order_with_partitions(spark, lake_root):
     assert written2.count() == 1
 
 
+def test_readers_and_writers_of_a_table_do_not_disturb_each_other(spark, lake_root):
+    lake = Lake(spark, lake_root)
+    lake.replace(spark.range(1000), "curated", "t")
+    reader = lake.read("curated", "t")
+    with ThreadPoolExecutor(3) as pool:
+        writes = [pool.submit(lake.replace, spark.range(n), "curated", "t") for n in (10, 20, 30)]
+        assert reader.count() == 1000
+        assert sorted(w.result().count() for w in writes) == [10, 20, 30]
+    assert reader.count() == 1000
+
+
+def test_a_write_that_stops_leaves_the_old_table(spark, lake_root):
+    lake = Lake(spark, lake_root)
+    lake.replace(spark.range(5), "curated", "t")
+    broken = spark.range(5).select(F.raise_error(F.lit("stopped for the test")).alias("id"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        lake.replace(broken, "curated", "t")
+    assert lake.read("curated", "t").count() == 5
+
+
 def test_partitioned_read_takes_its_bounds_from_the_source(spark, monkeypatch):
     # Made-up connection settings; the database's answer to the bounds query is stubbed.
     table = JdbcTable("jdbc:postgresql://db.example:5432/catalog", "public.items")

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from rxlake.operators import curate
+from rxlake.plans import streams
 from rxlake.streaming import jobs as sj
 from rxlake.streaming import schemas
 from rxlake.streaming.changelog import ChangelogTable, latest_per_key
@@ -41,6 +42,19 @@ def test_curated_stream_resumes_without_loss_or_repeats(spark):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_streams_read_a_table_stored_as_a_folder(spark, lake_root, tmp_path):
+    runs = pq.read_table(os.path.join(data_dir("odd"), "task_runs.parquet"))
+    half, folder = runs.num_rows // 2, tmp_path / "task_runs.parquet"
+    folder.mkdir()
+    land(folder, "part-0.parquet", runs.slice(0, half))
+    streams.stream_daily_task_status(spark, str(tmp_path), lake_root)
+    land(folder, "part-1.parquet", runs.slice(half))
+    got = streams.stream_daily_task_status(spark, str(tmp_path), lake_root)
+    whole = streams.stream_daily_task_status(spark, data_dir("odd"), f"{lake_root}/whole")
+    assert got.count() == whole.count() > 0
+    assert got.exceptAll(whole).count() == 0
+
+
 def test_changelog_replay_is_idempotent_and_compacts(spark):
     table = ChangelogTable(os.path.join(tempfile.mkdtemp(prefix="changelog-"), "t"))
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
