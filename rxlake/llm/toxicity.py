@@ -17,6 +17,9 @@ SAMPLE_CHARS = 4_000
 EPOCHS = 5
 THRESHOLD = 0.3
 
+# A small sample is read more often, up to this many times.
+MOST_EPOCHS = 20
+
 # Words per window, and from one window to the next: neighbouring windows overlap.
 WINDOW = 32
 STRIDE = 24
@@ -296,7 +299,7 @@ def gradients(network: Network, windows: list[list[str]], truth: np.ndarray) ->
     }
 
 
-def train(texts: list[str], labels: list[int], epochs: int = EPOCHS) -> Network:
+def train(texts: list[str], labels: list[int]) -> Network:
     """Fit the network to labelled texts, each taught by its most toxic window so far."""
     split = [tokens(t) for t in texts]
     truth = np.asarray(labels, np.float32)
@@ -309,7 +312,7 @@ def train(texts: list[str], labels: list[int], epochs: int = EPOCHS) -> Network:
     lean(network, split, truth)
     first = {k: np.zeros_like(x) for k, x in network.values.items()}
     second = {k: np.zeros_like(x) for k, x in network.values.items()}
-    step = 0
+    step, epochs = 0, max(EPOCHS, min(MOST_EPOCHS, 2 * SAMPLE_DOCUMENTS // len(split)))
     for epoch in range(epochs):
         reader = Reader(network)
         _, rows, best = text_odds(reader, split)
