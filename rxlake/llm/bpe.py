@@ -46,6 +46,7 @@ class BpeCodec:
         names = sorted(special, key=len, reverse=True)
         self.special_split = re.compile(f"({'|'.join(map(re.escape, names))})") if names else None
         self.chunks: dict[str, tuple[int, str, str]] = {}
+        self.words: dict[str, list[int]] = {}
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word: merge the best-ranked pair until none is left."""
@@ -76,13 +77,24 @@ class BpeCodec:
                     heappush(queue, (ranks[pair], h, pair))
         return [self.ids[s] for s in symbols if s is not None and s in self.ids]
 
+    def learn(self, word: str) -> list[int]:
+        """Encode a word and remember its ids, for chunks that differ in case or punctuation."""
+        ids = self.encode_word(word)
+        if len(self.words) >= REMEMBERED:
+            self.words.clear()
+        if len(word) < 64:
+            self.words[word] = ids
+        return ids
+
     def encode_chunk(self, chunk: str) -> tuple[int, str, str]:
         """Token count, ids and vocabulary strings of a chunk without white space."""
         known = self.chunks.get(chunk)
         if known is None:
             # Sigma is lower-cased without regard to its place in the word.
             lowered = chunk.replace("Σ", "σ").lower()
-            ids = [i for word in self.word.findall(lowered) for i in self.encode_word(word)]
+            # A chunk of letters only is one word.
+            words = [lowered] if lowered.isalpha() else self.word.findall(lowered)
+            ids = [i for word in words for i in self.words.get(word) or self.learn(word)]
             known = (len(ids), " ".join(map(str, ids)), " ".join(map(self.strings.get, ids)))
             if len(self.chunks) >= REMEMBERED:
                 self.chunks.clear()
