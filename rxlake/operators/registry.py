@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.functions.columns import ratio, strict_date
+from rxlake.functions.columns import lenient_date, normalised_key, ratio, strict_date
 from rxlake.operators.curate import REGISTRY_COLUMNS
 
 # Registry fields whose fill rate is reported per tenant.
@@ -80,3 +80,50 @@ def tenant_overlap(registry: DataFrame) -> DataFrame:
              .select("physicians", "tenant_a",
                      F.explode(F.slice("tenants", F.col("i") + 2, F.size("tenants"))).alias("tenant_b")))
     return pairs.groupBy("tenant_a", "tenant_b").agg(F.sum("physicians").cast("long").alias("shared"))
+
+
+def tenant_conflicts(registry: DataFrame) -> DataFrame:
+    """For each pair of tenants, how many physicians both hold and on how many their records disagree.
+
+    A tenant's values of a field are all those it holds for the physician. Two tenants
+    disagree when both have a value and none is common. Tenant pairs are formed per
+    physician, from one row per tenant.
+    """
+    fields = {"specialty": F.col("specialty"), "state": F.col("state"), "category": F.col("category"),
+              "registered": lenient_date(F.substring("registered_on", 1, 10))}
+    held = (registry.where(F.col("tenant").isNotNull() & F.col("physician_id").isNotNull())
+            .groupBy("physician_id", "tenant")
+            .agg(*[F.collect_set(c).alias(name) for name, c in fields.items()])
+            .groupBy("physician_id")
+            .agg(F.array_sort(F.collect_list(F.struct("tenant", *fields))).alias("held"))
+            .where(F.size("held") >= 2))
+    pairs = (held.select("held", F.posexplode("held").alias("i", "a"))
+             .select("a", F.explode(F.slice("held", F.col("i") + 2, F.size("held"))).alias("b")))
+
+    def conflicts(name: str):
+        a, b = F.col(f"a.{name}"), F.col(f"b.{name}")
+        return F.count_if((F.size(a) > 0) & (F.size(b) > 0) & ~F.arrays_overlap(a, b)).alias(f"{name}_conflicts")
+
+    return (pairs.groupBy(F.col("a.tenant").alias("tenant_a"), F.col("b.tenant").alias("tenant_b"))
+            .agg(F.count(F.lit(1)).alias("shared"), *[conflicts(name) for name in fields]))
+
+
+def physician_crosswalk(registry: DataFrame, visits: DataFrame, prescriptions: DataFrame) -> DataFrame:
+    """Every spelling of a physician key in the three tables with the registry key it stands for.
+
+    Spellings are equal without white space, case and leading zeros. The registry key
+    with the most rows represents them, ties going to the smallest text; it is NULL
+    when the registry holds none of them.
+    """
+    tables = {"registry_rows": registry, "visit_rows": visits, "rx_rows": prescriptions}
+    found = None
+    for name, rows in tables.items():
+        counts = (rows.where(F.col("physician_id").isNotNull()).groupBy("physician_id")
+                  .agg(*[(F.count(F.lit(1)) if c == name else F.lit(0).cast("long")).alias(c) for c in tables]))
+        found = counts if found is None else found.unionByName(counts)
+    keys = (found.groupBy("physician_id").agg(*[F.sum(c).alias(c) for c in tables])
+            .withColumn("spelling", normalised_key("physician_id")))
+    first = F.min(F.struct(-F.col("registry_rows"), F.col("physician_id").alias("id")))
+    canonical = (keys.where(F.col("registry_rows") > 0).groupBy("spelling").agg(first.alias("first"))
+                 .select("spelling", F.col("first.id").alias("canonical_id")))
+    return keys.join(canonical, "spelling", "left").select("physician_id", "canonical_id", *tables)

@@ -19,6 +19,7 @@ from rxlake.operators import (
     curate,
     growth,
     metadata,
+    prescribing,
     registry,
     runlog,
     scoring,
@@ -341,6 +342,55 @@ def tenant_overlap(spark: SparkSession, source_dir: str, lake_root: str | None =
     return registry.tenant_overlap(JobContext.of(spark, source_dir, lake_root).registry())
 
 
+def tenant_conflicts(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """How often the records of each pair of tenants disagree on the physicians both hold."""
+    return registry.tenant_conflicts(JobContext.of(spark, source_dir, lake_root).registry())
+
+
+def physician_crosswalk(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Every spelling of a physician key with its registry key into ``curated/physician_crosswalk``."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return ctx.lake.replace(registry.physician_crosswalk(*ctx.curated()), "curated", "physician_crosswalk")
+
+
+# ---------------------------------------------------------------- changes in prescribing
+
+
+def panel_changes(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """New, lost, kept and returned prescribers with their volumes of two years."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    golden = registry.golden_record(ctx.registry(), ["state", "specialty"])
+    return prescribing.panel_changes(golden, ctx.prescriptions(), AS_OF)
+
+
+def visit_uplift(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Change in volume around first visits against never-visited peers, per specialty."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    reg, visits, rx = ctx.curated()
+    return prescribing.visit_uplift(registry.golden_record(reg, ["state", "specialty"]), visits, rx)
+
+
+def rx_restatement(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Volume per prescription month as known at the end of each landing month."""
+    return prescribing.rx_restatement(JobContext.of(spark, source_dir, lake_root).raw("rx_deliveries"))
+
+
+def volume_forecast(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Predicted volume of the next three months per physician into ``marts/volume_forecast``.
+
+    The error beside two simple forecasts goes to ``marts/volume_forecast_errors``.
+    """
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    reg, visits, rx = ctx.curated()
+    physicians = reg.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
+    forecast = prescribing.volume_forecast(physicians, rx, visits, AS_OF)
+    written = ctx.lake.replace(forecast, "marts", "volume_forecast")
+    errors = ctx.lake.replace(prescribing.forecast_errors(written, rx, visits, AS_OF), "marts",
+                              "volume_forecast_errors")
+    report_preview("volume_forecast_errors", errors)
+    return written
+
+
 # ---------------------------------------------------------------- targeting
 
 # The day targeting looks back from; its 12-month window spans two calendar years.
@@ -413,6 +463,11 @@ def ingest_items_from_store(spark: SparkSession, table: JdbcTable, lake_root: st
     return written
 
 
+def land_items_text_from_store(spark: SparkSession, table: JdbcTable, lake_root: str) -> DataFrame:
+    """Copy the item table read over JDBC, JSON kept as text, into ``raw/items_text``."""
+    return Lake(spark, lake_root).replace(table.read(spark), "raw", "items_text")
+
+
 def ingest_item_types_from_store(spark: SparkSession, table: JdbcTable, lake_root: str) -> DataFrame:
     """Land the type table read over JDBC into ``raw/item_types``."""
     return Lake(spark, lake_root).replace(catalogue.land_item_types(table.read(spark)), "raw",
@@ -667,6 +722,47 @@ def sql_over_zones(spark: SparkSession, source_dir: str, lake_root: str | None =
     return metadata.sql_over_zones(spark, zone_views(JobContext.of(spark, source_dir, lake_root)), sql)
 
 
+# Every table of a full rebuild: the job that writes it and where it is stored.
+REBUILT_TABLES = [
+    (ingest_items, "raw", "items"),
+    (ingest_item_types, "raw", "item_types"),
+    (land_items_text, "raw", "items_text"),
+    (land_item_documents, "raw", "item_documents"),
+    (curate_registry, "curated", "registry"),
+    (curate_visits, "curated", "visits"),
+    (curate_prescriptions, "curated", "prescriptions"),
+    (quarantine_visits, "curated", "visits_quarantine"),
+    (quarantine_prescriptions, "curated", "prescriptions_quarantine"),
+    (physician_golden_record, "curated", "registry_golden"),
+    (item_forms, "curated", "item_forms"),
+    (item_moves, "curated", "item_moves"),
+    (item_documents_current, "curated", "item_documents_current"),
+    (weight_class_counts, "marts", "weight_class_counts"),
+    (moves_per_item, "marts", "moves_per_item"),
+    (moves_per_type, "marts", "moves_per_type"),
+    (type_profile, "marts", "type_profile"),
+    (yoy_by_specialty, "marts", "yoy_by_specialty"),
+    (yoy_by_state, "marts", "yoy_by_state"),
+    (physician_score, "marts", "physician_score"),
+]
+
+
+def lake_rebuild(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write every table of the lake anew and count each one as stored, by SQL under its job's name.
+
+    Each job replaces its table whole, so a rerun after a stop ends like one clean run.
+    """
+    lake = JobContext.of(spark, source_dir, lake_root).lake
+    stored = {}
+    for job, zone, table in REBUILT_TABLES:
+        job(spark, source_dir, lake.root)
+        stored[job.__name__] = lake.read(zone, table)
+    census = [f"SELECT '{zone.replace('marts', 'reports')}' AS zone, '{job.__name__}' AS table_name, "
+              f"count(*) AS row_count, {len(stored[job.__name__].columns)} AS column_count "
+              f"FROM {job.__name__}" for job, zone, _ in REBUILT_TABLES]
+    return metadata.sql_over_zones(spark, stored, " UNION ALL ".join(census))
+
+
 # ---------------------------------------------------------------- segments and models
 
 

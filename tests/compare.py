@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "physician_registry", "field_visits", "rx_records", "item_catalog", "item_type_moves",
-    "item_documents", "task_runs", "dag_runs",
+    "item_documents", "task_runs", "dag_runs", "rx_deliveries",
 )
 
 

@@ -11,6 +11,7 @@ from rxlake.operators import (
     catalogue_sql,
     curate_sql,
     growth_sql,
+    prescribing_sql,
     registry_sql,
     runlog_sql,
     scoring_sql,
@@ -57,6 +58,11 @@ CASES = [
     (jobs.registry_duplicates, registry_sql.REGISTRY_DUPLICATES_SQL),
     (jobs.registry_completeness_by_tenant, registry_sql.REGISTRY_COMPLETENESS_BY_TENANT_SQL),
     (jobs.tenant_overlap, registry_sql.TENANT_OVERLAP_SQL),
+    (jobs.tenant_conflicts, registry_sql.TENANT_CONFLICTS_SQL),
+    (jobs.physician_crosswalk, registry_sql.PHYSICIAN_CROSSWALK_SQL),
+    (jobs.panel_changes, prescribing_sql.PANEL_CHANGES_SQL),
+    (jobs.visit_uplift, prescribing_sql.VISIT_UPLIFT_SQL),
+    (jobs.rx_restatement, prescribing_sql.RX_RESTATEMENT_SQL),
     (jobs.unvisited_physicians, targeting_sql.UNVISITED_PHYSICIANS_SQL),
     (jobs.visit_recommendations, targeting_sql.VISIT_RECOMMENDATIONS_SQL),
     (jobs.prescriber_deciles, targeting_sql.PRESCRIBER_DECILES_SQL),
