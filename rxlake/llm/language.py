@@ -17,8 +17,8 @@ from rxlake.llm.common import Scorer, bounded_sample, map_texts, quoted
 SAMPLE_DOCUMENTS = 8_000
 MODEL_WORDS = 60_000
 LONGEST_GRAM = 5
-# Words whose scores a task remembers.
-REMEMBERED = 200_000
+# Characters of the words whose scores a task remembers from text to text.
+REMEMBERED = 2_000_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -95,20 +95,22 @@ def fit(
     return build_model([tuple(r) for r in top.collect()])
 
 
-class _Scores(dict):
-    """Scores of the words met so far; each is worked out on first use."""
+class _Rows(dict):
+    """Where `table` has the scores of the words met so far; each is worked out on first use."""
 
     def __init__(self, model: LanguageModel):
         super().__init__()
-        self.model = model
+        self.model, self.chars = model, 0
+        self.table = np.zeros((1024, len(model.languages)), np.float32)
 
-    def __missing__(self, word: str) -> np.ndarray:
-        score = word_score(word, self.model)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(word) < 64:
-            self[word] = score
-        return score
+    def __missing__(self, word: str) -> int:
+        row = len(self)
+        if row == len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        self.table[row] = word_score(word, self.model)
+        self[word] = row
+        self.chars += len(word)
+        return row
 
 
 def word_score(word: str, model: LanguageModel) -> np.ndarray:
@@ -126,9 +128,10 @@ def word_score(word: str, model: LanguageModel) -> np.ndarray:
 
 
 def _scorer(model: LanguageModel) -> Scorer:
-    scores = _Scores(model)
+    known = _Rows(model)
 
     def score(texts: list[str | None]) -> tuple[list[str], list[float]]:
+        nonlocal known
         best, sure = [], []
         for text in texts:
             words = _WORD.findall((text or "").lower())
@@ -136,9 +139,10 @@ def _scorer(model: LanguageModel) -> Scorer:
                 best.append(UNKNOWN)
                 sure.append(0.0)
                 continue
-            total = np.zeros(len(model.languages))
-            for word, n in Counter(words).items():
-                total += n * scores[word]
+            if known.chars > REMEMBERED:
+                known = _Rows(model)
+            rows = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+            total = known.table[rows].sum(axis=0, dtype=np.float64)
             share = np.exp(total - total.max())
             best.append(model.languages[int(total.argmax())])
             sure.append(float(share.max() / share.sum()))
