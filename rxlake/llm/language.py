@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -95,40 +96,57 @@ def fit(
     return build_model([tuple(r) for r in top.collect()])
 
 
-class _Rows(dict):
-    """Where `table` has the scores of the words met so far; each is worked out on first use."""
+def word_rows(word: str, model: LanguageModel) -> list[int]:
+    """Rows of the model whose mean scores a word: its own, else those of its longest known n-grams.
+
+    A word without any known n-gram has no rows and no weight.
+    """
+    if (row := model.words.get(word)) is not None:
+        return [row]
+    for n in range(LONGEST_GRAM, 0, -1):
+        if rows := [model.grams[g] for g in grams(word, n) if g in model.grams]:
+            return rows
+    return []
+
+
+class _Scores(dict):
+    """The words met so far, each with the row of its score in `table`.
+
+    The scores of new words are worked out together, once per text.
+    """
 
     def __init__(self, model: LanguageModel):
         super().__init__()
         self.model, self.chars = model, 0
-        self.table = np.zeros((1024, len(model.languages)), np.float32)
+        self.table = np.zeros((0, len(model.languages)), np.float32)
+        self.fresh: list[list[int]] = []
 
     def __missing__(self, word: str) -> int:
-        row = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[row] = word_score(word, self.model)
-        self[word] = row
+        self.fresh.append(word_rows(word, self.model))
         self.chars += len(word)
+        self[word] = row = len(self)
         return row
 
-
-def word_score(word: str, model: LanguageModel) -> np.ndarray:
-    """Log frequency per language of a known word, else the mean over its longest known n-grams.
-
-    A word without any known n-gram has no weight.
-    """
-    if (row := model.words.get(word)) is not None:
-        return model.table[row]
-    for n in range(LONGEST_GRAM, 0, -1):
-        rows = [model.grams[g] for g in grams(word, n) if g in model.grams]
-        if rows:
-            return model.table[rows].mean(axis=0)
-    return np.zeros(len(model.languages), dtype=np.float32)
+    def total(self, words: list[str]) -> np.ndarray:
+        """Summed log frequencies per language of all words."""
+        places = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        old = len(self) - len(self.fresh)
+        if self.fresh:
+            counts = np.array([len(rows) for rows in self.fresh])
+            owner = np.repeat(np.arange(len(counts)), counts)
+            parts = self.model.table[np.fromiter(chain.from_iterable(self.fresh), np.int64, len(owner))]
+            sums = [np.bincount(owner, column, len(counts)) for column in parts.T]
+            means = np.column_stack(sums) / np.maximum(counts, 1)[:, None]
+            if len(self) > len(self.table):
+                room = np.zeros((len(self) + len(self.table), means.shape[1]), np.float32)
+                self.table = np.concatenate([self.table, room])
+            self.table[old : len(self)] = means
+            self.fresh = []
+        return self.table[places].sum(axis=0, dtype=np.float64)
 
 
 def _scorer(model: LanguageModel) -> Scorer:
-    known = _Rows(model)
+    known = _Scores(model)
 
     def score(texts: list[str | None]) -> tuple[list[str], list[float]]:
         nonlocal known
@@ -140,9 +158,8 @@ def _scorer(model: LanguageModel) -> Scorer:
                 sure.append(0.0)
                 continue
             if known.chars > REMEMBERED:
-                known = _Rows(model)
-            rows = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-            total = known.table[rows].sum(axis=0, dtype=np.float64)
+                known = _Scores(model)
+            total = known.total(words)
             share = np.exp(total - total.max())
             best.append(model.languages[int(total.argmax())])
             sure.append(float(share.max() / share.sum()))
