@@ -32,6 +32,8 @@ VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 CONTAINERS = frozenset("article main section div body td".split())
+# Text beside an article belongs to it when at most this share of its characters is linked.
+LINKED_SHARE = 0.25
 # An open paragraph or item ends where the next one begins.
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 
@@ -45,6 +47,7 @@ _NAME = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))",
 _ROLE = re.compile(r"\brole\s*=\s*[\"']?(?:navigation|banner|contentinfo|complementary)", re.I)
 _HIDDEN = re.compile(r"\shidden(?:[\s=/]|$)", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
+_ARTICLE = re.compile(r"/article(?:[./]|$)")
 
 
 def ends_before(tag: str, last: str, _path: str, hidden: bool) -> bool:
@@ -119,31 +122,46 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
     return blocks
 
 
-def best_container(blocks: list[tuple[str, str, int]]) -> tuple[str | None, float]:
-    """The container whose own and inner blocks hold the most unlinked text, and its score.
+def best_container(
+    blocks: list[tuple[str, str, int]], known: str | None = None
+) -> tuple[str | None, float]:
+    """The container that holds the page's article whole, and its score.
 
-    Text in inner containers counts less with each level, so the innermost container that holds
-    the article whole wins over the page's body.
+    The search starts at `known` where the page has text in it, else at the container whose own
+    and inner blocks hold the most unlinked text; text in inner containers counts less with each
+    level there, so a page's body does not always win. From there it climbs to the outermost
+    container that adds article text, so a headline or lead beside the long part stays.
     """
     scores: dict[str, float] = {}
+    # The empty path is the page itself, as a page may lack a body tag.
+    sizes = {"": sum(len(text) for _, text, _ in blocks)}
+    links = {"": sum(linked for _, _, linked in blocks)}
     for path, text, linked in blocks:
         weight = float(len(text) - linked)
         while path:
             scores[path] = scores.get(path, 0.0) + weight
+            sizes[path] = sizes.get(path, 0) + len(text)
+            links[path] = links.get(path, 0) + linked
             weight *= 0.9
             path = path.rpartition("/")[0]
     if not scores:
         return None, 0.0
-    best = max(scores, key=lambda p: (scores[p], -len(p), p))
-    return best, scores[best]
+    best = known if known in scores else max(scores, key=lambda p: (scores[p], -len(p), p))
+    outer, score = best, scores[best]
+    while outer:
+        outer = outer.rpartition("/")[0]
+        tag = outer.rpartition("/")[2].partition(".")[0]
+        whole = tag == "article" or (tag == "main" and not _ARTICLE.search(best))
+        added = sizes[outer] - sizes[best]
+        if added and (whole or links[outer] - links[best] <= LINKED_SHARE * added):
+            best = outer
+    return best or None, score
 
 
 def inside(blocks: list[tuple[str, str, int]], path: str | None) -> list[str]:
-    """Texts of the blocks in a container; when the page has no such one, in its own best."""
-    for top in (path, best_container(blocks)[0]):
-        if found := [t for p, t, _ in blocks if top and f"{p}/".startswith(f"{top}/")]:
-            return found
-    return [t for _, t, _ in blocks]
+    """Texts of the article around a container; when the page has no such one, of its own best."""
+    top = best_container(blocks, path)[0]
+    return [t for p, t, _ in blocks if not top or f"{p}/".startswith(f"{top}/")]
 
 
 def _vote(pages: list[str | None]) -> tuple[list, list]:
@@ -188,7 +206,8 @@ def extract(
     """Add the main `text` of each page, its blocks joined by newlines.
 
     Every page scores its containers, the pages of a host vote on a path, and each page's text is
-    taken from the winning path, or from its own best container where it lacks that path. A null
+    taken from the article around the winning path, or around its own best container where it lacks
+    that path. A null
     or empty page has an empty text. A page without a host is judged with the others that lack
     one. Result columns replace input columns of the same names.
     """
