@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rxlake.llm.common import free_name, quoted
+from rxlake.llm.fingerprints import bound
 
 # A value named as a secret; the second pattern group is the value.
 _NAMED = r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
@@ -31,6 +32,8 @@ KINDS = ("assign", "access", "hex", "key", "endpoint")
 BASE_KINDS = KINDS[:3]
 # Parts belong together when at most this many characters lie between them.
 SCOPE_CHARS = 200
+# Characters per block when a text is put together anew.
+BLOCK_CHARS = 512
 SPANS = "array<struct<start:long,place:int,end:long,kind:string>>"
 
 
@@ -61,14 +64,11 @@ def _near(kinds: tuple[str, ...], forward: Window, backward: Window) -> Column:
     )
 
 
-def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, spans) of every document: where credentials start and end, in characters.
+def _parts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Where each part of each text stands, its place among the kinds, and whether it is reported.
 
-    Spans of kinds `assign`, `access` and `hex` stand on their own. A `key` (a long mixed token)
-    is reported only within SCOPE_CHARS of an access identifier, an `endpoint` only within that
-    distance of an access identifier or an assigned secret: an interval join of the parts of each
-    text, done by running minima and maxima over the sorted parts. Null and empty texts have no
-    spans; repeated rows are each returned; other columns are ignored.
+    Each text also has a row of an empty kind, which counts the copies of its document. Texts of
+    one id are told apart by their digest.
     """
     text = F.coalesce(quoted(text_col), F.lit(""))
     named, known = text.rlike(ASSIGN), text.contains("AKIA")
@@ -130,9 +130,21 @@ def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
         enumerate(KINDS),
         F.lit(len(KINDS)),
     )
-    span = F.struct("start", place.alias("place"), "end", "kind")
-    spans = linked.groupBy("id", "digest").agg(
-        F.sort_array(F.collect_list(F.when(kept, span))).alias("spans"),
+    return linked.withColumn("kept", kept).withColumn("place", place)
+
+
+def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, spans) of every document: where credentials start and end, in characters.
+
+    Spans of kinds `assign`, `access` and `hex` stand on their own. A `key` (a long mixed token)
+    is reported only within SCOPE_CHARS of an access identifier, an `endpoint` only within that
+    distance of an access identifier or an assigned secret: an interval join of the parts of each
+    text, done by running minima and maxima over the sorted parts. Null and empty texts have no
+    spans; repeated rows are each returned; other columns are ignored.
+    """
+    span = F.struct("start", "place", "end", "kind")
+    spans = _parts(documents, id_col, text_col).groupBy("id", "digest").agg(
+        F.sort_array(F.collect_list(F.when(F.col("kept"), span))).alias("spans"),
         F.max(F.when(F.col("kind") == "", F.col("copies"))).alias("copies"),
     )
     return spans.select(
@@ -149,30 +161,64 @@ def spans_text(spans: Column) -> Column:
     )
 
 
+def _masked(text: Column, marks: Column) -> Column:
+    """The text with each marked stretch replaced by its mask; overlapping ones share the first.
+
+    The text is cut into blocks once, so that no piece is searched for from the start.
+    """
+
+    def joined(blocks: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK_CHARS).cast("int")
+            count = F.floor(end / BLOCK_CHARS).cast("int") - first + 1
+            near = F.array_join(F.slice(blocks, first + 1, count), "")
+            skip, size = (start % BLOCK_CHARS).cast("int"), (end - start).cast("int")
+            return F.substring(near, skip + 1, size)
+
+        def replaced(m: Column) -> Column:
+            name = F.regexp_extract(piece(m.start, m.end), f"(?i)^{_NAMED}", 0)
+            mask = F.when(m.kind == "assign", F.concat(name, F.lit("[SECRET]"))).otherwise(
+                F.concat(F.lit("["), F.upper(m.kind), F.lit("]"))
+            )
+            return F.when(m.start >= m.covered, F.concat(piece(m.covered, m.start), mask))
+
+        rest = piece(F.array_max(F.transform(marks, lambda m: m.end)), F.length(text).cast("long"))
+        return F.concat(F.array_join(F.transform(marks, replaced), ""), rest)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    return bound(blocks, joined)
+
+
 def redact(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with the credentials in their texts masked, all else unchanged.
 
-    Named secrets keep their name. Where `find_secrets` links a key or an endpoint, all parts of
-    that kind in the text are masked. Texts without credentials stay as they are.
+    Named secrets keep their name. Of keys and endpoints, only those that `find_secrets` links are
+    masked. Texts without credentials stay as they are.
     """
-    weak = KINDS[len(BASE_KINDS) :]
-    flags = [free_name(documents, kind) for kind in weak]
-    linked = find_secrets(documents, id_col, text_col).groupBy(quoted(id_col).alias("linked_id"))
-    linked = linked.agg(
-        *[
-            F.max(F.exists("spans", lambda s: s.kind == kind)).alias(flag)
-            for kind, flag in zip(weak, flags, strict=True)
-        ]
-    ).filter(reduce(Column.__or__, map(F.col, flags)))
     text = quoted(text_col)
     # Only texts that name or hold an identifier can have linked parts; the rest skip the join.
     may_link = F.coalesce(text.rlike(ASSIGN) | text.contains("AKIA"), F.lit(False))
-    same = quoted(id_col).eqNullSafe(F.col("linked_id"))
-    joined = documents.filter(may_link).join(linked, same, "left").drop("linked_id")
-    for flag, pattern, mask in zip(flags, (KEY, ENDPOINT), ("[KEY]", "[ENDPOINT]"), strict=True):
-        masked = F.regexp_replace(text, F.lit(pattern), F.lit(mask))
-        joined = joined.withColumn(text_col, F.when(F.col(flag), masked).otherwise(text))
-    every = joined.drop(*flags).unionByName(documents.filter(~may_link))
+    candidates = documents.filter(may_link)
+    marks, linked_id, digest = (free_name(documents, n) for n in ("marks", "linked_id", "digest"))
+    earlier = Window.partitionBy("id", "digest").orderBy("start", "place", "end")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max("end").over(earlier), F.lit(0).cast("long"))
+    found = _parts(candidates, id_col, text_col).filter("kept").withColumn("covered", covered)
+    mark = F.struct("start", "place", "end", "kind", "covered")
+    linked = (
+        found.groupBy(F.col("id").alias(linked_id), F.col("digest").alias(digest))
+        .agg(
+            F.sort_array(F.collect_list(mark)).alias(marks),
+            F.max(~F.col("kind").isin(*BASE_KINDS)).alias("weak"),
+        )
+        .filter("weak")
+        .drop("weak")
+    )
+    same = quoted(id_col).eqNullSafe(F.col(linked_id)) & (F.xxhash64(text) == F.col(digest))
+    joined = candidates.join(linked, same, "left")
+    masked = F.when(F.col(marks).isNotNull(), _masked(text, F.col(marks))).otherwise(text)
+    joined = joined.withColumn(text_col, masked).drop(marks, linked_id, digest)
+    every = joined.unionByName(documents.filter(~may_link))
     value = f"(?i)({_NAMED}){_VALUE}{{{ASSIGN_LEAST},}}"
     masked = F.regexp_replace(text, F.lit(value), F.lit("$1[SECRET]"))
     masked = F.regexp_replace(masked, F.lit(ACCESS), F.lit("[ACCESS]"))
