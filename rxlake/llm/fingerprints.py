@@ -17,6 +17,17 @@ from rxlake.llm.common import quoted
 # WINDOW_GRAMS - 1 words in a row always share a fingerprint.
 GRAM_WORDS = 3
 WINDOW_GRAMS = 6
+# Longer runs without white space are read character by character, and so are the scripts that
+# write no spaces (Chinese, Japanese, Thai, Lao, Burmese and Khmer).
+LONGEST_WORD = 40
+_UNSPACED = (
+    r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+    r"\x{20000}-\x{3ffff}"
+)
+_LETTER = rf"[^\s{_UNSPACED}]"
+WORD = rf"(?<!{_LETTER}){_LETTER}{{1,{LONGEST_WORD}}}+(?!{_LETTER})|\S"
+# Only texts with such a script or run need the slower search for words.
+_NEEDS_SEARCH = rf"[{_UNSPACED}]|\S{{{LONGEST_WORD + 1}}}"
 # A hash has 32 bits, a position 30; together they are one non-negative long.
 _POSITION_BITS = 30
 
@@ -31,7 +42,10 @@ def winnow(text: Column) -> Column:
     tie. A text of fewer words than a sequence, or of fewer sequences than a window, still gives
     one; an empty or null text gives none.
     """
-    words = F.split(F.coalesce(text, F.lit("")), " ", -1)
+    text = F.coalesce(text, F.lit(""))
+    words = F.when(
+        text.rlike(_NEEDS_SEARCH), F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    ).otherwise(F.array_remove(F.split(text, r"\s+", -1), ""))
     last = (1 << _POSITION_BITS) - 1
 
     def packed(words: Column) -> Column:
