@@ -6,6 +6,7 @@ import os
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -122,6 +123,16 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Write `df` as Parquet to a new folder beside the checkpoints and read it back.
+
+    Smaller than a checkpoint where rows hold long arrays, and later steps read only their columns.
+    """
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """A vocabulary file's bytes, from `folder` or the folder named by TOKENIZER_DIR."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()

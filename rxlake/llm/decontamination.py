@@ -22,9 +22,14 @@ _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 HITS = "array<struct<first:int,last:int,start:int,end:int,item:string>>"
 
 
+def folded(text: str) -> bytes:
+    """The text in UTF-8 and lower case, with spaces for all ASCII but digits and letters."""
+    return text.encode("utf-8", "surrogatepass").translate(_FOLD)
+
+
 def normalised_words(text: str) -> list[bytes]:
     """Lower-cased words: runs of digits, a-z and any character beyond ASCII."""
-    return text.encode("utf-8", "surrogatepass").translate(_FOLD).split()
+    return folded(text).split()
 
 
 def item_windows(text: str, size: int = WINDOW_WORDS) -> set[bytes]:

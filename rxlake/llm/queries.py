@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.llm import (
+    alignment,
     bpe,
     decontamination,
     extraction,
     fingerprints,
+    hard_negatives,
     jaccard,
     language,
+    licenses,
     quality,
     secrets,
     token_counts,
@@ -150,3 +153,45 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: how the tokens of two tokenizers align, and how usual their links are."""
+    documents = table(spark, source_dir, "documents")
+    aligned = alignment.align(
+        documents, "byte_bpe_50k.json", "piece_bpe_32k.model", keep=["doc_id"]
+    )
+    groups = F.when(F.col("n_groups") > 0, sha256(F.col("groups"))).otherwise("")
+    digest = aligned.withColumn("groups_sha256", groups).drop("groups")
+    weighed = alignment.weigh_links(digest)
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return weighed.select("doc_id", *counts, "groups_sha256")
+
+
+def hard_negative_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per anchor (every hundredth vector) and positive: the best rows of another label in its window.
+
+    Every seventh vector counts under the next label, as if it had been labelled wrongly.
+    """
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(
+        table(spark, source_dir, "embeddings"), F.col("id") % 100 == 0, label=shifted
+    ).withColumn("rank", F.col("rank").cast("int"))
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: where plain licence phrases stand, and the licences that its text covers."""
+    found = licenses.scan(table(spark, source_dir, "documents"), keep=["doc_id"])
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    plain = F.transform("phrases", lambda p: p.label)
+    starts = F.transform("phrases", lambda p: p["first"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        joined(plain).alias("base_labels"),
+        joined(F.concat(plain, F.transform("spans", lambda s: s.label))).alias("labels"),
+        "score",
+    )

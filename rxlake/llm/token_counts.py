@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,9 @@ BYTE_LEVEL = (
 )
 # One space between two other characters always starts a token of a byte-level vocabulary.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+# Characters of white space in a row from which the split pattern may run out of stack.
+LONG_SPACE = 100_000
+_LONG_SPACE = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
 
 
 def byte_of_symbol() -> dict[str, int]:
@@ -53,19 +57,16 @@ def batches_by_bytes(sizes: list[int], limit: int = BATCH_BYTES) -> list[range]:
     return [*ranges, range(start, len(sizes))] if sizes else []
 
 
-@lru_cache(maxsize=2)
-def length_encoder(name: str, vocabulary: bytes):
-    """A function from a list of strings to their token counts.
+@lru_cache(maxsize=4)
+def byte_level_encoder(
+    name: str, vocabulary: bytes, special: bool = True
+) -> Callable[[list[str]], list[list[int]]] | None:
+    """A function from texts to token ids for a `.json` file of plain byte-level BPE, else None.
 
-    A `.model` file is read by sentencepiece. A `.json` file of plain byte-level BPE is run by
-    tiktoken, which gives the same tokens several times faster than tokenizers; any other `.json`
-    file is run by tokenizers. Returns the function and whether texts may be cut for it.
+    tiktoken encodes most texts, as it gives the same tokens as tokenizers several times faster.
+    Its split pattern fails on very long white space, so tokenizers encodes texts that have any.
+    Without `special`, special strings inside a text are plain text.
     """
-    if name.endswith(".model"):
-        import sentencepiece
-
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
-        return lambda texts: [len(x) for x in pieces.encode(texts, num_threads=1)], False
     spec = json.loads(vocabulary)
     model, split = spec["model"], spec.get("pre_tokenizer") or {}
     plain = (
@@ -78,28 +79,71 @@ def length_encoder(name: str, vocabulary: bytes):
         and not model.get("continuing_subword_prefix")
         and not model.get("ignore_merges")
     )
-    if plain:
-        import tiktoken
-
-        symbols = byte_of_symbol()
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = {
-            bytes(symbols[c] for c in token): i
-            for token, i in model["vocab"].items()
-            if token not in special
-        }
-        encoding = tiktoken.Encoding(
-            name, pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens=special
-        )
-        count = lambda texts: [
-            len(x) for x in encoding.encode_batch(texts, num_threads=1, allowed_special="all")
+    if not plain:
+        return None
+    import tiktoken
+
+    symbols = byte_of_symbol()
+    marks = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {
+        bytes(symbols[c] for c in token): i
+        for token, i in model["vocab"].items()
+        if token not in marks
+    }
+    encoding = tiktoken.Encoding(
+        name,
+        pat_str=BYTE_LEVEL,
+        mergeable_ranks=ranks,
+        special_tokens=marks if special else {},
+    )
+    slow = []
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        hard = {i for i, t in enumerate(texts) if len(t) >= LONG_SPACE and _LONG_SPACE.search(t)}
+        easy = [t for i, t in enumerate(texts) if i not in hard] if hard else texts
+        if special:
+            found = encoding.encode_batch(easy, num_threads=1, allowed_special="all")
+        else:
+            found = list(map(encoding.encode_ordinary, easy))
+        if not hard:
+            return found
+        if not slow:
+            slow.append(library_tokenizer(vocabulary))
+            slow[0].encode_special_tokens = not special
+        rest = iter(found)
+        return [
+            slow[0].encode(t, add_special_tokens=False).ids if i in hard else next(rest)
+            for i, t in enumerate(texts)
         ]
-        return count, True
+
+    return encode
+
+
+def library_tokenizer(vocabulary: bytes):
+    """The tokenizers library's own reading of a `.json` file, without truncation or padding."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary.decode())
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
+
+
+@lru_cache(maxsize=2)
+def length_encoder(name: str, vocabulary: bytes):
+    """A function from a list of strings to their token counts, and whether texts may be cut for it.
+
+    A `.model` file is read by sentencepiece, a `.json` file by `byte_level_encoder` if it can be,
+    else by tokenizers.
+    """
+    if name.endswith(".model"):
+        import sentencepiece
+
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
+        return lambda texts: [len(x) for x in pieces.encode(texts, num_threads=1)], False
+    if encode := byte_level_encoder(name, vocabulary):
+        return lambda texts: [len(x) for x in encode(texts)], True
+    tokenizer = library_tokenizer(vocabulary)
     return lambda texts: [
         len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
     ], False
