@@ -94,13 +94,24 @@ def remainder(id_col: str, modulus: int) -> Column:
     return F.coalesce(F.crc32(quoted(id_col).cast("string")) % modulus, F.lit(0)).cast("int")
 
 
-def bounded_sample(df: DataFrame, id_col: str, rows: int) -> DataFrame:
-    """About `rows` rows of `df` (all when it has fewer), chosen by a hash of the id."""
-    total = df.count()
-    if total <= rows:
+def bounded_sample(
+    df: DataFrame, id_col: str, rows: int, text_col: str | None = None, chars: int = 0
+) -> DataFrame:
+    """About `rows` rows of `df` (all when it has fewer), chosen by a hash of the id.
+
+    With `text_col` the rows also hold about `chars` characters there at most; only a text that is
+    longer than that alone never takes part.
+    """
+    size = F.lit(0)
+    if text_col:
+        size = F.length(quoted(text_col))
+        df = df.filter(size <= chars)
+    total, length = df.agg(F.count("*"), F.sum(size)).first()
+    share = min(rows / max(total, 1), chars / length if length else 1)
+    if share >= 1:
         return df
     part = F.pmod(F.xxhash64(quoted(id_col)), F.lit(1_000_000))
-    return df.filter(part < int(1_000_000 * rows / total))
+    return df.filter(part < int(1_000_000 * share))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame
@@ -89,18 +90,16 @@ def _scorer(items: list[tuple[str | None, str]], size: int) -> Scorer:
 _HIT_FIELDS = ("first", "last", "start", "end", "item")
 
 
-def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str) -> list[list[tuple]]:
-    """The items in blocks of bounded size; one block unless the benchmark is very large."""
+def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple]]:
+    """The items in blocks of bounded size, read one at a time; one unless the benchmark is very large."""
     rows = benchmark.select(
         quoted(item_col).cast("string").alias("item"), quoted(text_col).cast("string").alias("text")
     ).filter("text is not null")
     size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // BLOCK_CHARS + 1
     key = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
-    return [
-        [tuple(r) for r in (rows if blocks == 1 else rows.filter(key == b)).distinct().collect()]
-        for b in range(blocks)
-    ]
+    for b in range(blocks):
+        yield [tuple(r) for r in (rows if blocks == 1 else rows.filter(key == b)).distinct().collect()]
 
 
 def words_covered(hits: Column) -> Column:

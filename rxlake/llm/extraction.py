@@ -8,13 +8,20 @@ from html import unescape
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.llm.common import free_name, map_texts, quoted
+from rxlake.llm.common import free_name, map_texts, quoted, settle
 
 # Elements that never hold article text, whatever their class.
 SKIPPED_TAGS = frozenset(
-    "nav header footer aside form script style noscript template iframe svg button select "
+    "nav header footer aside form script style noscript template iframe svg button select label "
     "textarea head title dialog object canvas".split()
 )
+# Elements whose class or id does not tell that they are left out.
+NEVER_BY_NAME = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
+# Names that tell how a page is laid out, or that head an article, and say nothing of what is inside.
+LAYOUT_NAMES = re.compile(
+    r"(?<!\S)(?:(?:with|without|has|no|hide|show)[_-]\S+|(?:entry|post|article|story)[_-]header)(?!\S)",
+    re.IGNORECASE,
+)
 # Words in a class or id that mark menus, notices, adverts, comments and the like.
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
@@ -34,6 +41,11 @@ VOID_TAGS = frozenset(
 CONTAINERS = frozenset("article main section div body td".split())
 # Text beside an article belongs to it when at most this share of its characters is linked.
 LINKED_SHARE = 0.25
+# An article or main element is looked into first if it holds one part in so many of the plain text.
+ARTICLE_SHARE = 3
+# Hosts whose paths may be sent to every executor; with more, a host's pages are dealt to HOST_PARTS keys.
+BROADCAST_HOSTS = 500_000
+HOST_PARTS = 64
 # An open paragraph or item ends where the next one begins.
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 
@@ -47,7 +59,7 @@ _NAME = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))",
 _ROLE = re.compile(r"\brole\s*=\s*[\"']?(?:navigation|banner|contentinfo|complementary)", re.I)
 _HIDDEN = re.compile(r"\shidden(?:[\s=/]|$)", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
-_ARTICLE = re.compile(r"/article(?:[./]|$)")
+_ARTICLE, _MAIN = (re.compile(rf"/{tag}(?:\.[^/]*)?(?=/|$)") for tag in ("article", "main"))
 
 
 def ends_before(tag: str, last: str, _path: str, hidden: bool) -> bool:
@@ -62,10 +74,13 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
 
     A path names the enclosing containers by tag and first class, digits replaced by #, so that
     pages of one template share it. Unclosed and stray tags are tolerated, as is a page that was
-    cut off.
+    cut off. A form is skipped unless it holds over half of the text, as where the whole page
+    stands in one.
     """
     stack: list[tuple[str, str, bool]] = []
     blocks: list[tuple[str, str, int]] = []
+    # First block and block after the last of each outermost form.
+    forms: list[list[int]] = []
     parts: list[str] = []
     linked, skipped, at = 0, 0, 0
     path = ""
@@ -80,8 +95,10 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
 
     def pop() -> None:
         nonlocal path, skipped
-        _, path, hidden = stack.pop()
+        tag, path, hidden = stack.pop()
         skipped -= hidden
+        if tag == "form" and forms and len(forms[-1]) == 1 and all(t != "form" for t, *_ in stack):
+            forms[-1].append(len(blocks))
 
     for m in _TOKEN.finditer(html):
         if m.start() > at and not skipped:
@@ -106,11 +123,14 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
         while tag in BLOCK_TAGS and stack and ends_before(tag, *stack[-1]):
             pop()
         names = " ".join(a or b or c for a, b, c in _NAME.findall(attributes))
+        by_name = tag not in NEVER_BY_NAME and SKIPPED_NAMES.search(LAYOUT_NAMES.sub(" ", names))
         hidden = (
-            tag in SKIPPED_TAGS
-            or bool(names and tag not in ("html", "body") and SKIPPED_NAMES.search(names))
+            (tag in SKIPPED_TAGS and tag != "form")
+            or bool(names and by_name)
             or bool(attributes and (_ROLE.search(attributes) or _HIDDEN.search(attributes)))
         )
+        if tag == "form" and all(t != "form" for t, *_ in stack):
+            forms.append([len(blocks)])
         stack.append((tag, path, hidden))
         skipped += hidden
         if tag in CONTAINERS:
@@ -119,6 +139,11 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
     if at < len(html) and not skipped:
         parts.append(html[at:])
     flush()
+    total = sum(len(text) for _, text, _ in blocks)
+    for first, *end in reversed(forms):
+        inside = blocks[first : end[0] if end else len(blocks)]
+        if 2 * sum(len(text) for _, text, _ in inside) <= total:
+            del blocks[first : first + len(inside)]
     return blocks
 
 
@@ -128,9 +153,11 @@ def best_container(
     """The container that holds the page's article whole, and its score.
 
     The search starts at `known` where the page has text in it, else at the container whose own
-    and inner blocks hold the most unlinked text; text in inner containers counts less with each
-    level there, so a page's body does not always win. From there it climbs to the outermost
-    container that adds article text, so a headline or lead beside the long part stays.
+    and inner blocks hold the most unlinked text, inside an article or main element if one holds a
+    good part of it; text in inner containers counts less with each level there, so a page's body
+    does not always win. From there it climbs to the article or main
+    element around it, else to the outermost container that adds article text, so a headline or lead
+    beside the long part stays.
     """
     scores: dict[str, float] = {}
     # The empty path is the page itself, as a page may lack a body tag.
@@ -146,14 +173,22 @@ def best_container(
             path = path.rpartition("/")[0]
     if not scores:
         return None, 0.0
-    best = known if known in scores else max(scores, key=lambda p: (scores[p], -len(p), p))
-    outer, score = best, scores[best]
+    best, score = known, scores.get(known, 0.0)
+    if known not in scores:
+        named = [[p for p in scores if element.search(p)] for element in (_ARTICLE, _MAIN)]
+        for paths in (*named, list(scores)):
+            best = max(paths, key=lambda p: (scores[p], -len(p), p), default=None)
+            score = scores.get(best, 0.0)
+            if score * ARTICLE_SHARE >= sizes[""] - links[""]:
+                break
+    for element in (_ARTICLE, _MAIN):
+        if around := list(element.finditer(best)):
+            return best[: around[-1].end()], score
+    outer = best
     while outer:
         outer = outer.rpartition("/")[0]
-        tag = outer.rpartition("/")[2].partition(".")[0]
-        whole = tag == "article" or (tag == "main" and not _ARTICLE.search(best))
         added = sizes[outer] - sizes[best]
-        if added and (whole or links[outer] - links[best] <= LINKED_SHARE * added):
+        if added and links[outer] - links[best] <= LINKED_SHARE * added:
             best = outer
     return best or None, score
 
@@ -211,9 +246,18 @@ def extract(
     or empty page has an empty text. A page without a host is judged with the others that lack
     one. Result columns replace input columns of the same names.
     """
-    winners = host_paths(pages, url_col, html_col)
-    site, path = free_name(pages, "host"), free_name(pages, "path")
+    winners = settle(host_paths(pages, url_col, html_col))
+    site, path, part = (free_name(pages, n) for n in ("host", "path", "part"))
     winners = winners.select(quoted("host").alias(site), quoted("path").alias(path))
-    joined = pages.withColumn(site, host(quoted(url_col))).join(winners, site, "left")
+    named = pages.withColumn(site, host(quoted(url_col)))
+    if winners.count() <= BROADCAST_HOSTS:
+        joined = named.join(F.broadcast(winners), site, "left")
+    else:
+        # The pages of a host are dealt out over several keys, each of which has the host's path.
+        parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
+        number = (F.monotonically_increasing_id() % HOST_PARTS).cast("int")
+        joined = named.withColumn(part, number).join(
+            winners.withColumn(part, parts), [site, part], "left"
+        )
     carried = pages.columns if keep is None else keep
     return map_texts(joined, lambda: _take, "text string", html_col, carried, [path])

@@ -11,11 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from rxlake.llm.common import Scorer, bounded_sample, map_texts, quoted
+from rxlake.llm.common import Scorer, map_texts, quoted
 
-# Bounds of the fitted model: labelled documents read, and words kept.
+# Bounds of the fitted model: labelled documents read, shared out over the languages with at least
+# LEAST_DOCUMENTS for each, and words kept.
 SAMPLE_DOCUMENTS = 8_000
+LEAST_DOCUMENTS = 50
 MODEL_WORDS = 60_000
 LONGEST_GRAM = 5
 # Characters of the words whose scores a task remembers from text to text.
@@ -72,12 +75,20 @@ def fit(
 ) -> LanguageModel:
     """Learn from rows with a language: words are counted by Spark, the commonest ones kept.
 
-    At most about SAMPLE_DOCUMENTS rows are read and MODEL_WORDS (language, word) pairs kept.
+    About SAMPLE_DOCUMENTS rows are read and MODEL_WORDS (language, word) pairs kept. Both are shared
+    out evenly, so that a rare language keeps its words beside a common one.
     """
-    rows = labelled.filter(quoted(lang_col).isNotNull() & quoted(text_col).isNotNull())
-    rows = bounded_sample(rows, id_col, SAMPLE_DOCUMENTS).select(
-        quoted(lang_col).cast("string").alias("lang"), quoted(text_col).alias("text")
+    rows = labelled.filter(quoted(lang_col).isNotNull() & quoted(text_col).isNotNull()).select(
+        quoted(lang_col).cast("string").alias("lang"),
+        quoted(text_col).alias("text"),
+        F.pmod(F.xxhash64(quoted(id_col)), F.lit(1_000_000)).alias("part"),
     )
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
+    languages, total = sizes.agg(F.count("*"), F.sum("rows")).first()
+    if (total or 0) > SAMPLE_DOCUMENTS:
+        quota = max(SAMPLE_DOCUMENTS / languages, LEAST_DOCUMENTS)
+        rows = rows.join(sizes, "lang").filter(F.col("part") * F.col("rows") < 1_000_000 * quota)
+    rows = rows.select("lang", "text")
 
     def count(batches):
         for batch in batches:
@@ -92,8 +103,9 @@ def fit(
 
     counted = rows.mapInArrow(count, "lang string, word string, n long")
     totals = counted.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    top = totals.orderBy(F.desc("n"), "lang", "word").limit(MODEL_WORDS)
-    return build_model([tuple(r) for r in top.collect()])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    top = totals.withColumn("place", place).orderBy("place", "lang").limit(MODEL_WORDS)
+    return build_model([tuple(r) for r in top.select("lang", "word", "n").collect()])
 
 
 def word_rows(word: str, model: LanguageModel) -> list[int]:

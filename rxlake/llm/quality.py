@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from rxlake.llm.common import Scorer, bounded_sample, map_texts, quoted
 from rxlake.llm.hashing import word_bounds, word_hashes
 
-# Bounds of the fit: labelled documents read, and the longest text among them.
+# Bounds of the fit: labelled documents read, and their characters together.
 SAMPLE_DOCUMENTS = 6_000
-SAMPLE_CHARS = 20_000
+SAMPLE_CHARS = 20_000_000
 STEPS = 250
 THRESHOLD = 0.3
 
@@ -176,15 +176,12 @@ def fit(
     text_col: str = "text",
     label_col: str = "quality",
 ) -> LineField | None:
-    """Learn from at most about SAMPLE_DOCUMENTS rows with a 0/1 label and a text.
+    """Learn from at most about SAMPLE_DOCUMENTS rows, of SAMPLE_CHARS characters together.
 
-    Texts longer than SAMPLE_CHARS are left out of the fit, so what the driver gathers is bounded.
-    Returns None when there is no such row.
+    All rows with a text and a label 0 or 1 are used when they are fewer. Returns None without any.
     """
-    rows = labelled.filter(
-        quoted(label_col).isin(0, 1) & quoted(text_col).isNotNull()
-    ).filter(f"length(`{text_col}`) <= {SAMPLE_CHARS}")
-    rows = bounded_sample(rows, id_col, SAMPLE_DOCUMENTS)
+    rows = labelled.filter(quoted(label_col).isin(0, 1) & quoted(text_col).isNotNull())
+    rows = bounded_sample(rows, id_col, SAMPLE_DOCUMENTS, text_col, SAMPLE_CHARS)
     sample = rows.select(quoted(text_col), quoted(label_col)).collect()
     return train([t for t, _ in sample], [y for _, y in sample]) if sample else None
 

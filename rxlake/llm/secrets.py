@@ -23,7 +23,7 @@ ASSIGN_LEAST = 12
 # Strong patterns, and weak ones that count only near a complementary part.
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-KEY = r"(?<![A-Za-z0-9/+])(?=[A-Za-z/+]*[0-9])(?=[^A-Z]*[A-Z])[A-Za-z0-9/+]{32,}={0,2}"
+KEY = r"(?<![A-Za-z0-9/+])(?=[A-Za-z/+]*[0-9])(?=[a-z0-9/+]*[A-Z])[A-Za-z0-9/+]{32,}={0,2}"
 ENDPOINT = (
     r"(?:https?|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]+"
     r"|(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?::\d{1,5})?(?![\d.])"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame
 from rxlake.llm.common import Scorer, bounded_sample, map_texts, quoted
 from rxlake.llm.quality import calibrate
 
-# Bounds of the fit: rows read of each label, and the longest text among them.
-SAMPLE_DOCUMENTS = 1_500
-SAMPLE_CHARS = 4_000
-EPOCHS = 5
+# Bounds of the fit: rows read of each label, and their characters together.
+SAMPLE_DOCUMENTS = 3_000
+SAMPLE_CHARS = 12_000_000
+EPOCHS = 4
 THRESHOLD = 0.3
 
 # A small sample is read more often, up to this many times.
@@ -22,8 +23,10 @@ MOST_EPOCHS = 20
 
 # Words per window, and from one window to the next: neighbouring windows overlap.
 WINDOW = 32
-STRIDE = 24
+STRIDE = 16
 VOCABULARY = 4_096
+# Texts that must hold a word before the network knows it as a whole.
+LEAST_TEXTS = 3
 BUCKETS = 1 << 14
 WORD_SIZE = 8
 CHAR_SIZE = 8
@@ -54,7 +57,7 @@ def char_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     The buckets of the first word come first, then those of the second, and so on.
     """
-    marked = [f"<{w[:40]}>".encode("utf-8", "surrogatepass") for w in words]
+    marked = [f"<{w}>".encode("utf-8", "surrogatepass") for w in words]
     lengths = np.array([len(m) for m in marked])
     text = np.frombuffer(b"".join(marked) + bytes(4), np.uint8).astype(np.uint32)
     ends = np.cumsum(lengths)
@@ -211,8 +214,27 @@ def text_odds(reader: Reader, texts: list[list[str]]) -> tuple[np.ndarray, np.nd
     return odds[best], rows, best
 
 
+def leaning(toxic: np.ndarray, seen: np.ndarray, share: float) -> np.ndarray:
+    """How far the toxic texts among those `seen` exceed their usual share, in deviations."""
+    return (toxic - seen * share) / np.sqrt(seen * share + 1)
+
+
+def telling_words(texts: list[list[str]], truth: np.ndarray) -> list[str]:
+    """The words that lean most to toxic or to clean texts, rare ones left out."""
+    seen, toxic = Counter(), Counter()
+    for words, label in zip(texts, truth, strict=True):
+        own = set(words)
+        seen.update(own)
+        if label:
+            toxic.update(own)
+    words = sorted(w for w, n in seen.items() if n >= LEAST_TEXTS)
+    counts = np.array([(toxic[w], seen[w]) for w in words], float).reshape(-1, 2).T
+    order = np.argsort(-np.abs(leaning(*counts, truth.mean())), kind="stable")
+    return [words[i] for i in order[:VOCABULARY]]
+
+
 def initial(words: list[str], seed: int = 7) -> Network:
-    """A network with small random weights and a row for each of the commonest words."""
+    """A network with small random weights and a row for each word that it knows as a whole."""
     draw = np.random.default_rng(seed)
     make = lambda *shape, scale: draw.normal(0, scale, shape).astype(np.float32)
     size = WORD_SIZE + CHAR_SIZE
@@ -242,10 +264,11 @@ def lean(network: Network, texts: list[list[str]], truth: np.ndarray) -> None:
         places = [grams[starts[i] : starts[i] + sizes[i]] for i in map(known.get, own)]
         if places:
             seen["chars"][label][np.unique(np.concatenate(places))] += 1
-    share = truth.mean()
     for name, (clean, toxic) in seen.items():
-        expected = (clean + toxic) * share
-        network.values[name][:, 0] = np.clip((toxic - expected) / np.sqrt(expected + 1), -3, 3)
+        # Character sequences occur in many words, so each of them says less.
+        weight = 1.0 if name == "words" else 0.1
+        lean_by = leaning(toxic, clean + toxic, truth.mean()) / 3
+        network.values[name][:, 0] = weight * np.clip(lean_by, -3, 3)
     network.values["words"][0] = 0
 
 
@@ -303,12 +326,7 @@ def train(texts: list[str], labels: list[int]) -> Network:
     """Fit the network to labelled texts, each taught by its most toxic window so far."""
     split = [tokens(t) for t in texts]
     truth = np.asarray(labels, np.float32)
-    counts: dict[str, int] = {}
-    for words in split:
-        for w in set(words):
-            counts[w] = counts.get(w, 0) + 1
-    common = sorted(counts, key=lambda w: (-counts[w], w))[:VOCABULARY]
-    network, draw = initial(common), np.random.default_rng(11)
+    network, draw = initial(telling_words(split, truth)), np.random.default_rng(11)
     lean(network, split, truth)
     first = {k: np.zeros_like(x) for k, x in network.values.items()}
     second = {k: np.zeros_like(x) for k, x in network.values.items()}
@@ -340,17 +358,17 @@ def fit(
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> Network | None:
-    """Learn from at most about SAMPLE_DOCUMENTS rows of each label 0 and 1.
+    """Learn from at most about SAMPLE_DOCUMENTS rows and SAMPLE_CHARS characters of each label.
 
-    Texts longer than SAMPLE_CHARS are left out of the fit, so what the driver gathers is bounded.
-    Returns None when there is no such row.
+    All labelled rows are used when they are fewer. Returns None when there is no row with a text and
+    a label 0 or 1.
     """
     rows = labelled.filter(quoted(text_col).isNotNull())
-    rows = rows.filter(f"length(`{text_col}`) <= {SAMPLE_CHARS}")
     sample = []
     for label in (0, 1):
         own = rows.filter(quoted(label_col) == label)
-        own = bounded_sample(own, id_col, SAMPLE_DOCUMENTS).select(quoted(id_col), quoted(text_col))
+        own = bounded_sample(own, id_col, SAMPLE_DOCUMENTS, text_col, SAMPLE_CHARS)
+        own = own.select(quoted(id_col), quoted(text_col))
         sample += [(str(i), t, label) for i, t in own.collect()]
     sample.sort()
     return train([t for _, t, _ in sample], [y for _, _, y in sample]) if sample else None
