@@ -8,6 +8,8 @@ and the joins that follow see one row per key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,6 +67,41 @@ def monthly_activity(registry: DataFrame, visits: DataFrame, prescriptions: Data
     )
 
 
+# Size of a sketch of distinct physicians: 2 to this power counters, for an error of about 0.8%.
+SKETCH_SIZE = 14
+
+
+def activity_sketches(registry: DataFrame, visits: DataFrame, prescriptions: DataFrame) -> DataFrame:
+    """One mergeable sketch of the active physicians per specialty and month.
+
+    The sketches are built straight from the facts, and each task sends one per specialty
+    and month. Those of new facts are added with :func:`merge_sketches`.
+    """
+    keys = ["physician_id", "year", "month"]
+    facts = visits.select(*keys).union(prescriptions.select(*keys)).dropna()
+    return (specialty_pairs(registry).join(facts, "physician_id")
+            .groupBy("specialty", F.make_date("year", "month", F.lit(1)).alias("month"))
+            .agg(F.hll_sketch_agg("physician_id", SKETCH_SIZE).alias("sketch")))
+
+
+def merge_sketches(*parts: DataFrame) -> DataFrame:
+    """Stored sketches and those of newer facts as one table; no fact is read again."""
+    every = reduce(DataFrame.unionByName, parts)
+    return every.groupBy("specialty", "month").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def active_in_spans(sketches: DataFrame, year: int = 2023) -> DataFrame:
+    """Distinct active physicians per specialty and span of months within ``year``, from sketches alone."""
+    day = lambda m: F.make_date(F.lit(year), m, F.lit(1))
+    month = F.month("month")
+    return (sketches.where(F.year("month") == year)
+            .withColumn("first_month", F.explode(F.sequence(F.lit(1), month)))
+            .withColumn("last_month", F.explode(F.sequence(month, F.lit(12))))
+            .groupBy("specialty", day(F.col("first_month")).alias("first_month"),
+                     day(F.col("last_month")).alias("last_month"))
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("physicians_approx")))
+
+
 def last_activity_per_physician(registry: DataFrame, visits: DataFrame,
                                 prescriptions: DataFrame) -> DataFrame:
     """Per registered physician: latest visit and prescription dates and row counts."""

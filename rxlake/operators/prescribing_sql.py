@@ -68,3 +68,23 @@ SELECT rx_month, known_month, lines, volume,
                  AND l.known_month = (SELECT max(known_month) FROM months)) AS share_of_latest
 FROM sums s
 """
+
+CLASS_AFFINITY_SQL = CURATED_CTES + """,
+held AS (SELECT DISTINCT physician_id, product_class AS c FROM prescriptions
+         WHERE physician_id IS NOT NULL AND product_class IS NOT NULL
+           AND rx_date BETWEEN DATE '2022-08-25' AND DATE '2023-08-24'),
+total AS (SELECT count(DISTINCT physician_id) AS n FROM held),
+single AS (SELECT c, count(*) / any_value(total.n) AS support FROM held, total GROUP BY c),
+sets AS (
+  SELECT [a.c, b.c] AS classes, count(*) AS physicians
+  FROM held a JOIN held b ON a.physician_id = b.physician_id AND a.c < b.c GROUP BY ALL
+  UNION ALL
+  SELECT [a.c, b.c, d.c], count(*)
+  FROM held a JOIN held b ON a.physician_id = b.physician_id AND a.c < b.c
+              JOIN held d ON a.physician_id = d.physician_id AND b.c < d.c GROUP BY ALL)
+SELECT classes, physicians, physicians / n AS support,
+       physicians / n / list_product([(SELECT support FROM single WHERE c = classes[1]),
+                                      (SELECT support FROM single WHERE c = classes[2]),
+                                      coalesce((SELECT support FROM single WHERE c = classes[3]), 1)]) AS lift
+FROM sets, total WHERE 100 * physicians >= 5 * n
+"""

@@ -7,7 +7,7 @@ run makes it ready; anything else, including no run at all, is waiting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ALLOWED_STATES = ("success",)
@@ -68,3 +68,38 @@ def run_duration_stats(task_runs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("runs"), F.count_if(finished).alias("finished"),
                  F.avg(dur).alias("avg_seconds"), F.min(dur).alias("min_seconds"),
                  F.max(dur).alias("max_seconds")))
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def run_concurrency(runs: DataFrame, first_day: str, last_day: str, limit: int = 1) -> DataFrame:
+    """Per workflow and day: the most runs at once, and the seconds with more than ``limit``.
+
+    Every run is cut at midnight, and each day's starts and ends are swept in order, a
+    running sum giving the runs active from one to the next. A run does not overlap
+    one that starts as it ends.
+    """
+    timed = (runs.distinct().where(F.col("ended_at") > F.col("started_at"))
+             .select("dag_id", "started_at", "ended_at", F.to_date("started_at").alias("from_day"),
+                     F.to_date("ended_at").alias("to_day")))
+    within = lambda ts: ((F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * 1_000_000
+                         + (F.expr(f"extract(SECOND FROM {ts})") * 1_000_000).cast("long"))
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    touched = (timed.where((F.col("from_day") <= last) & (F.col("to_day") >= first))
+               .withColumn("day", F.explode(F.sequence(F.greatest("from_day", first), F.least("to_day", last))))
+               .select("dag_id", "day",
+                       F.when(F.col("day") == F.col("from_day"), within("started_at")).otherwise(0).alias("a"),
+                       F.when(F.col("day") == F.col("to_day"), within("ended_at"))
+                       .otherwise(DAY_MICROS).alias("b"))
+               .where(F.col("a") < F.col("b")))
+    moves = F.array(F.struct(F.col("a").alias("at"), F.lit(1).alias("change")),
+                    F.struct(F.col("b").alias("at"), F.lit(-1).alias("change")))
+    order = Window.partitionBy("dag_id", "day").orderBy("at")
+    swept = (touched.select("dag_id", "day", F.inline(moves)).groupBy("dag_id", "day", "at")
+             .agg(F.sum("change").alias("change"))
+             .select("dag_id", "day", F.sum("change").over(order).alias("active"),
+                     (F.lead("at").over(order) - F.col("at")).alias("micros")))
+    over = F.when(F.col("active") > limit, F.col("micros")).otherwise(0)
+    return swept.groupBy("dag_id", "day").agg(F.max("active").alias("peak_runs"),
+                                              (F.sum(over) / 1e6).alias("over_limit_seconds"))

@@ -31,3 +31,18 @@ SELECT dag_id, task_id, count(*) AS runs,
        avg(s) AS avg_seconds, min(s) AS min_seconds, max(s) AS max_seconds
 FROM d GROUP BY ALL
 """
+
+RUN_CONCURRENCY_SQL = """
+WITH runs AS (SELECT DISTINCT * FROM dag_runs WHERE ended_at > started_at),
+days AS (SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2023-12-31', INTERVAL 1 DAY)) AS TIMESTAMP) AS d),
+parts AS (SELECT dag_id, d, greatest(started_at, d) AS a, least(ended_at, d + INTERVAL 1 DAY) AS b
+          FROM runs JOIN days ON started_at < d + INTERVAL 1 DAY AND ended_at > d),
+edges AS (SELECT dag_id, d, a AS t FROM parts UNION SELECT dag_id, d, b FROM parts),
+gaps AS (SELECT dag_id, d, t, lead(t) OVER (PARTITION BY dag_id, d ORDER BY t) AS u FROM edges),
+active AS (SELECT g.dag_id, g.d, g.t, g.u, count(*) AS n FROM gaps g
+           JOIN parts p ON p.dag_id IS NOT DISTINCT FROM g.dag_id AND p.d = g.d AND p.a <= g.t AND p.b >= g.u
+           WHERE g.u IS NOT NULL GROUP BY ALL)
+SELECT dag_id, CAST(d AS DATE) AS day, max(n) AS peak_runs,
+       coalesce(sum(epoch_us(u) - epoch_us(t)) FILTER (WHERE n > 1), 0) / 1e6 AS over_limit_seconds
+FROM active GROUP BY dag_id, d
+"""

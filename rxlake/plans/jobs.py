@@ -18,13 +18,17 @@ from rxlake.operators import (
     catalogue,
     curate,
     growth,
+    linkage,
     metadata,
+    nowcast,
+    patterns,
     prescribing,
     registry,
     runlog,
     scoring,
     segments,
     targeting,
+    visiting,
 )
 from rxlake.plans.context import RAW_TABLES, JobContext, report_preview, report_schema
 from rxlake.sources.documents import read_collection
@@ -221,6 +225,16 @@ def approx_monthly_activity(spark: SparkSession, source_dir: str,
                                      approximate=True)
 
 
+def activity_sketches(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Distinct active physicians per specialty and span of months of 2023, from stored sketches.
+
+    One sketch per specialty and month of the whole history goes to ``marts/activity_sketches``.
+    """
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    stored = ctx.lake.replace(activity.activity_sketches(*ctx.curated()), "marts", "activity_sketches")
+    return activity.active_in_spans(stored, 2023)
+
+
 def last_activity_per_physician(spark: SparkSession, source_dir: str,
                                 lake_root: str | None = None) -> DataFrame:
     """Latest visit and prescription dates and counts per registered physician."""
@@ -353,6 +367,31 @@ def physician_crosswalk(spark: SparkSession, source_dir: str, lake_root: str | N
     return ctx.lake.replace(registry.physician_crosswalk(*ctx.curated()), "curated", "physician_crosswalk")
 
 
+def registry_linkage(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The person behind each registry record into ``curated/registry_linkage``."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return ctx.lake.replace(linkage.registry_linkage(ctx.registry(), ctx.reuse), "curated", "registry_linkage")
+
+
+# ---------------------------------------------------------------- visit histories
+
+
+def physician_at_visit(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Each visit with the registry record in force on its day."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return visiting.physician_at_visit(ctx.visits(), ctx.registry())
+
+
+def visit_campaigns(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Runs of visits to one physician with gaps of at most 30 days."""
+    return visiting.visit_campaigns(JobContext.of(spark, source_dir, lake_root).visits(), 30)
+
+
+def visit_retention(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Share of visited physicians that each tenant sees again within 30 to 365 days."""
+    return visiting.visit_retention(JobContext.of(spark, source_dir, lake_root).visits(), AS_OF)
+
+
 # ---------------------------------------------------------------- changes in prescribing
 
 
@@ -375,6 +414,30 @@ def rx_restatement(spark: SparkSession, source_dir: str, lake_root: str | None =
     return prescribing.rx_restatement(JobContext.of(spark, source_dir, lake_root).raw("rx_deliveries"))
 
 
+def rx_nowcast(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Estimated final volume of prescription months still filling up into ``marts/rx_nowcast``.
+
+    The error beside that of the volumes known so far goes to ``marts/rx_nowcast_errors``.
+    """
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    restated = ctx.reuse(prescribing.rx_restatement(ctx.raw("rx_deliveries")))
+    written = ctx.lake.replace(nowcast.rx_nowcast(restated), "marts", "rx_nowcast")
+    errors = ctx.lake.replace(nowcast.nowcast_errors(written, restated), "marts", "rx_nowcast_errors")
+    report_preview("rx_nowcast_errors", errors)
+    return written
+
+
+def volume_breaks(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Months of the last 24 whole ones in which a physician's prescribing moved to another level."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return patterns.volume_breaks(ctx.prescriptions((2021, 2023)))
+
+
+def class_affinity(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Product classes that the same physicians prescribe, with their lift over chance."""
+    return patterns.class_affinity(JobContext.of(spark, source_dir, lake_root).prescriptions((2022, 2023)))
+
+
 def volume_forecast(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Predicted volume of the next three months per physician into ``marts/volume_forecast``.
 
@@ -644,6 +707,12 @@ def run_duration_stats(spark: SparkSession, source_dir: str, lake_root: str | No
     return runlog.run_duration_stats(JobContext.of(spark, source_dir, lake_root).raw("task_runs"))
 
 
+def run_concurrency(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Most runs at once per workflow and day of 2023, and the time over one active run."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    return runlog.run_concurrency(ctx.raw("dag_runs"), STATUS_START, STATUS_END)
+
+
 GATED_SCHEMA = StructType([StructField("report", StringType()), StructField("gate", StringType()),
                            StructField("row_count", LongType())])
 
@@ -755,8 +824,9 @@ def lake_rebuild(spark: SparkSession, source_dir: str, lake_root: str | None = N
     lake = JobContext.of(spark, source_dir, lake_root).lake
     stored = {}
     for job, zone, table in REBUILT_TABLES:
-        job(spark, source_dir, lake.root)
-        stored[job.__name__] = lake.read(zone, table)
+        # The schema makes a partitioned table without rows readable, as it has no files.
+        schema = job(spark, source_dir, lake.root).schema
+        stored[job.__name__] = lake.read(zone, table, schema)
     census = [f"SELECT '{zone.replace('marts', 'reports')}' AS zone, '{job.__name__}' AS table_name, "
               f"count(*) AS row_count, {len(stored[job.__name__].columns)} AS column_count "
               f"FROM {job.__name__}" for job, zone, _ in REBUILT_TABLES]

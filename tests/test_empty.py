@@ -14,7 +14,7 @@ from tests.compare import data_dir
 @pytest.fixture(scope="module")
 def empty_source():
     folder = tempfile.mkdtemp(prefix="empty-source-")
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, "rx_deliveries"):
         table = pq.read_table(os.path.join(data_dir("odd"), f"{t}.parquet"))
         pq.write_table(table.slice(0, 0), os.path.join(folder, f"{t}.parquet"))
     return folder
@@ -22,7 +22,8 @@ def empty_source():
 
 # Results that report on tables rather than rows keep their rows on empty input.
 FIXED_ROWS = {"refresh_curated_zone": 3, "catalog_refresh": 8, "schema_report": None,
-              "sql_over_zones": 4, "gated_report_refresh": 3, "key_match_report": 2}
+              "sql_over_zones": 4, "gated_report_refresh": 3, "key_match_report": 2,
+              "lake_rebuild": 20, "stream_report_refresh": 4}
 
 
 @pytest.mark.parametrize("name", sorted(_jobs()))
