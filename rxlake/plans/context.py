@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import sys
 from dataclasses import dataclass
 
@@ -51,6 +52,11 @@ class JobContext:
         """The tag of a raw table's files as they are now."""
         return files_tag(self.spark, f"{self.source_dir.rstrip('/')}/{name}.parquet")
 
+    def facts_tag(self) -> str:
+        """One tag for the files of the registry, the visits and the prescriptions together."""
+        tags = [self.source_tag(n) for n in ("physician_registry", "field_visits", "rx_records")]
+        return hashlib.sha1("".join(tags).encode()).hexdigest()[:16]
+
     # Curated inputs. A stored curated table is read when it was made from the
     # raw files as they are now: visits and prescriptions are partitioned by
     # year and month, so period filters prune whole folders. Otherwise the

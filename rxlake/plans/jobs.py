@@ -175,9 +175,10 @@ def yoy_by_state_corrected(spark: SparkSession, source_dir: str,
 def _score(spark: SparkSession, source_dir: str, lake_root: str | None, table: str,
            options: scoring.ScoreOptions) -> DataFrame:
     ctx = JobContext.of(spark, source_dir, lake_root)
+    tag = ctx.facts_tag()
     base = ctx.reuse(scoring.score_base(*ctx.curated(), include_inactive=options.include_inactive))
     scores = scoring.score_records(base, as_of="2023-08-24", options=options)
-    written = ctx.lake.replace(scores, "marts", table)
+    written = ctx.lake.replace(scores, "marts", table, source=tag)
     ordered = written.orderBy(F.col("total_score").desc_nulls_last(),
                               F.col("physician_id").asc_nulls_last(), F.col("tenant").asc_nulls_last())
     report_preview(table, ordered)
@@ -204,8 +205,13 @@ def physician_score_corrected(spark: SparkSession, source_dir: str,
 
 def score_preview_top12(spark: SparkSession, source_dir: str,
                         lake_root: str | None = None) -> DataFrame:
-    """The twelve best-scoring rows of the physician score, numbered."""
+    """The twelve best-scoring rows of the physician score, numbered.
+
+    The stored score is read if it was made from the raw files as they are now.
+    """
     ctx = JobContext.of(spark, source_dir, lake_root)
+    if stored := ctx.lake.snapshot("marts", "physician_score", ctx.facts_tag()):
+        return scoring.score_preview(spark.read.parquet(stored), 12)
     scores = scoring.score_records(ctx.reuse(scoring.score_base(*ctx.curated())))
     return scoring.score_preview(scores, 12)
 

@@ -10,10 +10,14 @@ backlog has landed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from rxlake.operators import activity
+from rxlake.plans import jobs
 from rxlake.plans.context import JobContext
 from rxlake.streaming import jobs as sj
 from rxlake.streaming import schemas
@@ -24,29 +28,66 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
+def _append(ctx: JobContext, name: str, raw_name: str, table: str, schema: StructType,
+            curated: Callable[[DataFrame], DataFrame], max_files: int | None) -> DataFrame:
+    """Append what has landed to a curated table, which reports then read as its newest snapshot."""
+    tag = ctx.source_tag(raw_name)
+    rows = curated(sj.landing_stream(ctx.spark, ctx.source_dir, f"{raw_name}*.parquet", schema, max_files))
+    _run(sj.append_curated(rows, ctx.lake.stream_path("curated", table), ctx.lake.checkpoint_location(name),
+                           partition_by=jobs.CURATED_PARTITIONS))
+    return ctx.lake.take_stream("curated", table, rows.schema, tag)
+
+
 def stream_curate_visits(spark: SparkSession, source_dir: str, lake_root: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append curated visits to ``curated/visits_stream`` as raw visit files land."""
-    ctx = JobContext.of(spark, source_dir, lake_root)
-    target = ctx.lake.path("curated", "visits_stream")
-    raw = sj.landing_stream(spark, source_dir, "field_visits*.parquet", schemas.RAW_VISITS,
-                            max_files_per_trigger)
-    _run(sj.append_curated(sj.curate_visits_stream(raw), target,
-                           ctx.lake.checkpoint_location("stream_curate_visits")))
-    return spark.read.parquet(target)
+    """Append curated visits to ``curated/visits`` as raw visit files land.
+
+    Landed files must not change: each is read once.
+    """
+    return _append(JobContext.of(spark, source_dir, lake_root), "stream_curate_visits", "field_visits",
+                   "visits", schemas.RAW_VISITS, sj.curate_visits_stream, max_files_per_trigger)
 
 
 def stream_curate_prescriptions(spark: SparkSession, source_dir: str,
                                 lake_root: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append curated prescription rows to ``curated/prescriptions_stream`` as files land."""
+    """Append curated prescription rows to ``curated/prescriptions`` as files land.
+
+    Landed files must not change: each is read once.
+    """
+    return _append(JobContext.of(spark, source_dir, lake_root), "stream_curate_prescriptions", "rx_records",
+                   "prescriptions", schemas.RAW_PRESCRIPTIONS, sj.curate_prescriptions_stream,
+                   max_files_per_trigger)
+
+
+REPORT_SCHEMA = StructType([StructField("report", StringType()), StructField("row_count", LongType()),
+                            StructField("total", DoubleType())])
+
+
+def stream_report_refresh(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Catch up with landed visits and prescriptions, then rebuild the reports that use them.
+
+    Visits and prescriptions are appended to the curated tables, so only new files are
+    read; the registry is curated as a whole. The share reports, the score and the visit
+    recommendations are each replaced whole, so a run that stops part-way leaves the old
+    ones, and the next run ends like one that never stopped.
+    """
     ctx = JobContext.of(spark, source_dir, lake_root)
-    target = ctx.lake.path("curated", "prescriptions_stream")
-    raw = sj.landing_stream(spark, source_dir, "rx_records*.parquet", schemas.RAW_PRESCRIPTIONS,
-                            max_files_per_trigger)
-    _run(sj.append_curated(sj.curate_prescriptions_stream(raw), target,
-                           ctx.lake.checkpoint_location("stream_curate_prescriptions")))
-    return spark.read.parquet(target)
+    root = ctx.lake.root
+    stream_curate_visits(spark, source_dir, root, max_files_per_trigger)
+    stream_curate_prescriptions(spark, source_dir, root, max_files_per_trigger)
+    jobs.curate_registry(spark, source_dir, root)
+    reports = [
+        ("yoy_by_specialty", jobs.yoy_by_specialty(spark, source_dir, root), "volume_cur"),
+        ("yoy_by_state", jobs.yoy_by_state(spark, source_dir, root), "volume_cur"),
+        ("physician_score", jobs.physician_score(spark, source_dir, root), "total_score"),
+        ("visit_recommendations", ctx.lake.replace(jobs.visit_recommendations(spark, source_dir, root),
+                                                   "marts", "visit_recommendations"), "volume_12m"),
+    ]
+    rows = [(name, *written.agg(F.count(F.lit(1)), F.sum(measure).cast("double")).first())
+            for name, written, measure in reports]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def stream_monthly_volume_by_specialty(spark: SparkSession, source_dir: str,

@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 
 ZONES = ("raw", "curated", "marts")
 SNAPSHOTS = "snapshots"
+# Where streams append a table's rows, and the end of a snapshot's name that stands for them.
+STREAM = "stream"
 
 
 def _join(root: str, *parts: str) -> str:
@@ -50,6 +52,8 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
 def files_tag(spark: SparkSession, path: str) -> str:
     """A short digest of the names, sizes and change times of all files under ``path``."""
     folder, fs = _fs(spark, path)
+    if not fs.exists(folder):
+        return "missing"
     files, found = fs.listFiles(folder, True), []
     while files.hasNext():
         st = files.next()
@@ -95,7 +99,9 @@ class Lake:
         for name in sorted(child_folders(self.spark, folder), reverse=True):
             if committed_path(self.spark, _join(folder, name)):
                 fits = source is None or name.split("-")[1] == source
-                return _join(folder, name) if fits else None
+                streamed = name.endswith(f"-{STREAM}")
+                path = self.stream_path(zone, table) if streamed else _join(folder, name)
+                return path if fits else None
         return None
 
     def read(self, zone: str, table: str, schema: StructType | None = None,
@@ -142,6 +148,22 @@ class Lake:
         writer.parquet(path)
         return self._load(path, df.schema)
 
+    def stream_path(self, zone: str, table: str) -> str:
+        """Folder to which streams append the table's rows."""
+        return _join(self.path(zone, table), STREAM)
+
+    def take_stream(self, zone: str, table: str, schema: StructType, source: str) -> DataFrame:
+        """Make the rows that streams have appended the table's newest snapshot, and return them.
+
+        Nothing is copied: the snapshot is a mark that leads readers to the stream's folder,
+        whose own log tells which files are complete. ``source`` names the landed files as
+        they were before the stream started, so files that landed since are not taken as read.
+        """
+        name = f"{time.time_ns():020d}-{source}-{uuid4().hex[:8]}-{STREAM}"
+        marker, fs = _fs(self.spark, _join(self.path(zone, table), SNAPSHOTS, name, "_SUCCESS"))
+        fs.create(marker).close()
+        return self._load(self.stream_path(zone, table), schema)
+
     def tables(self) -> list[tuple[str, str]]:
         """(zone, table) of every table that has a finished snapshot."""
         return [(zone, table) for zone in ZONES

@@ -37,10 +37,12 @@ def _start(writer, checkpoint: str, available_now: bool, interval: str | None):
     return writer
 
 
-def append_curated(stream: DataFrame, target: str, checkpoint: str,
-                   available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+def append_curated(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True,
+                   interval: str | None = None, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
     """Append curated rows to a Parquet table; the file sink commits exactly once per batch."""
     writer = stream.writeStream.format("parquet").outputMode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return _start(writer, checkpoint, available_now, interval).start(target)
 
 

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from rxlake.operators import curate
-from rxlake.plans import streams
+from rxlake.plans import jobs, streams
+from rxlake.plans.context import JobContext
 from rxlake.streaming import jobs as sj
 from rxlake.streaming import schemas
 from rxlake.streaming.changelog import ChangelogTable, latest_per_key
@@ -155,3 +156,49 @@ def test_running_task_status_matches_batch_counts(spark):
     assert got.select(*cols).exceptAll(expected.select(*cols)).count() == 0
     assert got.count() == expected.count()
     assert changelog.read(spark).select("batch_id").distinct().count() == 3
+
+
+REPORTS = {"yoy_by_specialty": "volume_cur", "yoy_by_state": "volume_cur", "physician_score": "total_score",
+           "visit_recommendations": "volume_12m"}
+
+
+def test_reports_stay_current_through_restarts_replays_and_batch_runs(spark, lake_root, tmp_path):
+    whole = {t: pq.read_table(os.path.join(data_dir("odd"), f"{t}.parquet"))
+             for t in ("physician_registry", "field_visits", "rx_records")}
+    land(tmp_path, "physician_registry.parquet", whole.pop("physician_registry"))
+    for table, rows in whole.items():
+        (tmp_path / f"{table}.parquet").mkdir()
+        land(tmp_path / f"{table}.parquet", "part-0.parquet", rows.slice(0, rows.num_rows // 2))
+    source = str(tmp_path)
+    early = streams.stream_report_refresh(spark, source, lake_root, 1).collect()
+    for table, rows in whole.items():
+        rest = rows.slice(rows.num_rows // 2)
+        land(tmp_path / f"{table}.parquet", "part-1.parquet", rest.slice(0, 100))
+        land(tmp_path / f"{table}.parquet", "part-2.parquet", rest.slice(100))
+    # A batch refresh in between reads the new files before the stream does.
+    jobs.refresh_curated_zone(spark, source, lake_root)
+    late = streams.stream_report_refresh(spark, source, lake_root, 1).collect()
+    again = streams.stream_report_refresh(spark, source, lake_root).collect()
+    assert [r.report for r in late] == list(REPORTS) and early != late
+    plain = f"{lake_root}/plain"
+    for row, repeated in zip(late, again):
+        rows = getattr(jobs, row.report)(spark, data_dir("odd"), plain).collect()
+        total = sum(r[REPORTS[row.report]] or 0 for r in rows)
+        for found in (row, repeated):
+            assert found.row_count == len(rows) and abs(found.total - total) <= 1e-9 * abs(total)
+    ctx = JobContext.of(spark, source, lake_root)
+    assert ctx.lake.snapshot("curated", "visits").endswith("/stream")
+    assert ctx.visits().count() == jobs.curate_visits(spark, data_dir("odd"), plain).count()
+
+
+def test_preview_reads_the_stored_score_only_while_it_fits(spark, lake_root, tmp_path):
+    for table in ("physician_registry", "field_visits", "rx_records"):
+        land(tmp_path, f"{table}.parquet", pq.read_table(os.path.join(data_dir("odd"), f"{table}.parquet")))
+    preview = lambda: jobs.score_preview_top12(spark, str(tmp_path), lake_root)
+    fresh = preview().collect()
+    jobs.physician_score(spark, str(tmp_path), lake_root)
+    stored = preview()
+    assert "physician_score/snapshots" in "".join(stored.inputFiles()) and stored.collect() == fresh
+    visits = pq.read_table(os.path.join(data_dir("odd"), "field_visits.parquet"))
+    land(tmp_path, "field_visits.parquet", visits.slice(0, 50))
+    assert "physician_score/snapshots" not in "".join(preview().inputFiles())
