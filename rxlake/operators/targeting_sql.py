@@ -68,3 +68,21 @@ SELECT physician_id, CAST(rank AS INT) AS rank, candidate_id, similarity FROM (
   FROM sims WHERE similarity > 0)
 WHERE rank <= 5
 """
+
+PANEL_RENEWAL_SQL = CURATED_CTES + f""",
+golden AS ({_GOLDEN}),
+people AS (SELECT physician_id, state, coalesce((SELECT sum(volume) FROM prescriptions p
+                    WHERE p.physician_id = g.physician_id
+                      AND rx_date BETWEEN DATE '2022-08-25' AND DATE '2023-08-24'), 0.0) AS volume_12m
+           FROM golden g WHERE state IS NOT NULL),
+members AS (SELECT DISTINCT tenant, physician_id FROM registry WHERE physician_id IS NOT NULL),
+panels AS (SELECT tenant, state, count(*) AS places FROM members JOIN people USING (physician_id) GROUP BY ALL),
+pool AS (SELECT n.tenant, n.state, n.places, p.physician_id, p.volume_12m, m.tenant IS NOT NULL AS present
+         FROM panels n JOIN people p ON p.state = n.state
+         LEFT JOIN members m ON m.tenant = n.tenant AND m.physician_id = p.physician_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY tenant, state
+                     ORDER BY round(volume_12m, 6) DESC, present DESC, physician_id) <= places AS chosen FROM pool)
+SELECT tenant, state, physician_id,
+       CASE WHEN chosen AND present THEN 'keep' WHEN chosen THEN 'add' ELSE 'drop' END AS action, volume_12m
+FROM ranked WHERE chosen OR present
+"""

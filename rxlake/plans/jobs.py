@@ -487,6 +487,31 @@ def visit_recommendations(spark: SparkSession, source_dir: str,
     return targeting.visit_recommendations(unvisited, registry.golden_record(ctx.registry(), ["state"]), 20)
 
 
+def panel_renewal(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Physicians each tenant keeps, adds and drops per state into ``marts/panel_renewal``."""
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    reg, _, rx = _recent(ctx)
+    panels = targeting.panel_renewal(reg, registry.golden_record(reg, ["state"]), rx, AS_OF, ctx.checkpointer())
+    return ctx.lake.replace(panels, "marts", "panel_renewal")
+
+
+def physician_briefing(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """One page per physician for the next visit into ``marts/physician_briefing``.
+
+    The segments and predicted categories it names are stored as well.
+    """
+    ctx = JobContext.of(spark, source_dir, lake_root)
+    root = ctx.lake.root
+    found = ctx.lake.replace(physician_clusters(spark, source_dir, root), "marts", "physician_clusters")
+    predictions = unvisited_category_model(spark, source_dir, root)
+    reg, visits, rx = _recent(ctx)
+    golden = registry.golden_record(reg, ["name", "specialty", "state"])
+    briefing = targeting.physician_briefing(
+        golden, visits, rx, similar_physicians(spark, source_dir, root),
+        visit_recommendations(spark, source_dir, root), found, predictions, AS_OF)
+    return ctx.lake.replace(briefing, "marts", "physician_briefing")
+
+
 def prescriber_deciles(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Decile of 2023 volume within the specialty per physician."""
     ctx = JobContext.of(spark, source_dir, lake_root)
