@@ -23,6 +23,8 @@ from rxlake.llm.token_counts import byte_level_encoder, byte_of_symbol
 PART_TOKENS = 256
 # Tokens searched for a place where a part can begin.
 PART_SEARCH = 16
+# Bytes of text aligned at once; their tokens and links take some hundred times as much memory.
+SLICE_BYTES = 1 << 20
 # Pairs of ids whose totals may be sent to every executor; more of them are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
 
@@ -198,6 +200,7 @@ def align(
         RESULTS,
         text_col,
         keep,
+        slice_bytes=SLICE_BYTES,
     )
 
 

@@ -35,13 +35,15 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batch: pa.RecordBatch, column: int, most_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each slice holds few rows and few bytes of text, or one long text."""
     start, size = 0, 0
     lengths = pc.binary_length(batch.column(column)).to_pylist()
     for i, n in enumerate(lengths):
         n = n or 0
-        if i > start and (size + n > SLICE_BYTES or i - start >= SLICE_ROWS):
+        if i > start and (size + n > most_bytes or i - start >= SLICE_ROWS):
             yield batch.slice(start, i - start)
             start, size = i, 0
         size += n
@@ -56,12 +58,13 @@ def map_texts(
     text_col: str = "text",
     keep: Sequence[str] | None = None,
     also: Sequence[str] = (),
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Append columns computed from each row's whole text in Arrow batches.
 
     `results` is a DDL list of the new columns; they replace columns of the same names. `keep`
     names the input columns to carry along (default: all). `make_scorer` runs once per task; its
-    function gets the texts and then the columns named in `also`.
+    function gets the texts and then the columns named in `also`, about `slice_bytes` of text at once.
     Rows stay independent, so a lost task is simply run again.
     """
     schema = StructType.fromDDL(results)
@@ -77,7 +80,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = make_scorer()
         for batch in batches:
-            for part in text_slices(batch, column):
+            for part in text_slices(batch, column, slice_bytes):
                 made = scorer(*[part.column(i).to_pylist() for i in inputs])
                 arrays = [
                     v if isinstance(v, pa.Array) else pa.array(v, type=t)
