@@ -14,14 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rxlake.llm.common import bounded_sample, map_texts, quoted, settle, text_slices
 from rxlake.llm.hashing import mix, word_bounds, word_hashes
 
 # N-grams in one cell; larger groups are dealt to pairs of blocks.
 CELL_NGRAMS = 2_000_000
-# Shared n-grams, or groups larger than a cell, that may be sent to every executor (16 bytes each).
-BROADCAST_ROWS = 2_000_000
+# Groups larger than a cell whose sizes may be sent to every executor.
+BROADCAST_GROUPS = 1_000_000
 # Texts that estimate how common words and n-grams are, and the longest of them. The estimate only
 # sets the order in which n-grams are tried.
 SAMPLE_DOCUMENTS = 2_000
@@ -200,12 +201,12 @@ def shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     A set stays only if its prefix shares as many n-grams with others as one similar set requires.
     """
     entries = sets.select("digest", F.explode("prefix").alias("ngram"))
-    # A common n-gram is summed up before the shuffle and joined, never gathered.
-    bounds = entries.groupBy("ngram").agg(F.min("digest").alias("pivot"), F.max("digest").alias("other"))
-    bounds = settle(bounds.filter("pivot < other").drop("other"))
-    if bounds.count() <= BROADCAST_ROWS:
-        bounds = F.broadcast(bounds)
-    shared = entries.join(bounds, "ngram")
+    same = Window.partitionBy("ngram")
+    shared = (
+        entries.withColumn("pivot", F.min("digest").over(same))
+        .withColumn("other", F.max("digest").over(same))
+        .filter("pivot < other")
+    )
     groups = settle(shared.groupBy("digest", "pivot").agg(F.count("*").alias("shared")))
     totals = groups.groupBy("digest").agg(
         F.sum("shared").alias("all"), F.count("*").alias("pivots")
@@ -228,7 +229,7 @@ def cells(members: DataFrame) -> DataFrame:
     blocks = F.floor(F.col("total") / CELL_NGRAMS).cast("int") + 1
     large = totals.filter(F.col("total") >= CELL_NGRAMS).select("pivot", blocks.alias("blocks"))
     large = settle(large)
-    if large.count() <= BROADCAST_ROWS:
+    if large.count() <= BROADCAST_GROUPS:
         large = F.broadcast(large)
     dealt = members.join(large, "pivot", "left").fillna(1, ["blocks"])
     own = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
