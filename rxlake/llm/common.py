@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from pathlib import Path
 from uuid import uuid4
 
@@ -97,24 +98,42 @@ def remainder(id_col: str, modulus: int) -> Column:
     return F.coalesce(F.crc32(quoted(id_col).cast("string")) % modulus, F.lit(0)).cast("int")
 
 
-def bounded_sample(
-    df: DataFrame, id_col: str, rows: int, text_col: str | None = None, chars: int = 0
-) -> DataFrame:
-    """About `rows` rows of `df` (all when it has fewer), chosen by a hash of the id.
-
-    With `text_col` the rows also hold about `chars` characters there at most; only a text that is
-    longer than that alone never takes part.
-    """
-    size = F.lit(0)
-    if text_col:
-        size = F.length(quoted(text_col))
-        df = df.filter(size <= chars)
-    total, length = df.agg(F.count("*"), F.sum(size)).first()
-    share = min(rows / max(total, 1), chars / length if length else 1)
-    if share >= 1:
+def bounded_sample(df: DataFrame, id_col: str, rows: int) -> DataFrame:
+    """About `rows` rows of `df` (all when it has fewer), chosen by a hash of the id."""
+    total = df.count()
+    if total <= rows:
         return df
     part = F.pmod(F.xxhash64(quoted(id_col)), F.lit(1_000_000))
-    return df.filter(part < int(1_000_000 * share))
+    return df.filter(part < int(1_000_000 * rows / total))
+
+
+def labelled_texts(
+    documents: DataFrame,
+    labels: DataFrame,
+    label_col: str,
+    groups: Sequence[tuple[int, ...]],
+    rows: int,
+    chars: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> list[tuple[str, str, int]]:
+    """(id, text, label) of a sample to learn from, sorted by id.
+
+    Of each group of labels it holds about `rows` texts and `chars` characters at most, and every
+    text when there are fewer. Ids are chosen among the labels, so only the chosen texts move. A
+    text longer than `chars` alone takes no part.
+    """
+    kinds = labels.select(quoted(id_col).alias("id"), quoted(label_col).alias("label"))
+    chosen = [bounded_sample(kinds.filter(F.col("label").isin(*g)), "id", rows) for g in groups]
+    size = F.length("text")
+    texts = documents.select(quoted(id_col).alias("id"), quoted(text_col).alias("text"))
+    found = texts.filter(size <= chars).join(F.broadcast(reduce(DataFrame.union, chosen)), "id")
+    sizes = dict(found.groupBy("label").agg(F.sum(size)).collect())
+    part, kept = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1_000_000)), F.lit(False)
+    for group in groups:
+        share = chars / max(1, sum(sizes.get(label, 0) for label in group))
+        kept |= F.col("label").isin(*group) & (part < int(1_000_000 * min(1, share)))
+    return sorted((str(i), text, label) for i, text, label in found.filter(kept).select("id", "text", "label").collect())
 
 
 def shared_folder(spark: SparkSession) -> str:

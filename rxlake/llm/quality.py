@@ -7,12 +7,12 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from rxlake.llm.common import Scorer, bounded_sample, map_texts, quoted
+from rxlake.llm.common import Scorer, labelled_texts, map_texts
 from rxlake.llm.hashing import word_bounds, word_hashes
 
 # Bounds of the fit: labelled documents read, and their characters together.
 SAMPLE_DOCUMENTS = 6_000
-SAMPLE_CHARS = 20_000_000
+SAMPLE_CHARS = 15_000_000
 STEPS = 250
 THRESHOLD = 0.3
 
@@ -171,19 +171,20 @@ def calibrate(odds: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
 
 
 def fit(
-    labelled: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
 ) -> LineField | None:
-    """Learn from at most about SAMPLE_DOCUMENTS rows, of SAMPLE_CHARS characters together.
+    """Learn from at most about SAMPLE_DOCUMENTS texts, of SAMPLE_CHARS characters together.
 
-    All rows with a text and a label 0 or 1 are used when they are fewer. Returns None without any.
+    Every text labelled 0 or 1 is used when there are fewer. Returns None when there is none.
     """
-    rows = labelled.filter(quoted(label_col).isin(0, 1) & quoted(text_col).isNotNull())
-    rows = bounded_sample(rows, id_col, SAMPLE_DOCUMENTS, text_col, SAMPLE_CHARS)
-    sample = rows.select(quoted(text_col), quoted(label_col)).collect()
-    return train([t for t, _ in sample], [y for _, y in sample]) if sample else None
+    sample = labelled_texts(
+        documents, labels, label_col, [(0, 1)], SAMPLE_DOCUMENTS, SAMPLE_CHARS, id_col, text_col
+    )
+    return train([t for _, t, _ in sample], [y for _, _, y in sample]) if sample else None
 
 
 def _scorer(model: LineField | None) -> Scorer:

@@ -124,17 +124,12 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.withColumnRenamed("n_ngrams", "n_shingles")
 
 
-def _labelled(spark: SparkSession, source_dir: str, held_out: Column, label: str) -> DataFrame:
-    documents = table(spark, source_dir, "documents").select("doc_id", "text")
-    labels = table(spark, source_dir, "labels").select("doc_id", label)
-    return documents.filter(~held_out).join(labels, "doc_id")
-
-
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: the probability of good quality; a fifth is never learned from."""
     held_out = remainder("doc_id", 5) == 0
-    model = quality.fit(_labelled(spark, source_dir, held_out, "quality"))
-    found = quality.judge(table(spark, source_dir, "documents"), model, keep=["doc_id"])
+    documents = table(spark, source_dir, "documents")
+    model = quality.fit(documents, table(spark, source_dir, "labels").filter(~held_out))
+    found = quality.judge(documents, model, keep=["doc_id"])
     return found.select(
         "doc_id",
         held_out.alias("held_out"),
@@ -146,8 +141,9 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: the probability that it is toxic; a quarter is never learned from."""
     held_out = remainder("doc_id", 4) == 2
-    network = toxicity.fit(_labelled(spark, source_dir, held_out, "toxic"))
-    found = toxicity.judge(table(spark, source_dir, "documents"), network, keep=["doc_id"])
+    documents = table(spark, source_dir, "documents")
+    network = toxicity.fit(documents, table(spark, source_dir, "labels").filter(~held_out))
+    found = toxicity.judge(documents, network, keep=["doc_id"])
     return found.select(
         "doc_id",
         held_out.alias("held_out"),

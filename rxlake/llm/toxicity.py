@@ -9,12 +9,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.sql import DataFrame
 
-from rxlake.llm.common import Scorer, bounded_sample, map_texts, quoted
+from rxlake.llm.common import Scorer, labelled_texts, map_texts
 from rxlake.llm.quality import calibrate
 
 # Bounds of the fit: rows read of each label, and their characters together.
 SAMPLE_DOCUMENTS = 3_000
-SAMPLE_CHARS = 12_000_000
+SAMPLE_CHARS = 8_000_000
 EPOCHS = 4
 THRESHOLD = 0.3
 
@@ -324,7 +324,9 @@ def gradients(network: Network, windows: list[list[str]], truth: np.ndarray) ->
 
 def train(texts: list[str], labels: list[int]) -> Network:
     """Fit the network to labelled texts, each taught by its most toxic window so far."""
-    split = [tokens(t) for t in texts]
+    # Equal words are one object, as the words of all texts are held together.
+    known: dict[str, str] = {}
+    split = [[known.setdefault(w, w) for w in tokens(t)] for t in texts]
     truth = np.asarray(labels, np.float32)
     network, draw = initial(telling_words(split, truth)), np.random.default_rng(11)
     lean(network, split, truth)
@@ -353,24 +355,19 @@ def train(texts: list[str], labels: list[int]) -> Network:
 
 
 def fit(
-    labelled: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> Network | None:
-    """Learn from at most about SAMPLE_DOCUMENTS rows and SAMPLE_CHARS characters of each label.
+    """Learn from at most about SAMPLE_DOCUMENTS texts and SAMPLE_CHARS characters of each label.
 
-    All labelled rows are used when they are fewer. Returns None when there is no row with a text and
-    a label 0 or 1.
+    Every text labelled 0 or 1 is used when there are fewer. Returns None when there is none.
     """
-    rows = labelled.filter(quoted(text_col).isNotNull())
-    sample = []
-    for label in (0, 1):
-        own = rows.filter(quoted(label_col) == label)
-        own = bounded_sample(own, id_col, SAMPLE_DOCUMENTS, text_col, SAMPLE_CHARS)
-        own = own.select(quoted(id_col), quoted(text_col))
-        sample += [(str(i), t, label) for i, t in own.collect()]
-    sample.sort()
+    sample = labelled_texts(
+        documents, labels, label_col, [(0,), (1,)], SAMPLE_DOCUMENTS, SAMPLE_CHARS, id_col, text_col
+    )
     return train([t for _, t, _ in sample], [y for _, _, y in sample]) if sample else None
 
 
