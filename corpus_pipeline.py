@@ -20,10 +20,9 @@ TOKENIZER = "word_bpe_49k.json"
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the documents that the toxicity network, fitted to the labels, does not reject."""
-    labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic")
-    known = docs.filter(remainder("doc_id", 4) != 2).select("doc_id", "text").join(labels, "doc_id")
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").filter(remainder("doc_id", 4) != 2)
     score = free_name(docs, "toxicity")
-    judged = toxicity.judge(docs, toxicity.fit(known), result=score)
+    judged = toxicity.judge(docs, toxicity.fit(docs, labels), result=score)
     return judged.filter(quoted(score) < toxicity.THRESHOLD).drop(score)
 
 
