@@ -275,20 +275,21 @@ def visit_type_impact(visits: DataFrame, prescriptions: DataFrame, days: int = 3
     """Per visit type: visits, physicians, and prescription volume in the ``days`` after each visit.
 
     A visit's follow-up volume is its physician's volume with ``rx_date`` in
-    (visit_date, visit_date + days]. The range join is done without pairing
-    visits with prescription rows: visits are reduced to distinct (physician,
-    day, type), expanded to their follow-up days, and equi-joined to daily
-    volumes, so the work per physician is bounded by calendar days.
+    (visit_date, visit_date + days]. Visits and prescriptions are first summed up
+    per physician and day and then lie on one time line, where a window sums the
+    volume of the days ahead. No row is repeated, and a physician has at most one
+    row per calendar day and visit type, and one per day of prescriptions.
     """
     v = (visits.where(F.col("physician_id").isNotNull() & F.col("visit_date").isNotNull())
-         .groupBy("physician_id", "visit_date", "visit_type").agg(F.count(F.lit(1)).alias("n")))
+         .groupBy("physician_id", F.col("visit_date").alias("day"), "visit_type")
+         .agg(F.count(F.lit(1)).alias("n")))
     daily = (prescriptions.where(F.col("physician_id").isNotNull() & F.col("rx_date").isNotNull())
              .groupBy("physician_id", F.col("rx_date").alias("day")).agg(F.sum("volume").alias("vol")))
-    follow = F.sequence(F.date_add("visit_date", 1), F.date_add("visit_date", days))
-    expanded = v.withColumn("day", F.explode(follow))
-    per_visit = (expanded.join(daily, ["physician_id", "day"], "left")
-                 .groupBy("physician_id", "visit_date", "visit_type", "n")
-                 .agg(F.coalesce(F.sum("vol"), F.lit(0.0)).alias("followup")))
+    ahead = (Window.partitionBy("physician_id").orderBy(F.unix_date("day"))
+             .rangeBetween(1, days))
+    per_visit = (v.unionByName(daily, allowMissingColumns=True)
+                 .withColumn("followup", F.coalesce(F.sum("vol").over(ahead), F.lit(0.0)))
+                 .where(F.col("n").isNotNull()))
     return (per_visit.groupBy("visit_type")
             .agg(F.sum("n").cast("long").alias("visits"),
                  F.count_distinct("physician_id").alias("physicians"),

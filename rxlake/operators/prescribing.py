@@ -6,6 +6,8 @@ so a hot prescriber never sits alone in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -156,54 +158,61 @@ LEAST_GROUP = 30
 
 
 def quarter_features(physicians: DataFrame, prescriptions: DataFrame, visits: DataFrame,
-                     origin: str, back: int = 0) -> DataFrame:
-    """Per physician, what was known ``back`` months before ``origin`` and the volume thereafter.
+                     origin: str, back: tuple[int, ...] = (0,)) -> DataFrame:
+    """Per physician and number of quarters ``back`` from ``origin``: what was known, and what followed.
 
-    ``recent`` and ``earlier`` are the volumes of the last three and the nine months
-    before them, ``visited`` tells of a visit in those twelve, ``later`` is the volume
-    of the three months that follow.
+    ``recent`` and ``earlier`` are the volumes of the last quarter and the three
+    before it, ``visited`` tells of a visit in those four, ``later`` is the volume
+    of the quarter that follows. Each fact is read once, however many quarters are asked for.
     """
-    day = lambda months: F.add_months(F.lit(origin).cast("date"), months - back)
-    within = lambda date, a, b: (F.col(date) > day(a)) & (F.col(date) <= day(b))
-    volume = lambda a, b: F.sum(F.when(within("rx_date", a, b), F.col("volume")).otherwise(0.0))
-    rx = (prescriptions.where(within("rx_date", -12, 3)).groupBy("physician_id")
-          .agg(volume(-3, 0).alias("recent"), volume(-12, -3).alias("earlier"),
-               volume(0, 3).alias("later")))
-    seen = visits.where(within("visit_date", -12, 0)).select("physician_id").distinct()
+    day = lambda quarter: F.add_months(F.lit(origin).cast("date"), -3 * quarter)
+    within = lambda date, first, last: (F.col(date) > day(first + 1)) & (F.col(date) <= day(last))
+    newest, oldest = min(back) - 1, max(back) + 3
+    quarters = range(newest, oldest + 1)
+    name = lambda kind, quarter: f"{kind}_{quarter - newest}"
+    rx = (prescriptions.where(within("rx_date", oldest, newest)).groupBy("physician_id")
+          .agg(*[F.sum(F.when(within("rx_date", q, q), F.col("volume"))).alias(name("volume", q))
+                 for q in quarters]))
+    seen = (visits.where(within("visit_date", oldest, newest + 1)).groupBy("physician_id")
+            .agg(*[F.max(within("visit_date", q, q)).alias(name("seen", q)) for q in quarters]))
+    volume = lambda q: F.coalesce(name("volume", q), F.lit(0.0))
+    known = [F.struct(F.lit(q).alias("back"), volume(q).alias("recent"),
+                      (volume(q + 1) + volume(q + 2) + volume(q + 3)).alias("earlier"),
+                      F.coalesce(F.greatest(*[name("seen", q + i) for i in range(4)]),
+                                 F.lit(False)).alias("visited"),
+                      volume(q - 1).alias("later")) for q in back]
     return (physicians.select("physician_id").join(rx, "physician_id", "left")
-            .join(seen.withColumn("visited", F.lit(True)), "physician_id", "left")
-            .fillna(0.0, ["recent", "earlier", "later"]).fillna(False, ["visited"]))
+            .join(seen, "physician_id", "left").select("physician_id", F.inline(F.array(*known))))
 
 
 def volume_forecast(physicians: DataFrame, prescriptions: DataFrame, visits: DataFrame,
-                    as_of: str = "2023-08-24") -> DataFrame:
+                    as_of: str = "2023-08-24",
+                    materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Predicted volume of every physician for the three months after ``as_of``.
 
     Physicians are grouped by the size of their recent and earlier volume and by
     whether they were visited. The prediction is the median volume that physicians of
     the same group went on to prescribe in the last four quarters, which is the
     best single guess for errors on a logarithmic scale. Small groups fall back to
-    coarser ones. Nothing after ``as_of`` is read.
+    coarser ones. Nothing after ``as_of`` is read. With ``materialize`` (for example
+    a reliable checkpoint) the facts are read once for all of these steps.
     """
     day = F.lit(as_of).cast("date")
     known = prescriptions.where((F.col("rx_date") <= day) & F.col("physician_id").isNotNull())
     visits = visits.where((F.col("visit_date") <= day) & F.col("physician_id").isNotNull())
     size = lambda c, steps: F.floor(F.log2(1 + F.col(c)) * steps)
-
-    def grouped(back: int) -> DataFrame:
-        found = quarter_features(physicians, known, visits, as_of, back)
-        return found.select("physician_id", "later", size("recent", 1).alias("recent"),
-                            size("earlier", 1).alias("earlier"), "visited")
-
-    history = grouped(3)
-    for back in (6, 9, 12):
-        history = history.unionByName(grouped(back))
+    grouped = quarter_features(physicians, known, visits, as_of, (0, 1, 2, 3, 4)).select(
+        "physician_id", "back", "later", size("recent", 1).alias("recent"),
+        size("earlier", 1).alias("earlier"), "visited")
+    if materialize:
+        grouped = materialize(grouped)
+    history = grouped.where(F.col("back") > 0)
     levels = [["recent", "earlier", "visited"], ["recent", "earlier"], ["recent"], []]
     sets = history.groupingSets([[F.col(c) for c in level] for level in levels], *levels[0])
     medians = sets.agg(F.grouping_id().alias("level"), F.count(F.lit(1)).alias("n"),
                        F.percentile_approx("later", 0.5, 10_000).alias("median"))
     medians = medians.where((F.col("n") >= LEAST_GROUP) | (F.col("level") == 7))
-    predicted = grouped(0).select("physician_id", *levels[0])
+    predicted = grouped.where(F.col("back") == 0).select("physician_id", *levels[0])
     for i, (level, code) in enumerate(zip(levels[:3], (0, 1, 3), strict=True)):
         own = medians.where(F.col("level") == code).select(*level, F.col("median").alias(f"median_{i}"))
         predicted = predicted.join(own, level, "left")

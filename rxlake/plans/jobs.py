@@ -452,7 +452,7 @@ def volume_forecast(spark: SparkSession, source_dir: str, lake_root: str | None
     ctx = JobContext.of(spark, source_dir, lake_root)
     reg, visits, rx = ctx.curated()
     physicians = reg.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
-    forecast = prescribing.volume_forecast(physicians, rx, visits, AS_OF)
+    forecast = prescribing.volume_forecast(physicians, rx, visits, AS_OF, ctx.reuse)
     written = ctx.lake.replace(forecast, "marts", "volume_forecast")
     errors = ctx.lake.replace(prescribing.forecast_errors(written, rx, visits, AS_OF), "marts",
                               "volume_forecast_errors")

@@ -21,7 +21,7 @@ from rxlake.plans import jobs
 from rxlake.plans.context import JobContext
 from rxlake.streaming import jobs as sj
 from rxlake.streaming import schemas
-from rxlake.streaming.changelog import ChangelogTable, latest_per_key
+from rxlake.streaming.changelog import ChangelogTable, latest_per_key, summed_per_key
 
 
 def _run(query) -> None:
@@ -93,19 +93,23 @@ def stream_report_refresh(spark: SparkSession, source_dir: str, lake_root: str |
 def stream_monthly_volume_by_specialty(spark: SparkSession, source_dir: str,
                                        lake_root: str | None = None,
                                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running monthly volume per specialty, published per batch into a changelog table."""
+    """Running monthly volume per specialty: each batch stores its own sums, which add up when read.
+
+    The stream keeps no state, and a batch that is replayed replaces what it had stored.
+    """
     ctx = JobContext.of(spark, source_dir, lake_root)
     raw = sj.landing_stream(spark, source_dir, "rx_records*.parquet", schemas.RAW_PRESCRIPTIONS,
                             max_files_per_trigger)
-    totals = sj.monthly_volume_by_specialty(sj.curate_prescriptions_stream(raw),
-                                            activity.specialty_pairs(ctx.registry()))
-    changelog = ChangelogTable(ctx.lake.path("marts", "monthly_volume_by_specialty_changes"),
-                               totals.schema)
-    _run(sj.upsert_changes(totals, changelog,
-                           ctx.lake.checkpoint_location("stream_monthly_volume_by_specialty")))
+    pairs = activity.specialty_pairs(ctx.registry())
+    sums = lambda batch: sj.monthly_volume_by_specialty(batch, pairs)
+    rows = sj.curate_prescriptions_stream(raw)
+    changelog = ChangelogTable(ctx.lake.path("marts", "monthly_volume_by_specialty_sums"),
+                               sums(rows).schema)
+    _run(sj.upsert_changes(rows, changelog, ctx.lake.checkpoint_location("monthly_volume_by_specialty_sums"),
+                           output_mode="append", prepare=sums))
     keys = ["specialty", "year", "month"]
-    changelog.compact(spark, latest_per_key(keys))
-    return changelog.latest(spark, keys).select(*keys, "rx_rows", "volume")
+    changelog.compact(spark, summed_per_key(keys))
+    return changelog.current(spark, summed_per_key(keys)).select(*keys, "rx_rows", "volume")
 
 
 def stream_daily_task_status(spark: SparkSession, source_dir: str,

@@ -3,8 +3,8 @@
 Each micro-batch writes its rows into ``changes/batch_id=<id>`` with dynamic
 partition overwrite, so a replayed batch replaces exactly what it wrote
 before. The current table is derived by keeping, per key, the row of the
-latest batch (or the row a merge rule prefers). The max-over-struct
-aggregate that does this combines map-side, so it never gathers a key's
+latest batch (or what another merge rule makes of them, such as their sum).
+The aggregates that do this combine map-side, so they never gather a key's
 history in one task.
 
 Compaction keeps reads bounded without deleting anything: it writes the
@@ -38,6 +38,15 @@ def latest_per_key(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
+def summed_per_key(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A merge rule for batches that hold increments: per key, the sum of each value."""
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
+        return rows.groupBy(*keys).agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN),
+                                       *[F.sum(c).alias(c) for c in values])
+    return merge
+
+
 class ChangelogTable:
     """Per-batch change partitions and compacted snapshots under ``path``.
 

@@ -57,15 +57,16 @@ def curate_prescriptions_stream(stream: DataFrame) -> DataFrame:
 
 
 def monthly_volume_by_specialty(prescriptions: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Running rx rows and volume per specialty, year and month.
+    """Rx rows and volume per specialty, year and month of one batch of curated prescriptions.
 
-    ``prescriptions`` is a curated stream; ``pairs`` is the static registry's
-    distinct (physician_id, specialty), re-read for every micro-batch.
+    ``pairs`` is the registry's distinct (physician_id, specialty). Rows are summed up per
+    physician before they meet it, so a busy physician does not fill one task.
     """
-    return (prescriptions.where(F.col("year").isNotNull() & F.col("month").isNotNull())
-            .join(pairs, "physician_id")
-            .groupBy("specialty", "year", "month")
-            .agg(F.count(F.lit(1)).alias("rx_rows"), F.sum("volume").alias("volume")))
+    per_physician = (prescriptions.where(F.col("year").isNotNull() & F.col("month").isNotNull())
+                     .groupBy("physician_id", "year", "month")
+                     .agg(F.count(F.lit(1)).alias("rx_rows"), F.sum("volume").alias("volume")))
+    return (per_physician.join(pairs, "physician_id").groupBy("specialty", "year", "month")
+            .agg(F.sum("rx_rows").alias("rx_rows"), F.sum("volume").alias("volume")))
 
 
 def daily_task_counts(runs: DataFrame) -> DataFrame:

@@ -40,3 +40,20 @@ def test_forecast_ignores_later_rows(spark):
     past = prescribing.volume_forecast(physicians, rx.where(F.col("rx_date") <= day),
                                        visits.where(F.col("visit_date") <= day))
     assert sorted(full.collect()) == sorted(past.collect())
+
+
+def test_quarters_of_one_pass_equal_separate_sums(spark):
+    days = ["2023-08-24", "2023-08-25", "2023-05-24", "2023-05-25", "2022-08-24", "2022-08-25", "2022-01-01"]
+    rx = spark.createDataFrame([("a", dt.date.fromisoformat(d), float(2 ** i)) for i, d in enumerate(days)]
+                               + [("b", None, 1.0), ("b", dt.date(2023, 6, 1), None)],
+                               "physician_id string, rx_date date, volume double")
+    visits = spark.createDataFrame([("a", dt.date(2022, 8, 24)), ("b", dt.date(2023, 8, 24)), ("b", None)],
+                                   "physician_id string, visit_date date")
+    physicians = spark.createDataFrame([("a",), ("b",), ("c",)], "physician_id string")
+    found = prescribing.quarter_features(physicians, rx, visits, "2023-08-24", (0, 1))
+    assert sorted(map(tuple, found.collect())) == [
+        # physician, quarters back, recent, earlier, visited, later
+        ("a", 0, 9.0, 36.0, False, 2.0), ("a", 1, 4.0, 48.0, True, 9.0),
+        ("b", 0, 0.0, 0.0, True, 0.0), ("b", 1, 0.0, 0.0, False, 0.0),
+        ("c", 0, 0.0, 0.0, False, 0.0), ("c", 1, 0.0, 0.0, False, 0.0),
+    ]

@@ -43,6 +43,22 @@ def test_curated_stream_resumes_without_loss_or_repeats(spark):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_monthly_volume_adds_up_over_batches_and_restarts(spark, lake_root, tmp_path):
+    rows = pq.read_table(os.path.join(data_dir("odd"), "rx_records.parquet"))
+    land(tmp_path, "physician_registry.parquet",
+         pq.read_table(os.path.join(data_dir("odd"), "physician_registry.parquet")))
+    third = rows.num_rows // 3
+    land(tmp_path, "rx_records_0.parquet", rows.slice(0, third))
+    land(tmp_path, "rx_records_1.parquet", rows.slice(third, third))
+    streams.stream_monthly_volume_by_specialty(spark, str(tmp_path), lake_root, 1)
+    land(tmp_path, "rx_records_2.parquet", rows.slice(2 * third))
+    streams.stream_monthly_volume_by_specialty(spark, str(tmp_path), lake_root, 1)
+    got = streams.stream_monthly_volume_by_specialty(spark, str(tmp_path), lake_root, 1)
+    whole = streams.stream_monthly_volume_by_specialty(spark, data_dir("odd"), f"{lake_root}/whole")
+    plain = lambda df: {(r.specialty, r.year, r.month): (r.rx_rows, round(r.volume, 3)) for r in df.collect()}
+    assert plain(got) == plain(whole) != {}
+
+
 def test_streams_read_a_table_stored_as_a_folder(spark, lake_root, tmp_path):
     runs = pq.read_table(os.path.join(data_dir("odd"), "task_runs.parquet"))
     half, folder = runs.num_rows // 2, tmp_path / "task_runs.parquet"
