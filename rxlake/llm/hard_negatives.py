@@ -21,8 +21,8 @@ from rxlake.llm.common import quoted, settle
 TILE_ROWS = 8_192
 BLOCK_ANCHORS = 1_024
 STEP = 8
-# Tasks that share the pairs of tiles and blocks, at most.
-MOST_TASKS = 20_000
+# Tasks that share the pairs of tiles and blocks, at most; the driver keeps a record of each.
+MOST_TASKS = 2_000
 # Sums of whole numbers below this are exact in single precision.
 EXACT_FLOAT = 1 << 24
 ANY = 1 << 62
@@ -108,6 +108,8 @@ def search(tiles: DataFrame, n_tiles: int, anchors: DataFrame, n_anchors: int, k
     """What every anchor finds in every tile, at most k rows each.
 
     Anchors are gathered in blocks; each pair of a tile and a block is one row and meets in one task.
+    Blocks are repeated for every tile, which size estimates miss: the merge hint keeps them from
+    being collected for a broadcast.
     """
     n_blocks = -(-n_anchors // BLOCK_ANCHORS) or 1
     blocks = (
@@ -128,7 +130,8 @@ def search(tiles: DataFrame, n_tiles: int, anchors: DataFrame, n_anchors: int, k
                     arrays = [pa.array(x, pa.int64()) for x in found]
                     yield pa.RecordBatch.from_arrays(arrays, names)
 
-    return spread.join(blocks, ["tile", "block"]).select("rows", "anchors").mapInArrow(run, FOUND)
+    pairs = spread.join(blocks.hint("merge"), ["tile", "block"]).select("rows", "anchors")
+    return pairs.mapInArrow(run, FOUND)
 
 
 def best(found: DataFrame, keys: list[str], k: int) -> DataFrame:

@@ -163,6 +163,17 @@ def test_hard_negatives_equal_those_of_all_pairs(spark, monkeypatch):
     assert mined(spark, rows + odd) == sorted(want)
 
 
+def test_anchors_repeated_for_every_tile_are_not_broadcast(spark):
+    row = "array(struct(id, 1L as label, array(id) as vector)) as rows"
+    tiles = spark.range(8).selectExpr("cast(id as int) as tile", row)
+    goals = "cast(null as array<struct<id:long,score:long,low:long,high:long>>) as goals"
+    anchors = spark.range(4).selectExpr("id", "1L as label", "array(id) as vector", goals)
+    found = hard_negatives.search(tiles, 8, anchors, 4, 2)
+    assert found.count() == 8 * 4 - 4
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_hard_negatives_of_large_values_and_none(spark):
     assert mined(spark, []) == []
     assert mined(spark, [(0, [1.0], 1), (1, [1.0], 1)]) == []
