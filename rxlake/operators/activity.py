@@ -201,12 +201,19 @@ def approx_volume_quantiles(prescriptions: DataFrame, year: int = 2023,
 
 
 def orphan_prescriptions(registry: DataFrame, prescriptions: DataFrame) -> DataFrame:
-    """Prescribers with no registry record: rows, volume and first and last dates."""
-    keys = registry.where(F.col("physician_id").isNotNull()).select("physician_id").distinct()
-    per_key = prescriptions.groupBy("physician_id").agg(
-        F.count(F.lit(1)).alias("rx_rows"), F.sum("volume").alias("volume"),
-        F.min("rx_date").alias("first_rx_date"), F.max("rx_date").alias("last_rx_date"))
-    return per_key.join(keys, "physician_id", "left_anti")
+    """Prescribers with no registry record: rows, volume and first and last dates.
+
+    Registry keys and prescriptions meet in one aggregation instead of a join, so rows
+    are reduced per physician before the shuffle and need no sort.
+    """
+    keys = (registry.where(F.col("physician_id").isNotNull())
+            .select("physician_id", F.lit(True).alias("registered")))
+    return (prescriptions.select("physician_id", "volume", "rx_date")
+            .unionByName(keys, allowMissingColumns=True).groupBy("physician_id")
+            .agg(F.count(F.lit(1)).alias("rx_rows"), F.sum("volume").alias("volume"),
+                 F.min("rx_date").alias("first_rx_date"), F.max("rx_date").alias("last_rx_date"),
+                 F.max("registered").alias("registered"))
+            .where(F.col("registered").isNull()).drop("registered"))
 
 
 def key_match_report(registry: DataFrame, visits: DataFrame, prescriptions: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Physical plans: filters and column pruning reach the scan, no row-at-a-time Python."""
 
-from rxlake.operators import curate, growth, scoring
+from rxlake.operators import activity, curate, growth, scoring
 from rxlake.plans import jobs
 from rxlake.plans.context import JobContext
 from tests.compare import data_dir
@@ -53,3 +53,9 @@ def test_year_bounded_jobs_push_a_text_range_into_the_raw_scan(spark, lake_root)
     ctx = JobContext.of(spark, data_dir("odd"), lake_root)
     plan = plan_of(ctx.prescriptions((2022, 2023)))
     assert "LessThan(prescribed_at,1)" in plan and "GreaterThanOrEqual(prescribed_at,2022)" in plan
+
+
+def test_orphans_are_reduced_before_the_shuffle(spark):
+    ctx = JobContext.of(spark, data_dir("odd"))
+    plan = plan_of(activity.orphan_prescriptions(ctx.registry(), ctx.prescriptions()))
+    assert "Join" not in plan and plan.count("Exchange") == 1 and "partial_sum(volume" in plan
