@@ -56,6 +56,10 @@ def test_year_bounded_jobs_push_a_text_range_into_the_raw_scan(spark, lake_root)
 
 
 def test_orphans_are_reduced_before_the_shuffle(spark):
-    ctx = JobContext.of(spark, data_dir("odd"))
-    plan = plan_of(activity.orphan_prescriptions(ctx.registry(), ctx.prescriptions()))
+    registry = spark.createDataFrame([("1SP",), ("1SP",), (None,)], "physician_id string")
+    rows = [("1SP", 1.0), ("2SP", 2.0), ("2SP", 3.0), (None, 4.0)]
+    rx = spark.createDataFrame(rows, "physician_id string, volume double").selectExpr("*", "date'2023-01-01' as rx_date")
+    orphans = activity.orphan_prescriptions(registry, rx)
+    assert {(r.physician_id, r.rx_rows, r.volume) for r in orphans.collect()} == {("2SP", 2, 5.0), (None, 1, 4.0)}
+    plan = plan_of(activity.orphan_prescriptions(registry, rx))
     assert "Join" not in plan and plan.count("Exchange") == 1 and "partial_sum(volume" in plan
